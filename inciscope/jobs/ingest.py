@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from inciscope.operators import feed
+from inciscope.operators.numbering import greatest_id, with_serial_ids
 from inciscope.schema import RAW_PRODUCTS
 from inciscope.sources.dumps import read_documents, read_lines
 from inciscope.sources.warehouse import Warehouse
@@ -53,18 +54,21 @@ def _land(warehouse: Warehouse, screened: DataFrame) -> LoadSummary:
     Each task sends on one record per code, so a placeholder code on many lines is no hot key.
     """
     record = F.struct("source", "raw_json", "file_name", "element_no")
-    totals = Observation()
-    firsts = (
+    stored, totals = warehouse.read(RAW_PRODUCTS), Observation()
+    new = (
         screened.groupBy("product_code")
         .agg(
             F.min_by(record, "position").alias("first"),
             feed.count_status(feed.OFFERED).alias("offered"),
             feed.count_status(feed.MALFORMED).alias("malformed"),
         )
+        .join(stored.select("product_code", F.lit(True).alias("is_stored")), "product_code", "left")
+        # Totals taken in the stage that writes count no retried task twice.
         .observe(totals, *(F.zeroifnull(F.sum(n)).alias(n) for n in ("offered", "malformed")))
-        .where(F.col("product_code").isNotNull())
+        .where("product_code IS NOT NULL AND is_stored IS NULL")
         .select("product_code", "first.*", F.localtimestamp().alias("ingested_at"))
     )
-    summary = LoadSummary(inserted=warehouse.insert_new(RAW_PRODUCTS, firsts), **totals.get)
+    inserted = warehouse.append(RAW_PRODUCTS, with_serial_ids(new, after=greatest_id(stored)))
+    summary = LoadSummary(inserted=inserted, **totals.get)
     log.log(logging.WARNING if summary.malformed else logging.INFO, "%s", summary)
     return summary

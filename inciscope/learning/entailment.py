@@ -69,7 +69,8 @@ class OnnxEntailment:
 
         tokenizer = Tokenizer.from_buffer(self._read("tokenizer.json"))
         tokenizer.no_padding()
-        tokenizer.enable_truncation(self.max_tokens, self.max_tokens // 8, strategy="only_first")
+        overlap = self.max_tokens // 8
+        tokenizer.enable_truncation(self.max_tokens, stride=overlap, strategy="only_first")
         return tokenizer
 
     @cached_property

@@ -251,7 +251,8 @@ def frequent_mentions(
             F.count("*").alias("mentions"),
         )
     )
-    merged = partial.agg(
+    # With a grouping key, a task that gets no sketch gives no row; Spark cannot combine none.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {slots})").alias("sketch"),
         F.sum("mentions").alias("mentions"),
     )
