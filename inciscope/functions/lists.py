@@ -11,7 +11,7 @@ from inciscope.functions.text import (
     WORD_START,
     collapse_spaces,
     empty_to_null,
-    strip,
+    matches,
     title_case,
 )
 
@@ -52,12 +52,11 @@ LIST_RULES = {"brands": BRANDS, "categories": CATEGORIES, "countries": COUNTRIES
 
 def clean_list(text: Column, rule: ListRule) -> Column:
     """The kept items, title-cased, distinct, sorted and joined by ``', '``; null if none."""
-    items = F.transform(F.split(text, "[;,]"), strip)
+    items = matches(text, r"(?U)[^;,\s](?:[^;,]*[^;,\s])?")
     kept = F.transform(F.filter(items, rule.keeps), lambda item: title_case(collapse_spaces(item)))
     return bind(F.array_join(F.sort_array(F.array_distinct(kept)), ", "), empty_to_null)
 
 
 def members(stored: Column | str) -> Column:
     """The distinct non-empty items of a stored comma-separated list; empty for null."""
-    items = F.split(F.trim(F.coalesce(stored, F.lit(""))), " *, *")
-    return F.array_remove(F.array_distinct(items), "")
+    return F.array_distinct(matches(F.coalesce(stored, F.lit("")), "[^, ](?:[^,]*[^, ])?"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from inciscope.functions.expressions import bind, named_struct
 from inciscope.functions.json_values import first_filled_string, int_value
 from inciscope.functions.names import MIN_NAME_LENGTH, NameRules
-from inciscope.functions.text import strip
+from inciscope.functions.text import matches, strip
 
 # The record fields that hold label text, and the headings that open the list in it, by priority.
 LABEL_TEXT_FIELDS = ("ingredients_text", "ingredients_text_xx", "ingredients_text_en")
@@ -57,7 +57,7 @@ def text_mentions(record: Column, rules: NameRules) -> Column:
         )
 
     label = first_filled_string(*(record[key] for key in LABEL_TEXT_FIELDS))
-    names = F.transform(_split_items(bind(label, _after_heading)), _item_name)
+    names = F.transform(_split_items(_after_heading(label)), _item_name)
     valid = F.filter(names, lambda name: (F.length(name) >= MIN_NAME_LENGTH) & rules.is_valid(name))
     return F.transform(valid, mention)
 
@@ -76,24 +76,24 @@ def _percentage(written: Column) -> Column:
 
 
 def _after_heading(label: Column) -> Column:
-    tails = (F.get(F.split(label, rf"(?iU){word}\s*[:/]", 2), 1) for word in _LIST_HEADINGS)
-    return F.coalesce(*tails, label)
+    """Each heading is sought through the whole text before the next is tried."""
+    best_heading = "|".join(rf".*?{word}\s*[:/]" for word in _LIST_HEADINGS)
+    return F.regexp_extract(label, f"(?isU)^(?:{best_heading})?(.*)", 1)
 
 
 def _split_items(text: Column) -> Column:
     """Split at each comma unless the next parenthesis after it closes.
 
     Looking ahead from every comma takes quadratic time on long labels. Instead the text is cut
-    after each parenthesis, and every comma is tagged by how its piece ends: 0 stays, 1 splits.
+    after each parenthesis, and the commas of a piece that ends in a closing one are tagged with 0.
     """
-    pieces = F.regexp_extract_all(text, F.lit("[^()]*+[()]?"), 0)
     tagged = F.transform(
-        pieces,
+        matches(text, "[^()]*+[()]?"),
         lambda piece: F.replace(
-            piece, F.lit(","), F.when(piece.endswith(")"), ",0").otherwise(",1")
+            piece, F.lit(","), F.when(piece.endswith(")"), ",0").otherwise(", ")
         ),
     )
-    items = F.split(F.array_join(tagged, ""), ",1")
+    items = matches(F.array_join(tagged, ""), "(?:[^,]++|,0)++")
     return F.transform(items, lambda item: F.replace(item, F.lit(",0"), F.lit(",")))
 
 

@@ -1,5 +1,6 @@
 """Cleaning ingredient names, and telling them from the packaging text scanned along with them."""
 
+import itertools
 import re
 from dataclasses import dataclass
 
@@ -68,11 +69,10 @@ class NameRules:
 
     def verdict(self, text: Column) -> Column:
         """``valid``, or why the text is no name: ``empty``, ``keyword`` or ``few_letters``."""
-        keywords = "|".join(re.escape(keyword) for keyword in self.keywords) or "(?!)"
         return bind(
             F.lower(self.clean(text)),
             lambda name: F.when(name.isNull(), "empty")
-            .when(name.rlike(keywords), "keyword")
+            .when(name.rlike(_any_of(self.keywords)), "keyword")
             .when(name.rlike("[a-z][^a-z]*+[a-z]"), "valid")
             .otherwise("few_letters"),
         )
@@ -82,3 +82,12 @@ class NameRules:
 
 
 DEFAULT_NAME_RULES = NameRules()
+
+
+def _any_of(words: tuple[str, ...]) -> str:
+    """A regex for any of the words. Java tries branches one by one, so they share first letters."""
+    branches = (
+        f"{re.escape(first)}(?:{'|'.join(re.escape(word[1:]) for word in group)})"
+        for first, group in itertools.groupby(sorted(words), key=lambda word: word[:1])
+    )
+    return "|".join(branches) or "(?!)"

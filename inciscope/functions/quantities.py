@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from inciscope.functions.expressions import bind, named_struct
-from inciscope.functions.text import empty_to_null
+from inciscope.functions.text import empty_to_null, matches
 
 _UNIT = "(?:ml|l|g|kg)"
 _COUNT = "(?<![0-9])[0-9]++"
@@ -34,7 +34,7 @@ def _best_notation(text: Column) -> Column:
 
 
 def _multiply_out(notation: Column) -> Column:
-    factors = F.regexp_extract_all(notation, F.lit("[0-9.]+"), 0).try_cast("array<double>")
+    factors = matches(notation, "[0-9.]+").try_cast("array<double>")
     total = F.aggregate(factors, F.lit(1.0), lambda product, factor: product * factor)
     unit = F.regexp_extract(notation, rf"(?U)(?<![a-z]){_UNIT}(?=\s*x\s*[0-9]|\z)", 0)
     return F.when(total.isNotNull(), named_struct(total_quantity=total, unit=empty_to_null(unit)))

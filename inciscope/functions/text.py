@@ -17,7 +17,7 @@ WORD_START = f"(?<!{WORD}{{1,2}})"
 WORD_END = f"(?!{WORD})"
 
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
-_NOT_LETTERS_OR_DIGITS = r"[^\p{L}\p{Nd}]+"
+_LETTERS_AND_DIGITS = r"\p{L}\p{Nd}"
 
 
 def strip(text: Column | str) -> Column:
@@ -29,6 +29,11 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def matches(text: Column | str, pattern: str) -> Column:
+    """All matches of a regex. Prefer this to ``split``, which compiles its regex for every row."""
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
 def collapse_spaces(text: Column | str) -> Column:
     """Every run of Unicode white space made one space."""
     return F.regexp_replace(text, r"(?U)\s+", " ")
@@ -36,15 +41,15 @@ def collapse_spaces(text: Column | str) -> Column:
 
 def title_case(text: Column | str) -> Column:
     """Every run of cased letters capitalised: ``l'eau anti-age`` gives ``L'Eau Anti-Age``."""
-    runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
+    runs = matches(text, f"[{_CASED}]+|[^{_CASED}]+")
     return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
 
 
 def normal_form(name: Column | str) -> Column:
     """The lower-cased letters and digits of a name, which its variant spellings share."""
-    return F.regexp_replace(F.lower(name), _NOT_LETTERS_OR_DIGITS, "")
+    return F.regexp_replace(F.lower(name), f"[^{_LETTERS_AND_DIGITS}]+", "")
 
 
 def distinct_words(name: Column | str) -> Column:
     """The distinct lower-cased runs of letters and digits in a name."""
-    return F.array_remove(F.array_distinct(F.split(F.lower(name), _NOT_LETTERS_OR_DIGITS)), "")
+    return F.array_distinct(matches(F.lower(name), f"[{_LETTERS_AND_DIGITS}]+"))

@@ -24,20 +24,22 @@ def stamped(ratings: DataFrame) -> DataFrame:
     return ratings.withColumns({"method": F.lit(RATING_METHOD), "updated_at": F.localtimestamp()})
 
 
-def ratings_touched_by(warehouse: Warehouse, changed: DataFrame, emissions: DataFrame) -> DataFrame:
-    """Fresh ratings, with ``changed_links``, of just the products that use a changed ingredient.
-
-    They are recomputed from all of their links, so applying them twice does no harm.
-    """
-    links = warehouse.read(LINKS)
-    touched = (
-        lookup(links, changed.select("ingredient_id"), "ingredient_id")
+def products_using(warehouse: Warehouse, changed: DataFrame) -> DataFrame:
+    """The products that link to any of the ingredients, with the number of ``changed_links``."""
+    return (
+        lookup(warehouse.read(LINKS), changed.select("ingredient_id"), "ingredient_id")
         .groupBy("product_id")
         .agg(F.count("*").alias("changed_links"))
     )
-    their_links = lookup(links, touched, "product_id").where(F.col("changed_links") > 0)
-    ratings = rate_products(warehouse.read(PRODUCTS), their_links, emissions)
-    return stamped(ratings).join(touched, "product_id")
+
+
+def fresh_ratings(warehouse: Warehouse, touched: DataFrame, emissions: DataFrame) -> DataFrame:
+    """Ratings of just the touched products, from all their links: applying them twice is harmless.
+
+    Compute ``touched`` beforehand. If Spark knows that it is small, no other link is shuffled.
+    """
+    links = lookup(warehouse.read(LINKS), touched.select("product_id"), "product_id")
+    return stamped(rate_products(warehouse.read(PRODUCTS), links, emissions))
 
 
 def apply_reviews(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
@@ -63,8 +65,11 @@ def apply_reviews(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
     before = warehouse.read(RATINGS).selectExpr(
         "product_id", "avg_score AS old_score", "estimated_impact AS old_impact"
     )
+    touched = materialize(products_using(warehouse, changed))
     rerated = materialize(
-        ratings_touched_by(warehouse, changed, reviewed).join(before, "product_id", "left")
+        fresh_ratings(warehouse, touched, reviewed)
+        .join(touched, "product_id")
+        .join(before, "product_id", "left")
     )
     warehouse.upsert(RATINGS, rerated)
     warehouse.upsert(EMISSIONS, changed)

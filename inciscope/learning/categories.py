@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 _SMOOTHING = 20
 # Votes are whole multiples of this, so that their sum does not depend on the order.
 _VOTE_UNIT = 1e-9
+# Weaker votes are noise. Leaving them out keeps the links of water and its like out of the join.
+_MIN_VOTE = 0.02
 
 
 def predict_categories(
@@ -36,7 +38,7 @@ def predict_categories(
     )
     train = linked.where(in_split(TRAIN))
     sizes = train.select(F.explode(categories).alias("category")).groupBy("category").count()
-    votes = _learn_votes(train, sizes, links, votes_per_ingredient)
+    votes = materialize(_learn_votes(train, sizes, links, votes_per_ingredient))
 
     winners = (
         lookup(links, votes, "ingredient_id")
@@ -76,7 +78,7 @@ def _learn_votes(train: DataFrame, sizes: DataFrame, links: DataFrame, keep: int
     return (
         lookup(lookup(together, usage, "ingredient_id"), sizes, "category")
         .select("ingredient_id", "category", (excess / _VOTE_UNIT).cast("bigint").alias("vote"))
-        .where(F.col("vote") > 0)
+        .where(F.col("vote") >= _MIN_VOTE / _VOTE_UNIT)
         .withColumn("place", F.row_number().over(strongest))
         .where(F.col("place") <= keep)
     )

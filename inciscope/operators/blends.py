@@ -15,8 +15,8 @@ _ENTRIES = "array<struct<text: variant, id: variant, ingredients: variant>>"
 def flatten_blends(raw: DataFrame, levels_per_pass: int = 8) -> DataFrame:
     """One row per entry at any depth, with its path, its top-level blend and whether it is a leaf.
 
-    A pass opens several levels in one shuffle-free stage. Only entries that still hold others go
-    into the next pass, so a few deep records cost the rest nothing.
+    The first pass opens the top level, where most entries end. Only those that hold others go on,
+    several levels per shuffle-free pass, so a few deep records cost the rest nothing.
     """
     if levels_per_pass < 1:
         raise ValueError("levels_per_pass must be at least 1")
@@ -32,7 +32,8 @@ def flatten_blends(raw: DataFrame, levels_per_pass: int = 8) -> DataFrame:
     )
     finished = []
     while True:
-        entries = materialize(_open_levels(entries, levels_per_pass).where(F.col("depth") > 0))
+        levels = levels_per_pass if finished else 1
+        entries = materialize(_open_levels(entries, levels).where(F.col("depth") > 0))
         is_finished = F.col("is_leaf") | F.col("unopened").isNull()
         finished.append(entries.where(is_finished).drop("unopened"))
         entries = entries.where(~is_finished)

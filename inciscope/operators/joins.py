@@ -34,13 +34,14 @@ def tiled_join(
     rows of a crowded key are dealt by ``row_id`` into tiles of about ``tile_rows``, and its right
     rows are copied to each tile. Every match is still produced, once.
     """
-    crowded = materialize(
+    crowded = (
         left.groupBy(key)
         .agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
         .where(F.col("_tiles") > 1)
     )
-    if crowded.isEmpty():
+    if not crowded.count():
         return left.join(right, key)
+    crowded = materialize(crowded)
     tiles = F.coalesce("_tiles", F.lit(1))
     dealt = lookup(left, crowded, key, "left").withColumn(
         "_tile", F.pmod(F.xxhash64(row_id), tiles)

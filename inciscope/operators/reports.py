@@ -15,6 +15,7 @@ from inciscope.operators.numbering import with_place
 from inciscope.operators.ratings import labelled_ingredients, link_weight
 from inciscope.operators.rows import as_rows, row_count
 from inciscope.operators.views import impact_dimension
+from inciscope.sources.scratch import materialize
 
 DIMENSIONS = {"brand": "brands", "category": "categories", "country": "countries"}
 
@@ -200,7 +201,7 @@ def classification_backlog(facts: DataFrame, rated: DataFrame, links: DataFrame)
     """Unclassified ingredients, ranked by how many unrated products each would give a rating."""
     backlog = facts.where(F.col("impact_score") == 0).select("ingredient_id", "inci_name")
     flagged = rated.where("has_ingredients").select("product_id", "avg_score")
-    open_links = lookup(links, backlog.select("ingredient_id"), "ingredient_id")
+    open_links = lookup(links, materialize(backlog.select("ingredient_id")), "ingredient_id")
     usage = (
         lookup(open_links, flagged, "product_id")
         .groupBy("ingredient_id")
@@ -223,10 +224,12 @@ def product_drillthrough(
 
     ``product_filter`` is a condition on the columns of ``rated``; by default all products show.
     """
-    chosen = rated if product_filter is None else rated.where(product_filter)
-    products = chosen.select(
-        "product_id", "product_name", F.col("estimated_impact").alias("product_impact")
-    )
+    columns = ("product_id", "product_name", F.col("estimated_impact").alias("product_impact"))
+    if product_filter is None:
+        products = rated.select(*columns)
+    else:
+        # Knowing how few were chosen lets Spark pick out their links without shuffling the rest.
+        products = materialize(rated.where(product_filter).select(*columns))
     ingredients = facts.withColumnRenamed("estimated_impact", "ingredient_impact")
     return lookup(lookup(links, products, "product_id"), ingredients, "ingredient_id").select(
         "product_id",

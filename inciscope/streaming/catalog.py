@@ -8,7 +8,7 @@ from inciscope.functions.impact import CONFIDENCE_THRESHOLD
 from inciscope.functions.names import DEFAULT_NAME_RULES, NameRules
 from inciscope.jobs.classify import classify_names
 from inciscope.jobs.parse import merge_records
-from inciscope.jobs.rate import ratings_touched_by
+from inciscope.jobs.rate import fresh_ratings, products_using
 from inciscope.operators.rows import cached
 from inciscope.operators.scoring import Scorer, pending_names
 from inciscope.schema import EMISSIONS, RATINGS
@@ -58,7 +58,9 @@ def stream_ratings(
         firsts = batch.groupBy("ingredient_id").agg(F.min(result).alias("first"))
         with cached(firsts.select("ingredient_id", "first.*")) as arrived:
             warehouse.insert_new(EMISSIONS, arrived)
-            ratings = ratings_touched_by(warehouse, arrived, warehouse.read(EMISSIONS))
-            warehouse.upsert(RATINGS, ratings)
+            with cached(products_using(warehouse, arrived)) as touched:
+                if touched.count():
+                    ratings = fresh_ratings(warehouse, touched, warehouse.read(EMISSIONS))
+                    warehouse.upsert(RATINGS, ratings)
 
     return start(warehouse, "ratings", classifications, rerate, every)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from inciscope.functions.expressions import start_of_hour
 from inciscope.jobs.ingest import land_lines
 from inciscope.operators import feed
+from inciscope.operators.rows import spread
 from inciscope.schema import FEED_HEALTH
 from inciscope.sources.dumps import stream_lines, with_line_positions
 from inciscope.sources.warehouse import Warehouse
@@ -28,7 +29,7 @@ def stream_ingest(
     lines = stream_lines(warehouse.spark, folder, source, files_per_batch)
 
     def land(batch: DataFrame) -> None:
-        land_lines(warehouse, with_line_positions(batch))
+        land_lines(warehouse, spread(with_line_positions(batch)))
 
     return start(warehouse, "ingest", lines, land, every)
 
