@@ -12,17 +12,15 @@ TILE_ROWS = 512
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join many rows per key to at most one, in a form whose hot keys Spark can split.
+    """An inner or left join of many rows per key to one or a few, whose hot keys Spark can split.
 
     Adaptive execution splits a skewed partition only where both sides are shuffled for the join
     itself and no later step builds on that layout. It gives up if, say, the dimension was just
     grouped by the key. Matching on ``greatest(key, key)``, which equals the key but is a different
     expression to the planner, gives the join shuffles of its own.
     """
-    fact_key, dimension_key = F.col(key), F.col("_lookup_key")
-    matches = F.greatest(fact_key, fact_key) == F.greatest(dimension_key, dimension_key)
-    keyed = dimension.withColumnRenamed(key, "_lookup_key")
-    return facts.join(keyed, matches, how).drop("_lookup_key")
+    left, right = (side.withColumn("_key", F.greatest(key, key)) for side in (facts, dimension))
+    return left.join(right.drop(key), "_key", how).drop("_key")
 
 
 def tiled_join(

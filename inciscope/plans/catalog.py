@@ -93,8 +93,8 @@ def exchange_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse, scratch_path(spark, "export")
     ).read_all(EXCHANGED_TABLES)
     classified = emissions.select("ingredient_id", F.lit(True).alias("has_result"))
-    for details in (classified, dictionary_names(ingredients)):
-        links = lookup(links, details, "ingredient_id", "left")
+    details = dictionary_names(ingredients).join(classified, "ingredient_id", "full")
+    links = lookup(links, details, "ingredient_id", "left")
     described = products.select(
         "id", "code", "product_name", "brands", "total_quantity", "has_ingredients", "created_at"
     )
