@@ -1,20 +1,21 @@
 """The command line: one subcommand per job, for ``python -m inciscope`` and spark-submit."""
 
-import argparse
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from inciscope.functions.impact import CONFIDENCE_THRESHOLD
 from inciscope.jobs import inspection, maintenance, offline, publish
 from inciscope.jobs.classify import classify, refresh_emissions
+from inciscope.jobs.dashboards import refresh_dashboards
 from inciscope.jobs.full_run import run_all
 from inciscope.jobs.ingest import FILE_FORMATS, ingest
 from inciscope.jobs.parse import parse
 from inciscope.jobs.rate import apply_reviews, rate
 from inciscope.learning.entailment import DEFAULT_MODEL, OnnxEntailment, TransformersEntailment
-from inciscope.learning.name_model import NameModel
+from inciscope.learning.name_model import NameModel, learn_ingredient_labels
 from inciscope.operators.ratings import Policy
 from inciscope.operators.scoring import (
     FOOTPRINT_TEMPLATE,
@@ -24,13 +25,15 @@ from inciscope.operators.scoring import (
     LexiconScorer,
     Scorer,
 )
-from inciscope.schema import LEXICON, MODEL_SCORES, REVIEWS, Table
+from inciscope.plans import named_queries
+from inciscope.schema import EMISSIONS, INGREDIENTS, LEXICON, MODEL_SCORES, REVIEWS, Table
 from inciscope.session import build_session
 from inciscope.sources.scratch import release_intermediates
 from inciscope.sources.warehouse import Warehouse
 from inciscope.streaming.feed import stream_ingest
 
-Job = Callable[[Warehouse, argparse.Namespace], object]
+# Declares a subcommand from its name, its purpose and the function that runs it.
+Declare = Callable[[str, str, Callable[..., object]], ArgumentParser]
 
 _ROWS_SHOWN = 50
 
@@ -41,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("inciscope").setLevel(logging.INFO)
     spark = build_session()
-    outcome = args.job(Warehouse(spark, args.warehouse), args)
+    outcome = args.job(spark, args)
     if isinstance(outcome, DataFrame):
         outcome.show(_ROWS_SHOWN, truncate=False)
     elif outcome is not None:
@@ -49,26 +52,40 @@ def main(argv: Sequence[str] | None = None) -> None:
     release_intermediates(spark)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("inciscope", description="Rate products by their ingredients.")
-    parser.add_argument("--warehouse", required=True, help="the folder of the stored tables")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("inciscope", description="Rate products by their ingredients.")
     commands = parser.add_subparsers(required=True, metavar="job")
 
-    def command(name: str, purpose: str, job: Job) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=purpose, description=purpose)
-        subparser.set_defaults(job=job)
-        return subparser
+    def on_session(name: str, purpose: str, job: Callable[..., object]) -> ArgumentParser:
+        options = commands.add_parser(name, help=purpose, description=purpose)
+        options.set_defaults(job=job)
+        return options
 
+    def on_warehouse(name: str, purpose: str, job: Callable[..., object]) -> ArgumentParser:
+        options = on_session(name, purpose, lambda spark, a: job(Warehouse(spark, a.warehouse), a))
+        options.add_argument("warehouse", help="the folder of the stored tables")
+        return options
+
+    _declare_loading(on_warehouse)
+    _declare_rating(on_warehouse)
+    _declare_upkeep(on_warehouse)
+    _declare_file_jobs(on_session)
+    return parser
+
+
+def _declare_loading(command: Declare) -> None:
     options = command(
         "run",
         "all stages, from dump files to published ratings",
-        lambda w, a: run_all(w, a.path, _scorer(w, a), a.source, a.database, a.view_database),
+        lambda w, a: run_all(w, a.path, _scorer(w.spark, a), a.source, a.database, a.view_database),
     )
     _add_dump_options(options)
     _add_scorer_options(options, FOOTPRINT_TEMPLATE)
     _add_database_options(options)
 
-    options = command("ingest", "land dump files", lambda w, a: ingest(w, a.path, a.source, a.format))
+    options = command(
+        "ingest", "land dump files", lambda w, a: ingest(w, a.path, a.source, a.format)
+    )
     _add_dump_options(options)
     options.add_argument("--format", choices=FILE_FORMATS, default="jsonl")
 
@@ -84,89 +101,121 @@ def _parser() -> argparse.ArgumentParser:
     options = command("parse", "parse landed records", lambda w, a: parse(w, a.limit))
     options.add_argument("--limit", type=int, default=0, help="raw rows to parse; 0 means all")
 
-    options = command("inspect", "report data quality", lambda w, a: inspection.inspect(w, a.export))
-    options.add_argument("--export", metavar="FOLDER", help="also write the field counts as CSV")
 
+def _declare_rating(command: Declare) -> None:
     options = command(
         "classify",
         "classify pending ingredients and rate all products",
-        lambda w, a: classify(w, _scorer(w, a), a.threshold, not a.no_threshold, a.chunk_size),
+        lambda w, a: classify(w, _scorer(w.spark, a), a.threshold, a.use_threshold, a.chunk_size),
     )
     _add_scorer_options(options, FOOTPRINT_TEMPLATE)
     options.add_argument("--threshold", type=float, default=CONFIDENCE_THRESHOLD)
-    options.add_argument("--no-threshold", action="store_true", help="store every result")
+    options.add_argument("--no-threshold", dest="use_threshold", action="store_false")
     options.add_argument("--chunk-size", type=int, help="names to store at a time")
 
     options = command("rate", "replace all product ratings", lambda w, a: rate(w, Policy(a.policy)))
     options.add_argument("--policy", choices=[policy.value for policy in Policy], default="default")
 
-    options = command(
-        "publish",
-        "publish the analytics views",
-        lambda w, a: publish.publish_views(w, a.database, a.view_database),
-    )
-    _add_database_options(options)
-
     options = command(
         "refresh",
         "replace all classifications with a logged model run",
-        lambda w, a: refresh_emissions(w, _read(w, MODEL_SCORES, a.path), a.threshold),
+        lambda w, a: refresh_emissions(w, _read(w.spark, MODEL_SCORES, a.path), a.threshold),
     )
     options.add_argument("path", help="the model's responses, as Parquet")
     options.add_argument("--threshold", type=float, default=CONFIDENCE_THRESHOLD)
 
+    options = command(
+        "load-results",
+        "replace stored results with offline ones; prints the number of rejected rows",
+        lambda w, a: offline.load_results(w, a.emissions_csv, a.ratings_csv),
+    )
+    options.add_argument("emissions_csv")
+    options.add_argument("ratings_csv", nargs="?")
+
     options = command(
         "apply-reviews",
         "merge expert verdicts and rerate the products they touch",
-        lambda w, a: apply_reviews(w, _read(w, REVIEWS, a.path)),
+        lambda w, a: apply_reviews(w, _read(w.spark, REVIEWS, a.path)),
     )
     options.add_argument("path", help="the reviews, as Parquet")
 
     options = command(
-        "export", "write the catalog as CSV", lambda w, a: offline.export_tables(w, a.folder).folder
+        "train",
+        "train the name classifier on the stored labels; prints its test accuracy",
+        lambda w, a: learn_ingredient_labels(w.read(INGREDIENTS), w.read(EMISSIONS), a.path)[1],
     )
-    options.add_argument("folder")
+    options.add_argument("path", help="a new path to save the model at")
+
+
+def _declare_upkeep(command: Declare) -> None:
+    options = command("inspect", "report on quality", lambda w, a: inspection.inspect(w, a.export))
+    options.add_argument("--export", metavar="FOLDER", help="also write the field counts as CSV")
 
     options = command(
-        "classify-offline",
-        "classify and rate within a folder of CSV files",
-        lambda w, a: offline.classify_offline(
-            offline.CsvFolder(w.spark, a.folder), _scorer(w, a), a.threshold
-        ),
+        "check", "run the release checks", lambda w, a: inspection.check(w, _scorer(w.spark, a))
     )
-    options.add_argument("folder")
-    options.add_argument("--threshold", type=float)
-    _add_scorer_options(options, SOURCING_TEMPLATE)
+    _add_scorer_options(options, FOOTPRINT_TEMPLATE)
 
     options = command(
-        "load-results",
-        "replace stored results with offline ones; prints the number of rejected rows",
-        lambda w, a: offline.load_results(w, a.emissions_csv, a.ratings_csv),
+        "publish",
+        "publish the analytics views",
+        lambda w, a: publish.publish_views(w, a.database, a.view_database),
     )
-    options.add_argument("emissions_csv")
-    options.add_argument("ratings_csv", nargs="?")
+    _add_database_options(options)
+
+    options = command(
+        "export", "write the catalog as CSV", lambda w, a: offline.export_tables(w, a.folder).folder
+    )
+    options.add_argument("folder")
 
     for name, purpose, job in (
+        ("dashboards", "refresh the report tables", refresh_dashboards),
         ("star-schema", "rebuild the dimensional model", publish.build_star_schema),
         ("audit", "count violations of the table rules", inspection.audit),
         ("sync-flags", "align has_ingredients with the links", maintenance.sync_ingredient_flags),
         ("merge-spellings", "merge variant spellings", maintenance.merge_variant_spellings),
     ):
         command(name, purpose, lambda w, _, job=job: job(w))
-    return parser
 
 
-def _add_dump_options(options: argparse.ArgumentParser) -> None:
+def _declare_file_jobs(command: Declare) -> None:
+    options = command(
+        "classify-offline",
+        "classify and rate within a folder of CSV files",
+        lambda spark, a: offline.classify_offline(
+            offline.CsvFolder(spark, a.folder), _scorer(spark, a), a.threshold
+        ),
+    )
+    options.add_argument("folder")
+    options.add_argument("--threshold", type=float)
+    _add_scorer_options(options, SOURCING_TEMPLATE)
+
+    options = command("query", "run a named query on a snapshot", _run_query)
+    names = sorted(named_queries())
+    options.add_argument("name", choices=names, metavar="name", help="one of: %(choices)s")
+    options.add_argument("data_dir", help="a folder of Parquet tables")
+    options.add_argument("--output", help="a new path to save the result at, instead of showing it")
+
+
+def _run_query(spark: SparkSession, args: Namespace) -> DataFrame | str:
+    result = named_queries()[args.name](spark, args.data_dir)
+    if not args.output:
+        return result
+    result.write.parquet(args.output)
+    return args.output
+
+
+def _add_dump_options(options: ArgumentParser) -> None:
     options.add_argument("path", help="dump files, plain or gzip")
     options.add_argument("--source", help="the sender; by default each file's folder name")
 
 
-def _add_database_options(options: argparse.ArgumentParser) -> None:
+def _add_database_options(options: ArgumentParser) -> None:
     options.add_argument("--database", default="inciscope")
     options.add_argument("--view-database", default="analytics")
 
 
-def _add_scorer_options(options: argparse.ArgumentParser, template: str) -> None:
+def _add_scorer_options(options: ArgumentParser, template: str) -> None:
     scorers = options.add_mutually_exclusive_group()
     scorers.add_argument("--model", default=DEFAULT_MODEL, help="a transformers entailment model")
     scorers.add_argument("--onnx", metavar="FOLDER", help="an entailment model exported to ONNX")
@@ -176,15 +225,15 @@ def _add_scorer_options(options: argparse.ArgumentParser, template: str) -> None
     options.add_argument("--batch-size", type=int, default=32, help="names per model call")
 
 
-def _scorer(warehouse: Warehouse, args: argparse.Namespace) -> Scorer:
+def _scorer(spark: SparkSession, args: Namespace) -> Scorer:
     if args.lexicon:
-        return LexiconScorer(_read(warehouse, LEXICON, args.lexicon))
+        return LexiconScorer(_read(spark, LEXICON, args.lexicon))
     if args.name_model:
-        return NameModel.load(warehouse.spark, args.name_model)
+        return NameModel.load(spark, args.name_model)
     model = OnnxEntailment(args.onnx) if args.onnx else TransformersEntailment(args.model)
     method = ZERO_SHOT_METHOD if model == TransformersEntailment() else "zero-shot"
     return BatchScorer(model, method, args.template, args.batch_size)
 
 
-def _read(warehouse: Warehouse, table: Table, path: str) -> DataFrame:
-    return warehouse.spark.read.schema(table.ddl).parquet(path)
+def _read(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    return spark.read.schema(table.ddl).parquet(path)

@@ -1,11 +1,28 @@
 """Small building blocks shared by the other expressions."""
 
-from collections.abc import Callable
+import functools
+from collections.abc import Callable, Hashable
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember the expression that a function builds from its arguments, per Spark context.
+
+    A large expression takes thousands of calls into the JVM to build, and a stream asks for the
+    same ones in every batch.
+    """
+    remembered = functools.lru_cache(lambda _context, *arguments: build(*arguments))
+
+    @functools.wraps(build)
+    def expression(*arguments: Hashable) -> Column:
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return expression
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, evaluating ``value`` once however often ``use`` refers to it.
 

@@ -54,21 +54,22 @@ def _land(warehouse: Warehouse, screened: DataFrame) -> LoadSummary:
     Each task sends on one record per code, so a placeholder code on many lines is no hot key.
     """
     record = F.struct("source", "raw_json", "file_name", "element_no")
-    stored, totals = warehouse.read(RAW_PRODUCTS), Observation()
-    new = (
-        screened.groupBy("product_code")
-        .agg(
-            F.min_by(record, "position").alias("first"),
-            feed.count_status(feed.OFFERED).alias("offered"),
-            feed.count_status(feed.MALFORMED).alias("malformed"),
-        )
-        .join(stored.select("product_code", F.lit(True).alias("is_stored")), "product_code", "left")
-        # Totals taken in the stage that writes count no retried task twice.
-        .observe(totals, *(F.zeroifnull(F.sum(n)).alias(n) for n in ("offered", "malformed")))
-        .where("product_code IS NOT NULL AND is_stored IS NULL")
-        .select("product_code", "first.*", F.localtimestamp().alias("ingested_at"))
+    firsts = screened.groupBy("product_code").agg(
+        F.min_by(record, "position").alias("first"),
+        feed.count_status(feed.OFFERED).alias("offered"),
+        feed.count_status(feed.MALFORMED).alias("malformed"),
     )
-    inserted = warehouse.append(RAW_PRODUCTS, with_serial_ids(new, after=greatest_id(stored)))
+    totals = Observation()
+    with warehouse.stored_keys(RAW_PRODUCTS, screened) as stored:
+        new = (
+            firsts.join(stored.withColumn("is_stored", F.lit(True)), "product_code", "left")
+            # Totals taken in the stage that writes count no retried task twice.
+            .observe(totals, *(F.zeroifnull(F.sum(n)).alias(n) for n in ("offered", "malformed")))
+            .where("product_code IS NOT NULL AND is_stored IS NULL")
+            .select("product_code", "first.*", F.localtimestamp().alias("ingested_at"))
+        )
+        last_id = greatest_id(warehouse.read(RAW_PRODUCTS))
+        inserted = warehouse.append(RAW_PRODUCTS, with_serial_ids(new, after=last_id))
     summary = LoadSummary(inserted=inserted, **totals.get)
     log.log(logging.WARNING if summary.malformed else logging.INFO, "%s", summary)
     return summary

@@ -3,8 +3,17 @@
 from pyspark.sql import DataFrame
 
 from inciscope.operators.constraints import constraint_violations
-from inciscope.operators.quality import field_counts, inspection_report
-from inciscope.schema import INGREDIENTS, LINKS, PRODUCTS, RAW_PRODUCTS, WAREHOUSE_TABLES
+from inciscope.operators.quality import field_counts, inspection_report, sanity_checks
+from inciscope.operators.scoring import Scorer
+from inciscope.schema import (
+    EMISSIONS,
+    INGREDIENTS,
+    LINKS,
+    PRODUCTS,
+    RATINGS,
+    RAW_PRODUCTS,
+    WAREHOUSE_TABLES,
+)
 from inciscope.sources.csv_files import read_csv, write_csv
 from inciscope.sources.warehouse import Warehouse
 
@@ -26,6 +35,11 @@ def export_field_counts(warehouse: Warehouse, folder: str) -> DataFrame:
     return read_csv(warehouse.spark, path, dict(counts.dtypes))
 
 
+def check(warehouse: Warehouse, scorer: Scorer) -> DataFrame:
+    """The four release checks on the stored tables. A failed check is a row, not an error."""
+    return sanity_checks(*map(warehouse.read, (PRODUCTS, INGREDIENTS, EMISSIONS, RATINGS)), scorer)
+
+
 def audit(warehouse: Warehouse) -> DataFrame:
     """The violations of every declared rule of the six main tables."""
     return constraint_violations({table: warehouse.read(table) for table in WAREHOUSE_TABLES})

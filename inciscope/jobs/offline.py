@@ -1,7 +1,7 @@
 """Offline work over CSV: export the catalog, classify it elsewhere, and load the results back."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -41,11 +41,13 @@ class CsvFolder:
         candidates = (f"{self.parts(table)}.csv", self.parts(table))
         return [path for path in candidates if folders.exists(self.spark, path)]
 
-    def read(self, table: Table, columns: Mapping[str, str] | None = None) -> DataFrame:
+    def read(
+        self, table: Table, columns: Mapping[str, str] | None = None, optional: Collection[str] = ()
+    ) -> DataFrame:
         """The given columns, by default all that the table declares; see `read_csv`."""
         columns = columns or table.columns
         paths = self.paths(table) or [self.parts(table)]
-        pieces = [read_csv(self.spark, path, columns) for path in paths]
+        pieces = [read_csv(self.spark, path, columns, optional) for path in paths]
         if "row_no" in columns:
             pieces = [
                 piece.withColumn("row_no", F.struct(F.lit(number).alias("piece"), "row_no"))
@@ -84,11 +86,12 @@ def classify_offline(files: CsvFolder, scorer: Scorer, threshold: float | None =
     results = (
         label_names(pending.where(F.col("ingredient_id").isNotNull()), scorer)
         .where(is_confident(confidence, threshold))
-        .withColumns({"confidence_score": F.bround(confidence, 4), "created_at": F.localtimestamp()})
+        .withColumn("confidence_score", F.bround(confidence, 4))
+        .withColumn("created_at", F.localtimestamp())
     )
     append_csv(results.select(*EMISSIONS.columns), files.parts(EMISSIONS), WHOLE_SECONDS)
 
-    labels = files.read(EMISSIONS, _as_text(EMISSIONS, "estimated_impact", "confidence_score"))
+    labels = files.read(EMISSIONS, *_result_columns(EMISSIONS))
     links = files.read(
         LINKS, {"product_id": "bigint", "ingredient_id": "bigint", "percentage_estimated": "double"}
     )
@@ -105,12 +108,7 @@ def load_results(warehouse: Warehouse, emissions_csv: str, ratings_csv: str | No
     paths = {EMISSIONS: emissions_csv, RATINGS: ratings_csv}
     # Both files are opened first, so that a wrong path or header replaces neither table.
     imported = {
-        table: read_csv(
-            warehouse.spark,
-            path,
-            _as_text(table, *table.columns),
-            optional=set(table.columns) - {table.primary_key, "estimated_impact"},
-        )
+        table: read_csv(warehouse.spark, path, *_result_columns(table))
         for table, path in paths.items()
         if path
     }
@@ -126,5 +124,7 @@ def load_results(warehouse: Warehouse, emissions_csv: str, ratings_csv: str | No
     return rejected
 
 
-def _as_text(table: Table, *cells: str) -> dict[str, str]:
-    return {**dict.fromkeys(cells, "string"), table.primary_key: "bigint", "row_no": "bigint"}
+def _result_columns(table: Table) -> tuple[dict[str, str], set[str]]:
+    """The columns of a results file, with its cells as text, and those that it may lack."""
+    columns = dict.fromkeys(table.columns, "string") | {table.primary_key: "bigint"}
+    return columns | {"row_no": "bigint"}, set(columns) - {table.primary_key, "estimated_impact"}

@@ -56,7 +56,8 @@ class NameModel:
 
         def log_odds(label: str) -> Column:
             prior = smoothed[label] / sum(smoothed.values())
-            given_word = (F.col(label) + _SMOOTHING * prior) / (sum(map(F.col, LABELS)) + _SMOOTHING)
+            uses = sum(map(F.col, LABELS))
+            given_word = (F.col(label) + _SMOOTHING * prior) / (uses + _SMOOTHING)
             evidence = (F.log(given_word / prior) / _EVIDENCE_UNIT).cast("bigint")
             total = F.zeroifnull(F.sum(evidence)) * _EVIDENCE_UNIT
             return (F.log(F.lit(prior)) + total).alias(label)

@@ -97,7 +97,7 @@ def _evidence(
 ) -> DataFrame:
     scores = F.array(*SCORE_COLUMNS)
     outside = combined_scores(responses).select("inci_name", scores.alias("outside"))
-    by_name = names.score(dictionary_names(ingredients)).select("ingredient_id", scores.alias("own"))
+    by_name = names.score(dictionary_names(ingredients))
     is_stored = [F.col("known_label").eqNullSafe(label).cast("double") for label in LABELS]
     features = F.concat(
         F.array(*is_stored),
@@ -107,7 +107,7 @@ def _evidence(
     )
     return (
         known_labels(ingredients, emissions)
-        .join(by_name, "ingredient_id")
+        .join(by_name.select("ingredient_id", scores.alias("own")), "ingredient_id")
         .join(outside, "inci_name", "left")
         .select("ingredient_id", "known_label", features.alias("features"))
     )

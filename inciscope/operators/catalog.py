@@ -58,5 +58,5 @@ def label_totals(
         .groupBy(label)
         .agg(F.count("*").alias("ingredient_count"), F.sum("product_count").alias("link_count"))
     )
-    counted = impacts.join(products, "impact_label", "left").join(ingredients, "impact_label", "left")
-    return counted.fillna(0)
+    counted = impacts.join(products, "impact_label", "left")
+    return counted.join(ingredients, "impact_label", "left").fillna(0)

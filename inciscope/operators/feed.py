@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inciscope.functions.expressions import bind
+from inciscope.functions.expressions import bind, built_once
 from inciscope.functions.json_values import (
     allow_repeated_keys,
     document_objects,
@@ -38,7 +38,23 @@ _SKETCH_LANES = 256
 def with_record(rows: DataFrame, text_column: str, *keys: str) -> DataFrame:
     """Add ``record``, the given fields of the JSON object in a column; null if it holds none."""
     allow_repeated_keys(rows.sparkSession)
-    return with_column_once(rows, "record", json_object(F.col(text_column), keys))
+    return with_column_once(rows, "record", _record(text_column, keys))
+
+
+@built_once
+def _record(text_column: str, keys: tuple[str, ...]) -> Column:
+    return json_object(F.col(text_column), keys)
+
+
+def raw_mentions(rows: DataFrame, text_column: str) -> DataFrame:
+    """The uncleaned text, ``raw_name``, of every top-level structured entry that has one."""
+    entries = F.col("record.ingredients").try_cast("array<struct<text: variant>>")
+    texts = F.transform(entries["text"], string_value)
+    return (
+        with_record(rows, text_column, "ingredients")
+        .select(F.explode(texts).alias("raw_name"))
+        .where(F.col("raw_name") != "")
+    )
 
 
 def with_archive_positions(archived: DataFrame) -> DataFrame:
@@ -78,21 +94,27 @@ def screen_documents(documents: DataFrame) -> DataFrame:
 
 
 def _screen(rows: DataFrame, text_column: str, unusable: Column, *keys: str) -> DataFrame:
-    record = F.col("record")
-    is_text = string_value(record["code"]).isNotNull()
-    code = bind(
-        text_field(record, F.col(text_column), "code"),
-        lambda found: F.when((found != "") & ((found != "0") | is_text), found),
-    )
-    coded = with_column_once(with_record(rows, text_column, "code", *keys), "product_code", code)
+    records = with_record(rows, text_column, "code", *keys)
+    coded = with_column_once(records, "product_code", _product_code(text_column))
     status = (
         F.when(F.col("product_code").isNotNull(), OFFERED)
-        .when(record.isNotNull(), NO_CODE)
+        .when(F.col("record").isNotNull(), NO_CODE)
         .otherwise(unusable)
     )
     return with_column_once(coded, "status", status)
 
 
+@built_once
+def _product_code(text_column: str) -> Column:
+    """The record's code if it is a non-empty string or a non-zero integer."""
+    record = F.col("record")
+    is_text = string_value(record["code"]).isNotNull()
+    return bind(
+        text_field(record, F.col(text_column), "code"),
+        lambda found: F.when((found != "") & ((found != "0") | is_text), found),
+    )
+
+
 def count_status(*statuses: str) -> Column:
     """An aggregate that counts the screened rows with one of the statuses."""
     return F.count_if(F.col("status").isin(*statuses))
@@ -236,15 +258,9 @@ def frequent_mentions(
     # tolerance, which leaves the other half for the cut-off.
     slots = int(8 / tolerance)
     cut_off = min_share - tolerance / 2
-    entries = F.col("record.ingredients").try_cast("array<struct<text: variant>>")
-    texts = (
-        with_record(lines, "line_text", "ingredients")
-        .select(F.inline(entries))
-        .select(string_value(F.col("text")).alias("raw_name"))
-        .where(F.col("raw_name") != "")
-    )
     partial = (
-        texts.withColumn("lane", F.spark_partition_id() % _SKETCH_LANES)
+        raw_mentions(lines, "line_text")
+        .withColumn("lane", F.spark_partition_id() % _SKETCH_LANES)
         .groupBy("lane")
         .agg(
             F.expr(f"approx_top_k_accumulate(raw_name, {slots})").alias("sketch"),

@@ -6,7 +6,7 @@ Each operator parses a record once, builds only the keys it needs, and shuffles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inciscope.functions.expressions import bind, percent
+from inciscope.functions.expressions import bind, built_once, percent
 from inciscope.functions.json_values import (
     allow_repeated_keys,
     json_value,
@@ -24,7 +24,7 @@ from inciscope.functions.mentions import (
 from inciscope.functions.names import DEFAULT_NAME_RULES, NameRules
 from inciscope.functions.quantities import pack_size
 from inciscope.functions.text import empty_to_null, strip
-from inciscope.operators.feed import with_record
+from inciscope.operators.feed import raw_mentions, with_record
 from inciscope.operators.joins import lookup
 from inciscope.operators.rows import with_column_once
 
@@ -51,14 +51,8 @@ def normalize_list(raw: DataFrame, name: str) -> DataFrame:
 
 def entry_texts(raw: DataFrame) -> DataFrame:
     """Each distinct text of a top-level structured entry, ``raw_name``, with its mention count."""
-    entries = F.col("record.ingredients").try_cast("array<struct<text: variant>>")
-    return (
-        _records(raw, "ingredients")
-        .select(F.inline(entries))
-        .groupBy(string_value(F.col("text")).alias("raw_name"))
-        .agg(F.count("*").alias("mention_count"))
-        .where(F.col("raw_name") != "")
-    )
+    texts = raw_mentions(raw, "raw_json")
+    return texts.groupBy("raw_name").agg(F.count("*").alias("mention_count"))
 
 
 def explode_text_ingredients(raw: DataFrame, rules: NameRules = DEFAULT_NAME_RULES) -> DataFrame:
@@ -85,7 +79,7 @@ def ingredient_mentions(raw: DataFrame, rules: NameRules = DEFAULT_NAME_RULES) -
     """One row per mention of a named record, from its structured list or else its label text."""
     return (
         _named_records(raw, *MENTION_FIELDS)
-        .select("raw_product_id", F.posexplode(mentions(F.col("record"), rules)))
+        .select("raw_product_id", F.posexplode(_mentions(rules)))
         .select("raw_product_id", (F.col("pos") + 1).alias("mention_no"), "col.*")
         .drop("entry_no")
     )
@@ -98,7 +92,7 @@ def parse_products(raw: DataFrame, rules: NameRules = DEFAULT_NAME_RULES) -> Dat
         *(_cleaned_list(name) for name in LIST_RULES),
         _stripped_field("quantity").alias("quantity_text"),
         _pack_size().alias("size"),
-        mentions(F.col("record"), rules).alias("mentions"),
+        _mentions(rules).alias("mentions"),
     )
     return parsed.select("*", "size.*").drop("size")
 
@@ -147,17 +141,26 @@ def _identity() -> list[Column | str]:
     return ["raw_product_id", "source", F.col("product_code").alias("code"), "product_name"]
 
 
+@built_once
 def _field(key: str) -> Column:
     return text_field(F.col("record"), F.col("raw_json"), key)
 
 
+@built_once
 def _stripped_field(key: str) -> Column:
     return bind(strip(_field(key)), empty_to_null)
 
 
+@built_once
 def _cleaned_list(name: str) -> Column:
     return clean_list(_field(name), LIST_RULES[name]).alias(name)
 
 
+@built_once
 def _pack_size() -> Column:
     return pack_size(string_value(F.col("record.quantity")))
+
+
+@built_once
+def _mentions(rules: NameRules) -> Column:
+    return mentions(F.col("record"), rules)

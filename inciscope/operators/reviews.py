@@ -22,7 +22,10 @@ def review_sample(rated: DataFrame, size: int = 100, seed: int = 42) -> DataFram
 def verdicts(reviews: DataFrame) -> DataFrame:
     """The reviews whose label, trimmed and lower-cased into ``verdict``, is low, medium or high."""
     return reviews.select(
-        "review_id", "ingredient_id", "reviewed_at", F.lower(F.trim("expert_label")).alias("verdict")
+        "review_id",
+        "ingredient_id",
+        "reviewed_at",
+        F.lower(F.trim("expert_label")).alias("verdict"),
     ).where(is_label(F.col("verdict")))
 
 

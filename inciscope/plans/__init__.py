@@ -6,3 +6,21 @@ its job on a branch of the snapshot in scratch space and returns what the job st
 A constant ending in ``_SQL`` states a query's result in DuckDB's SQL, independently of the Spark
 code. The tests hold the query to it.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package, by name."""
+    names = (f"{__name__}.{found.name}" for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in map(importlib.import_module, names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
+    }

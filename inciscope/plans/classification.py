@@ -10,6 +10,7 @@ from inciscope.learning.entailment import OnnxEntailment
 from inciscope.operators import responses
 from inciscope.operators.numbering import with_place
 from inciscope.operators.scoring import (
+    BatchModel,
     BatchScorer,
     LexiconScorer,
     dictionary_names,
@@ -67,11 +68,16 @@ def pending_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_INGREDIENTS_SQL = f"WITH names AS (FROM ingredients) {LEXICON_SCORES_SQL}"
 
 
-def score_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every name's probability of each label, from the word list."""
+def score_ingredients(
+    spark: SparkSession, data_dir: str, model: BatchModel | None = None, batch_size: int = 32
+) -> DataFrame:
+    """Every name's probability of each label, from the given model or else the word list."""
     data = Snapshot(spark, data_dir)
-    names = dictionary_names(data.read(INGREDIENTS))
-    return LexiconScorer(data.read(LEXICON)).score(names).drop("inci_name")
+    if model:
+        scorer = BatchScorer(model, method="custom", batch_size=batch_size)
+    else:
+        scorer = LexiconScorer(data.read(LEXICON))
+    return scorer.score(dictionary_names(data.read(INGREDIENTS))).drop("inci_name")
 
 
 def zero_shot_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +153,8 @@ WITH labelled AS (
            avg(score_medium) AS score_medium, avg(score_high) AS score_high
     FROM labelled GROUP BY inci_name
 )
-SELECT inci_name, footprint_label, sourcing_label, footprint_label = sourcing_label AS prompts_agree,
+SELECT inci_name, footprint_label, sourcing_label,
+       footprint_label = sourcing_label AS prompts_agree,
        {BEST_LABEL_SQL} AS ensemble_label, {BEST_SCORE_SQL} AS ensemble_confidence
 FROM combined
 """

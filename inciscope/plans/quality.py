@@ -96,7 +96,8 @@ def stage_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SANITY_CHECKS_SQL = f"""
 WITH confidences AS (
-    SELECT if(e.ingredient_id IS NULL, {BEST_SCORE_SQL}, coalesce(confidence_score, 0)) AS confidence
+    SELECT if(e.ingredient_id IS NULL, {BEST_SCORE_SQL}, coalesce(confidence_score, 0))
+               AS confidence
     FROM ({SCORE_INGREDIENTS_SQL}) LEFT JOIN ingredient_emissions e USING (ingredient_id)
 ), checks AS (
     SELECT 'score_range' AS check_name, count(*)::DOUBLE AS observed, observed = 0 AS passed

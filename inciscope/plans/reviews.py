@@ -21,7 +21,8 @@ WHERE verdict IN ('low', 'medium', 'high')
 
 REVIEW_SAMPLE_SQL = f"""
 SELECT product_id,
-       row_number() OVER (ORDER BY md5('42:' || source || ':' || code), product_id)::INT AS sample_no,
+       row_number() OVER (ORDER BY md5('42:' || source || ':' || code), product_id)::INT
+           AS sample_no,
        code, product_name, avg_score
 FROM ({RATED_PRODUCTS_SQL})
 WHERE band = 'high'
@@ -59,7 +60,8 @@ WITH latest AS (
     SELECT ingredient_id, first(verdict ORDER BY reviewed_at DESC, review_id DESC) AS verdict
     FROM ({_VERDICTS}) GROUP BY ingredient_id
 ), reviewed AS (
-    SELECT ingredient_id, verdict IS NOT NULL AND verdict IS DISTINCT FROM estimated_impact AS changed,
+    SELECT ingredient_id,
+           verdict IS NOT NULL AND verdict IS DISTINCT FROM estimated_impact AS changed,
            list_position(['low', 'medium', 'high'], coalesce(verdict, estimated_impact)) AS value
     FROM ingredient_emissions FULL JOIN latest USING (ingredient_id)
 ), weighed AS (

@@ -1,5 +1,6 @@
 """Headered UTF-8 CSV with doubled quotes, as spreadsheets and pandas read and write it."""
 
+import re
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,8 @@ from inciscope.sources import folders
 WHOLE_SECONDS = "yyyy-MM-dd HH:mm:ss"
 MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-\d+-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -20,7 +23,13 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, folder: str, time_format: str = MICROSECONDS) -> None:
-    """Make the rows the content of a folder of CSV parts."""
+    """Make the rows the content of a folder of CSV parts.
+
+    Only the parts of an earlier write are overwritten; a folder with anything else is refused.
+    """
+    names = folders.children(rows.sparkSession, folder)
+    if not all(_WRITTEN_BY_SPARK.fullmatch(name) for name in names):
+        raise FileExistsError(f"{folder} holds files that are no CSV parts; it is left as it is")
     rows.write.options(**_DIALECT, timestampNTZFormat=time_format).csv(folder, "overwrite")
 
 

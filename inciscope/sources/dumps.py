@@ -30,14 +30,20 @@ def read_lines(
     lines = with_line_positions(_describe(_read_text(spark, path), source))
     tasks = lines.rdd.getNumPartitions()
     if tasks > spark.sparkContext.defaultParallelism:
-        listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        is_large_gzip = F.col("path").endswith(".gz") & (F.col("length") > large_gzip_bytes)
-        large_bytes = listing.where(is_large_gzip).agg(F.sum("length")).first()[0]
+        is_large_gzip = F.col("file_name").endswith(".gz") & (F.col("length") > large_gzip_bytes)
+        large_bytes = list_files(spark, path).where(is_large_gzip).agg(F.sum("length")).first()[0]
         if large_bytes:
             return lines.repartition(tasks + large_bytes // LARGE_GZIP_BYTES, "position")
     return spread(lines)
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The file_name, length and modification time of every non-empty file. None is opened."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    name = _unescape(F.col("_metadata.file_name")).alias("file_name")
+    return files.select(name, "length", F.col("modificationTime").alias("modified_at"))
+
+
 def stream_lines(
     spark: SparkSession, folder: str, source: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -7,7 +7,8 @@ so a failed run leaves the earlier rows readable. There must be one writer per t
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,6 +23,9 @@ from inciscope.sources import folders
 # A stream replaces tables batch after batch. It keeps this many of its own versions for readers.
 _OWN_VERSIONS_KEPT = 3
 
+# From this size on, it pays to look at incoming keys first in order not to shuffle a table.
+LARGE_TABLE_BYTES = 64 << 20
+
 
 class Warehouse:
     """The tables under ``root``. A table that was never written reads as empty.
@@ -39,14 +43,26 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Read it again to see later writes."""
-        version = self._version(table)
-        paths = [self._base[table]] if version == 0 and table in self._base else []
-        if folders.exists(self.spark, self._folder(table, version)):
-            paths.append(self._folder(table, version))
+        paths = self._paths(table)
         if not paths:
             return _conform(self.spark.range(0).select(), table).limit(0)
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
+    @contextmanager
+    def stored_keys(self, table: Table, incoming: DataFrame) -> Iterator[DataFrame]:
+        """Stored keys of the table, among them all that the incoming rows have.
+
+        An anti join would shuffle a large table's keys even for a small batch. So they are first
+        narrowed to the batch's, which takes only a scan if Spark finds those few enough.
+        """
+        keys = self.read(table).select(*table.key)
+        if sum(folders.size(self.spark, path) for path in self._paths(table)) < LARGE_TABLE_BYTES:
+            yield keys
+            return
+        with cached(incoming.select(*table.key).distinct()) as wanted:
+            wanted.count()
+            yield keys.join(wanted, table.key, "left_semi")
+
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add the rows and return their number. Columns they lack are stored as null."""
         written = Observation()
@@ -62,13 +78,13 @@ class Warehouse:
         above all stored ones. For one more shuffle, ``repeatable_ids`` makes them independent of
         how the rows are partitioned.
         """
-        stored = self.read(table)
-        new = rows.join(stored, table.key, "left_anti")
-        if repeatable_ids:
-            new = with_repeatable_ids(new, table.key, after=greatest_id(stored))
-        elif table.primary_key not in rows.columns:
-            new = with_serial_ids(new, after=greatest_id(stored))
-        return self.append(table, new)
+        with self.stored_keys(table, rows) as stored:
+            new = rows.join(stored, table.key, "left_anti")
+            if repeatable_ids:
+                new = with_repeatable_ids(new, table.key, after=greatest_id(self.read(table)))
+            elif table.primary_key not in rows.columns:
+                new = with_serial_ids(new, after=greatest_id(self.read(table)))
+            return self.append(table, new)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the whole table. They may be computed from the table itself."""
@@ -151,6 +167,12 @@ class Warehouse:
             and catalog.getDatabase(database).description == self.root
         )
 
+    def _paths(self, table: Table) -> list[str]:
+        version = self._version(table)
+        base = [self._base[table]] if version == 0 and table in self._base else []
+        folder = self._folder(table, version)
+        return [*base, folder] if folders.exists(self.spark, folder) else base
+
     def _folder(self, table: Table, version: int) -> str:
         return f"{self.root}/{table.name}/v{version}"
 

@@ -10,7 +10,7 @@ from inciscope.jobs.classify import classify_names
 from inciscope.jobs.parse import merge_records
 from inciscope.jobs.rate import fresh_ratings, products_using
 from inciscope.operators.rows import cached
-from inciscope.operators.scoring import Scorer, pending_names
+from inciscope.operators.scoring import Scorer, dictionary_names, pending_names
 from inciscope.schema import EMISSIONS, RATINGS
 from inciscope.sources.warehouse import Warehouse
 from inciscope.streaming.runner import start
@@ -40,7 +40,8 @@ def stream_classify(
     """Classify a stream of dictionary entries, skipping those that have a stored result."""
 
     def classify(batch: DataFrame) -> None:
-        classify_names(warehouse, pending_names(batch, warehouse.read(EMISSIONS)), scorer, threshold)
+        with warehouse.stored_keys(EMISSIONS, dictionary_names(batch)) as done:
+            classify_names(warehouse, pending_names(batch, done), scorer, threshold)
 
     return start(warehouse, "classify", ingredients, classify, every)
 

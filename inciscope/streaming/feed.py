@@ -1,6 +1,8 @@
 """Landing and monitoring dump lines as they arrive."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,11 +10,13 @@ from inciscope.functions.expressions import start_of_hour
 from inciscope.jobs.ingest import land_lines
 from inciscope.operators import feed
 from inciscope.operators.rows import spread
-from inciscope.schema import FEED_HEALTH
-from inciscope.sources.dumps import stream_lines, with_line_positions
+from inciscope.schema import FEED_HEALTH, RAW_PRODUCTS
+from inciscope.sources.dumps import list_files, stream_lines, with_line_positions
 from inciscope.sources.warehouse import Warehouse
 from inciscope.streaming.runner import start
 
+log = logging.getLogger(__name__)
+
 
 def stream_ingest(
     warehouse: Warehouse,
@@ -23,9 +27,13 @@ def stream_ingest(
 ) -> StreamingQuery:
     """Land the dump files that arrive in a folder, committing batch by batch.
 
-    Files are taken in the order of their modification times, and within a batch by name. The raw
-    table itself remembers which codes have landed, so the stream holds no state.
+    Waiting files land in name order, whatever ``files_per_batch`` is. Spark cuts batches by
+    modification time, so a backlog whose times do not follow its names is taken as one batch. The
+    raw table itself remembers which codes have landed; the stream holds no state.
     """
+    if files_per_batch and not _waiting_in_name_order(warehouse, folder):
+        log.warning("The files in %s did not arrive in name order; batches are not limited", folder)
+        files_per_batch = None
     lines = stream_lines(warehouse.spark, folder, source, files_per_batch)
 
     def land(batch: DataFrame) -> None:
@@ -34,6 +42,14 @@ def stream_ingest(
     return start(warehouse, "ingest", lines, land, every)
 
 
+def _waiting_in_name_order(warehouse: Warehouse, folder: str) -> bool:
+    landed = warehouse.read(RAW_PRODUCTS).select("file_name").distinct()
+    waiting = list_files(warehouse.spark, folder).join(landed, "file_name", "left_anti")
+    # One row per file: no more than the listing that Spark keeps in memory anyway.
+    previous = F.lag("modified_at").over(Window.orderBy("file_name"))
+    return waiting.withColumn("previous", previous).where("previous >= modified_at").isEmpty()
+
+
 def stream_feed_health(
     warehouse: Warehouse, lines: DataFrame, every: str | None = None
 ) -> StreamingQuery:

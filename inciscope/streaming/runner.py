@@ -27,7 +27,7 @@ def start(
 ) -> StreamingQuery:
     """Start a stream that keeps its progress under ``name``, beside the tables it writes.
 
-    It works off what has arrived and stops, or with ``every``, such as ``"5 minutes"``, keeps going.
+    It works off what has arrived and stops. With ``every``, such as ``"5 minutes"``, it goes on.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

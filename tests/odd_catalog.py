@@ -61,7 +61,8 @@ ODD_LINES = [
     f'{{"code":{10**25}}}', f'{{"code":{10**45}}}', f'{NO_BREAK}{{"code":"14"}}{EM_SPACE}',
 ]
 ODD_BODIES = [
-    "", " \n", "[]", "3", "null", '"text"', '[{"code":"d1"}', '[{"code":"d1"}] x', '[{"code":"d1"},]',
+    "", " \n", "[]", "3", "null", '"text"',
+    '[{"code":"d1"}', '[{"code":"d1"}] x', '[{"code":"d1"},]',
     '{"code":"d1"},{"code":"d2"}', '[{"code":"d1"}],[1]', '{"products":[{"code":"d3"}]}',
     '\n [7, null, [{"code":"d4"}], "{\\"code\\":\\"d5\\"}",\n {"code":"d6","rank":2.0,"n":1e-7}]\n',
     '{\n "code": 77,\n "name": "é\\n🌿"\n}', '[{"code":"d6"},{"code":"d7","code":"d8"},{"code":0}]',
@@ -131,7 +132,8 @@ def _entries(rng, depth=0):
     entries = []
     for _ in range(rng.randint(0, 5)):
         entry = _some_of(rng, {"text": _mix(rng, NAME_PIECES, 4), "id": _mix(rng, NAME_PIECES, 2)})
-        entry |= _some_of(rng, {"percent_estimate": rng.choice(PERCENTS), "rank": rng.choice(RANKS)})
+        numbers = {"percent_estimate": rng.choice(PERCENTS), "rank": rng.choice(RANKS)}
+        entry |= _some_of(rng, numbers)
         if depth < 4 and rng.random() < 0.2:
             entry |= _some_of(rng, {"ingredients": _entries(rng, depth + 1)})
         entries.append(entry if rng.random() < 0.95 else rng.choice(["Aqua", None, [entry]]))
@@ -150,7 +152,8 @@ def _record(rng, code):
         **{f"ingredients_text{suffix}": label() for suffix in ("", "_xx", "_en")},
     }
     text = json.dumps({"code": code, **_some_of(rng, fields)}, ensure_ascii=rng.random() < 0.5)
-    return text if rng.random() < 0.9 else '{"product_name":"Overridden","":{"k":1,"k":2},' + text[1:]
+    repeated_keys = '{"product_name":"Overridden","":{"k":1,"k":2},'
+    return text if rng.random() < 0.9 else repeated_keys + text[1:]
 
 
 def _feed_lines(rng):

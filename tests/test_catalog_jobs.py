@@ -21,7 +21,7 @@ def before(data_dir):
     keys = {row.id: (row.source, row.code) for row in products}
     names = {row.id: row.inci_name for row in ingredients}
     stored = {(keys.get(link.product_id), names.get(link.ingredient_id)) for link in links}
-    records = {(row.source, row.product_code): (row.id, by_hand.record(row.raw_json)) for row in raw}
+    records = {(r.source, r.product_code): (r.id, by_hand.record(r.raw_json)) for r in raw}
     new_links = [
         (*key, name, *values)
         for key, (_, fields) in records.items()
@@ -42,7 +42,7 @@ def test_parse_catalog(spark, data_dir, before):
     new_links = Counter(link[:2] for link in before.new_links)
     rows = {
         key: (None, raw_id, name)
-        + tuple(by_hand.clean_list(fields, field) for field in ("brands", "categories", "countries"))
+        + tuple(by_hand.clean_list(fields, f) for f in ("brands", "categories", "countries"))
         + (by_hand.stripped(fields, "quantity"), *by_hand.pack_size(fields))
         + (bool(by_hand.mentions(fields)), new_links[key], True)
         for key, (raw_id, fields) in before.records.items()
@@ -65,7 +65,8 @@ def test_parse_catalog(spark, data_dir, before):
 
 
 def test_build_ingredients(spark, data_dir, before):
-    counts = Counter(m[0] for _, fields in before.records.values() for m in by_hand.mentions(fields))
+    records = [fields for _, fields in before.records.values()]
+    counts = Counter(mention[0] for fields in records for mention in by_hand.mentions(fields))
     ids = {name: key for key, name in before.names.items()}
     result = plans.build_ingredients(spark, data_dir)
     assert_distinct_ids(result)
@@ -118,7 +119,8 @@ def test_syncing_flags_changes_only_the_flag_and_only_once(spark, odd_dir):
     flags = maintenance.sync_ingredient_flags(warehouse).drop("changed").collect()
     stored = warehouse.read(PRODUCTS)
     assert_rows(stored.select("id", "has_ingredients"), flags)
-    assert_rows(stored.drop("has_ingredients"), data.read(PRODUCTS).drop("has_ingredients").collect())
+    others = data.read(PRODUCTS).drop("has_ingredients").collect()
+    assert_rows(stored.drop("has_ingredients"), others)
     assert maintenance.sync_ingredient_flags(warehouse).where("changed").isEmpty()
 
 
@@ -136,7 +138,8 @@ def test_merging_spellings_survives_a_stop_and_then_changes_nothing(warehouse, t
         maintenance.merge_variant_spellings(warehouse)
     maintenance.merge_variant_spellings(warehouse)
     assert_rows(
-        warehouse.read(LINKS), [(10, 7, 1, None, 5), (12, 7, 4, None, None), (13, 8, 99, None, None)]
+        warehouse.read(LINKS),
+        [(10, 7, 1, None, 5), (12, 7, 4, None, None), (13, 8, 99, None, None)],
     )
     assert_rows(warehouse.read(INGREDIENTS).select("id"), [(1,), (3,), (4,)])
     assert_rows(warehouse.read(EMISSIONS).select("ingredient_id"), [(1,)])

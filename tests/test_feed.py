@@ -38,7 +38,8 @@ def test_document_report(spark, data_dir):
     for file in read_rows(data_dir, FEED_DOCUMENTS):
         codes = [by_hand.code(element) for element in by_hand.elements(file.body)]
         is_malformed = by_hand.load(file.body) is by_hand.MALFORMED
-        expected.append((file.file_name, file.source, is_malformed, len(codes), sum(map(bool, codes))))
+        offered = sum(map(bool, codes))
+        expected.append((file.file_name, file.source, is_malformed, len(codes), offered))
     assert_rows(plans.document_report(spark, data_dir), expected)
 
 
@@ -52,14 +53,16 @@ def test_ingest_audit(spark, data_dir):
             files[line.file_name][fate] += 1
     fates = ("no_code", "offered", "stored", "inserted", "repeated")
     expected = [
-        (name, n["no_code"] + n["offered"], *(n[fate] for fate in fates)) for name, n in files.items()
+        (name, n["no_code"] + n["offered"], *(n[fate] for fate in fates))
+        for name, n in files.items()
     ]
     assert_rows(plans.ingest_audit(spark, data_dir), expected)
 
 
 def test_dropped_edits(spark, data_dir):
     def values(text):
-        return {(key, by_hand.string(by_hand.record(text).get(key))) for key in feed.EDITABLE_FIELDS}
+        record = by_hand.record(text)
+        return {(key, by_hand.string(record.get(key))) for key in feed.EDITABLE_FIELDS}
 
     stored = {row.product_code: [row.raw_json] for row in read_rows(data_dir, RAW_PRODUCTS)}
     expected = []

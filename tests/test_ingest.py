@@ -35,6 +35,7 @@ def test_odd_lines_land_verbatim_and_only_once(warehouse, tmp_path, name):
 
 
 @pytest.mark.parametrize("conf", [{}, NO_BROADCAST])
+@pytest.mark.usefixtures("any_table_size")
 def test_first_record_wins_across_blocks_files_sources_and_runs(spark, warehouse, tmp_path, conf):
     def lines(file):
         return [json.dumps({"code": n % 400 + 1, "at": f"{file}{n}"}) for n in range(1000)]
@@ -53,6 +54,7 @@ def test_first_record_wins_across_blocks_files_sources_and_runs(spark, warehouse
 
 @pytest.mark.parametrize("conf", [{}, NO_BROADCAST])
 @pytest.mark.parametrize("lines", [[], ["", "{}"]])
+@pytest.mark.usefixtures("any_table_size")
 def test_a_dump_without_records_lands_nothing(spark, warehouse, tmp_path, lines, conf):
     store(warehouse, {RAW_PRODUCTS: [(5, "old", "1", "{}")]})
     with settings(spark, conf):
@@ -87,7 +89,8 @@ def test_documents_land_element_by_element(warehouse, tmp_path):
 @pytest.mark.parametrize("large_gzip_bytes", [1, 1 << 30])
 def test_errors_are_numbered_through_all_blocks_of_a_file(spark, tmp_path, large_gzip_bytes):
     # The broken lines are made up for the test.
-    lines = [f"broken {n}" if n % 170 == 1 else '{"code":"1"}' * bool(n % 7) for n in range(1, 2000)]
+    sound = ["", *['{"code":"1"}'] * 6]
+    lines = [f"broken {n}" if n % 170 == 1 else sound[n % 7] for n in range(1, 2000)]
     for name in ("a.jsonl", "b.jsonl.gz"):
         write_dump(tmp_path / name, lines)
     write_dump(tmp_path / "clean.jsonl", ["{}"])

@@ -44,7 +44,7 @@ def counted_verdicts(data_dir):
 
 def stored_labels(data_dir):
     rows = read_rows(data_dir, EMISSIONS)
-    return {row.ingredient_id: row.estimated_impact for row in rows if row.estimated_impact in LABELS}
+    return {r.ingredient_id: r.estimated_impact for r in rows if r.estimated_impact in LABELS}
 
 
 def test_name_model_labels_every_ingredient(spark, data_dir):
@@ -85,7 +85,8 @@ def test_review_model_labels_every_ingredient(spark, data_dir):
         label = next((label for label in LABELS if 2 * given.count(label) > len(given)), None)
         expected.append((row.id, split_of(row.id, label), label, True))
     result = plans.retrain_from_reviews(spark, data_dir)
-    assert_rows(result.withColumn("predicted_label", result.predicted_label.isin(*LABELS)), expected)
+    is_label = result.predicted_label.isin(*LABELS)
+    assert_rows(result.withColumn("predicted_label", is_label), expected)
 
 
 def test_review_model_is_accurate_blind_to_test_rows_and_reusable(spark, sample_dir, tmp_path):
@@ -93,7 +94,8 @@ def test_review_model_is_accurate_blind_to_test_rows_and_reusable(spark, sample_
     *evidence, reviews = map(data.read, (INGREDIENTS, EMISSIONS, MODEL_SCORES, REVIEWS))
     result, accuracy = retrain_from_reviews(*evidence, reviews, str(tmp_path / "first"))
     held_out = result.where("split = 'test'").collect()
-    assert accuracy.model == pytest.approx(fmean(r.predicted_label == r.expert_label for r in held_out))
+    hits = [row.predicted_label == row.expert_label for row in held_out]
+    assert accuracy.model == pytest.approx(fmean(hits))
     assert accuracy.model >= 0.65
     assert accuracy.model_where_stored >= accuracy.stored
 
@@ -155,7 +157,8 @@ def test_percentage_model_is_accurate_and_blind_to_test_rows(spark, sample_dir):
     assert deviation.model <= 0.6 * equal_share
 
     with settings(spark, OTHER_PARTITIONING):
-        again, _ = impute_percentages(spoil_held_out(links, "product_id", "percentage_estimated", 99))
+        spoiled = spoil_held_out(links, "product_id", "percentage_estimated", 99)
+        again, _ = impute_percentages(spoiled)
         assert_rows(again.drop("split"), result.drop("split").collect())
 
 

@@ -111,7 +111,8 @@ def test_label_text_examples(spark):
 
 def test_very_long_texts_are_parsed_whole(spark):
     names = [f"Plant {number} Oil" for number in range(40_000)] + [" ".join(["ab"] * 50_000)]
-    record = {"product_name": "Long", "ingredients_text": ", ".join(names), "quantity": "9" * 99_999}
+    label = ", ".join(names)
+    record = {"product_name": "Long", "ingredients_text": label, "quantity": "9" * 99_999}
     product = parsing.parse_products(raw_rows(spark, record)).first()
     assert [mention.inci_name for mention in product.mentions] == names
     assert product.total_quantity is None
@@ -159,7 +160,9 @@ def test_names_and_verdicts(spark, data_dir, landed):
 
 def test_explode_text_ingredients(spark, data_dir, landed):
     expected = [
-        (row.id, *item) for row, fields in landed for item in enumerate(by_hand.label_items(fields), 1)
+        (row.id, *item)
+        for row, fields in landed
+        for item in enumerate(by_hand.label_items(fields), 1)
     ]
     assert_rows(plans.explode_text_ingredients(spark, data_dir), expected)
 

@@ -50,7 +50,7 @@ def test_build_star_schema(spark, data_dir):
 def test_a_rebuilt_star_schema_is_the_same(spark, odd_dir):
     warehouse = Snapshot(spark, odd_dir).branch(PRODUCTS, INGREDIENTS, LINKS, EMISSIONS)
     publish.build_star_schema(warehouse)
-    tables = (publish.dimension_table("brand"), publish.bridge_table("category"), publish.DIM_IMPACT)
+    tables = publish.dimension_table("brand"), publish.bridge_table("category"), publish.DIM_IMPACT
     first = {table: warehouse.read(table).collect() for table in tables}
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         publish.build_star_schema(warehouse)
@@ -69,7 +69,8 @@ def test_views_keep_stored_rows_and_show_later_writes(spark, warehouse, database
         assert spark.table(f"{tables}.{table.name}").dtypes == list(table.columns.items())
 
     def impacts(view):
-        return sorted(row[0] for row in spark.sql(f"SELECT estimated_impact FROM {views}.{view}").collect())
+        rows = spark.sql(f"SELECT estimated_impact FROM {views}.{view}").collect()
+        return sorted(row[0] for row in rows)
 
     assert (impacts("ingredients_co2"), impacts("products_co2")) == (["unknown"], [])
     later = Warehouse(spark, warehouse.root)

@@ -108,7 +108,7 @@ def test_inspection_can_export_the_field_counts(spark, odd_dir, tmp_path):
 BROKEN = {
     RAW_PRODUCTS: [(1, "s", "a", "{}"), (1, None, "a", None), (1, "s", None, "{}"), (None, "s")],
     PRODUCTS: [
-        {"id": 1, "source": "s", "code": "a", "product_name": "A", "unit": "G", "raw_product_id": 1},
+        dict(id=1, source="s", code="a", product_name="A", unit="G", raw_product_id=1),
         {"id": 1, "source": "s", "code": "a", "unit": "kg", "raw_product_id": 8},
         {"source": "s"},
         {"source": "s"},
@@ -160,7 +160,8 @@ COUNTED = [(table, *rule) for table, rules in VIOLATIONS.items() for rule in rul
 
 
 def test_every_rule_counts_its_violations(spark, tmp_path, empty_dir):
-    assert_rows(quality_plans.constraint_violations(spark, write_snapshot(tmp_path, BROKEN)), COUNTED)
+    broken_dir = write_snapshot(tmp_path, BROKEN)
+    assert_rows(quality_plans.constraint_violations(spark, broken_dir), COUNTED)
     zeros = [(table, rule, 0) for table, rule, _ in COUNTED]
     assert_rows(quality_plans.constraint_violations(spark, empty_dir), zeros)
 

@@ -1,21 +1,17 @@
 """Every query that has SQL beside it returns what DuckDB makes of that SQL."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-from inciscope import plans
+from inciscope.plans import named_queries
 from tests.support import assert_matches_sql
 
 
 def stated_queries():
-    for found in pkgutil.iter_modules(plans.__path__):
-        module = vars(importlib.import_module(f"{plans.__name__}.{found.name}"))
-        for name, query in module.items():
-            sql = module.get(f"{name.upper()}_SQL")
-            if sql and query.__module__ == module["__name__"] and "data_dir" in query.__annotations__:
-                yield pytest.param(query, sql, id=name)
+    for name, query in named_queries().items():
+        if sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))

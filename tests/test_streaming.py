@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter, defaultdict
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -74,6 +75,14 @@ def test_ingest_resumes_without_duplicates_or_rereading(warehouse, tmp_path):
     )
 
 
+def test_a_backlog_lands_in_name_order_whatever_its_file_times(warehouse, tmp_path):
+    for number in range(3):
+        path = write_dump(tmp_path / "in" / f"{number}.jsonl", ['{"code":"a"}'])
+        os.utime(path, (10**9 - number,) * 2)
+    feed.stream_ingest(warehouse, str(tmp_path / "in"), files_per_batch=1).awaitTermination()
+    assert_rows(warehouse.read(RAW_PRODUCTS).select("file_name"), [("0.jsonl",)])
+
+
 def test_feed_health_counts_late_lines_once_in_any_time_zone(spark, warehouse, odd_dir, tmp_path):
     lines, hours = read_rows(odd_dir, FEED_LINES), defaultdict(Counter)
     for line in lines:
@@ -81,7 +90,8 @@ def test_feed_health_counts_late_lines_once_in_any_time_zone(spark, warehouse, o
         hours[line.source, hour][by_hand.status(line.line_text)] += 1
     with settings(spark, {"spark.sql.session.timeZone": "Europe/Paris"}):
         stream = arriving(spark, tmp_path, FEED_LINES, lines)
-        run_with_a_replay(warehouse, FEED_HEALTH, lambda: feed.stream_feed_health(warehouse, stream))
+        start = partial(feed.stream_feed_health, warehouse, stream)
+        run_with_a_replay(warehouse, FEED_HEALTH, start)
     assert_rows(
         warehouse.read(FEED_HEALTH),
         [
@@ -93,6 +103,7 @@ def test_feed_health_counts_late_lines_once_in_any_time_zone(spark, warehouse, o
 
 
 @pytest.mark.parametrize("table", [PRODUCTS, LINKS], ids=lambda table: table.name)
+@pytest.mark.usefixtures("any_table_size")
 def test_parsing(spark, warehouse, odd_dir, tmp_path, table):
     raw = read_rows(odd_dir, RAW_PRODUCTS)
     stream = arriving(spark, tmp_path, RAW_PRODUCTS, raw)
@@ -103,16 +114,18 @@ def test_parsing(spark, warehouse, odd_dir, tmp_path, table):
         for name, values in by_hand.first_mentions(by_hand.record(row.raw_json)).items()
     ]
     links = named_links(*map(warehouse.read, (LINKS, PRODUCTS, INGREDIENTS)))
-    assert_rows(links.select("source", "code", "inci_name", "percentage_estimated", "rank"), expected)
+    assert_rows(links.select(*PRODUCTS.key, "inci_name", "percentage_estimated", "rank"), expected)
     assert warehouse.read(INGREDIENTS).count() == len({row[2] for row in expected})
 
 
+@pytest.mark.usefixtures("any_table_size")
 def test_classifying(spark, odd_dir, tmp_path):
     data = Snapshot(spark, odd_dir)
     warehouse, scorer = data.branch(EMISSIONS), LexiconScorer(data.read(LEXICON))
     names, lexicon, stored = (read_rows(odd_dir, t) for t in (INGREDIENTS, LEXICON, EMISSIONS))
     stream = arriving(spark, tmp_path, INGREDIENTS, names)
-    run_with_a_replay(warehouse, EMISSIONS, lambda: catalog.stream_classify(warehouse, stream, scorer))
+    start = partial(catalog.stream_classify, warehouse, stream, scorer)
+    run_with_a_replay(warehouse, EMISSIONS, start)
 
     columns = ("ingredient_id", "estimated_impact", "confidence_score", "method")
     earlier = {row.ingredient_id: [getattr(row, name) for name in columns] for row in stored}

@@ -23,6 +23,7 @@ def test_a_table_never_written_is_empty_and_typed(warehouse):
 
 
 @pytest.mark.parametrize("repeatable_ids", [False, True])
+@pytest.mark.usefixtures("any_table_size")
 def test_insert_new_adds_only_absent_keys_with_unused_ids(spark, warehouse, repeatable_ids):
     store(warehouse, {INGREDIENTS: [(2**40, "0"), (-1, "1")]})
     names = spark.range(5000).select(F.col("id").cast("string").alias("inci_name"))
