@@ -11,7 +11,7 @@ from inciscope.jobs import inspection, maintenance, offline, publish
 from inciscope.jobs.classify import classify, refresh_emissions
 from inciscope.jobs.dashboards import refresh_dashboards
 from inciscope.jobs.full_run import run_all
-from inciscope.jobs.ingest import FILE_FORMATS, ingest
+from inciscope.jobs.ingest import FILE_FORMATS, find_malformed, ingest
 from inciscope.jobs.parse import parse
 from inciscope.jobs.rate import apply_reviews, rate
 from inciscope.learning.entailment import DEFAULT_MODEL, OnnxEntailment, TransformersEntailment
@@ -30,6 +30,7 @@ from inciscope.schema import EMISSIONS, INGREDIENTS, LEXICON, MODEL_SCORES, REVI
 from inciscope.session import build_session
 from inciscope.sources.scratch import release_intermediates
 from inciscope.sources.warehouse import Warehouse
+from inciscope.streaming.catalog import stream_parse
 from inciscope.streaming.feed import stream_ingest
 
 # Declares a subcommand from its name, its purpose and the function that runs it.
@@ -98,8 +99,14 @@ def _declare_loading(command: Declare) -> None:
     options.add_argument("--batch-files", type=int, help="files to commit at a time")
     options.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
 
-    options = command("parse", "parse landed records", lambda w, a: parse(w, a.limit))
-    options.add_argument("--limit", type=int, default=0, help="raw rows to parse; 0 means all")
+    options = command(
+        "parse",
+        "parse landed records",
+        lambda w, a: stream_parse(w).awaitTermination() if a.new_only else parse(w, a.limit),
+    )
+    extent = options.add_mutually_exclusive_group()
+    extent.add_argument("--limit", type=int, default=0, help="raw rows to parse; 0 means all")
+    extent.add_argument("--new-only", action="store_true", help="skip what such runs have parsed")
 
 
 def _declare_rating(command: Declare) -> None:
@@ -179,6 +186,12 @@ def _declare_upkeep(command: Declare) -> None:
 
 
 def _declare_file_jobs(command: Declare) -> None:
+    options = command(
+        "errors", "show malformed input", lambda spark, a: find_malformed(spark, a.path, a.format)
+    )
+    options.add_argument("path", help="dump files, plain or gzip")
+    options.add_argument("--format", choices=FILE_FORMATS, default="jsonl")
+
     options = command(
         "classify-offline",
         "classify and rate within a folder of CSV files",

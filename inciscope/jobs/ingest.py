@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from inciscope.operators import feed
@@ -34,12 +34,23 @@ def ingest(
     Without a ``source``, each file's folder names it. Blank and malformed input and records
     without a code are skipped; a missing path or an unknown format is an error.
     """
-    if file_format == "jsonl":
+    if _is_json_lines(file_format):
         return land_lines(warehouse, read_lines(warehouse.spark, path, source))
-    if file_format == "json":
-        documents = read_documents(warehouse.spark, path, source)
-        return _land(warehouse, feed.screen_documents(documents))
-    raise ValueError(f"Unknown format {file_format!r}; expected one of {', '.join(FILE_FORMATS)}")
+    return _land(warehouse, feed.screen_documents(read_documents(warehouse.spark, path, source)))
+
+
+def find_malformed(spark: SparkSession, path: str, file_format: str = "jsonl") -> DataFrame:
+    """What a load skips as malformed: each file's first ten such lines, or the documents."""
+    if _is_json_lines(file_format):
+        return feed.first_errors(read_lines(spark, path))
+    report = feed.document_report(read_documents(spark, path))
+    return report.where("is_malformed").select("file_name", "source")
+
+
+def _is_json_lines(file_format: str) -> bool:
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"Unknown format {file_format!r}; expected {' or '.join(FILE_FORMATS)}")
+    return file_format == "jsonl"
 
 
 def land_lines(warehouse: Warehouse, lines: DataFrame) -> LoadSummary:

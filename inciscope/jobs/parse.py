@@ -87,6 +87,8 @@ def _add_links(warehouse: Warehouse, listed: DataFrame) -> int:
     dictionary = warehouse.read(INGREDIENTS).select(F.col("id").alias("ingredient_id"), "inci_name")
     first_listed = (
         lookup(mentions, dictionary, "inci_name")
+        # Stored side by side, a product's links add up before any later shuffle.
+        .repartition("product_id")
         .groupBy(*LINKS.key)
         .agg(*(F.min_by(name, "entry_no").alias(name) for name in ("percentage_estimated", "rank")))
     )

@@ -1,15 +1,22 @@
 """Keep the stored product ratings in line with the stored classifications."""
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inciscope.operators.joins import lookup
 from inciscope.operators.ratings import RATING_METHOD, Policy, rate_products
 from inciscope.operators.reviews import latest_verdicts
+from inciscope.operators.rows import cached
 from inciscope.schema import EMISSIONS, LINKS, PRODUCTS, RATINGS
 from inciscope.sources.scratch import materialize
 from inciscope.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 REVIEW_METHOD = "expert_review"
 
 
@@ -24,22 +31,24 @@ def stamped(ratings: DataFrame) -> DataFrame:
     return ratings.withColumns({"method": F.lit(RATING_METHOD), "updated_at": F.localtimestamp()})
 
 
-def products_using(warehouse: Warehouse, changed: DataFrame) -> DataFrame:
-    """The products that link to any of the ingredients, with the number of ``changed_links``."""
-    return (
-        lookup(warehouse.read(LINKS), changed.select("ingredient_id"), "ingredient_id")
+@contextmanager
+def rerated(warehouse: Warehouse, changed: DataFrame, emissions: DataFrame) -> Iterator[DataFrame]:
+    """Fresh ratings, with ``changed_links``, of just the products that use a changed ingredient.
+
+    They are recomputed from all of their links, so applying them twice does no harm.
+    """
+    links = warehouse.read(LINKS).drop("id", "rank")
+    touched = (
+        lookup(links, changed.select("ingredient_id"), "ingredient_id")
         .groupBy("product_id")
         .agg(F.count("*").alias("changed_links"))
     )
-
-
-def fresh_ratings(warehouse: Warehouse, touched: DataFrame, emissions: DataFrame) -> DataFrame:
-    """Ratings of just the touched products, from all their links: applying them twice is harmless.
-
-    Compute ``touched`` beforehand. If Spark knows that it is small, no other link is shuffled.
-    """
-    links = lookup(warehouse.read(LINKS), touched.select("product_id"), "product_id")
-    return stamped(rate_products(warehouse.read(PRODUCTS), links, emissions))
+    with cached(touched):
+        # Once Spark knows that they are few, it picks out their links without shuffling the rest.
+        log.info("Rerating %d products", touched.count())
+        with cached(lookup(links, touched.select("product_id"), "product_id")) as their_links:
+            ratings = rate_products(warehouse.read(PRODUCTS), their_links, emissions)
+            yield stamped(ratings).join(touched, "product_id")
 
 
 def apply_reviews(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
@@ -65,15 +74,11 @@ def apply_reviews(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
     before = warehouse.read(RATINGS).selectExpr(
         "product_id", "avg_score AS old_score", "estimated_impact AS old_impact"
     )
-    touched = materialize(products_using(warehouse, changed))
-    rerated = materialize(
-        fresh_ratings(warehouse, touched, reviewed)
-        .join(touched, "product_id")
-        .join(before, "product_id", "left")
-    )
-    warehouse.upsert(RATINGS, rerated)
+    with rerated(warehouse, changed, reviewed) as ratings:
+        updates = materialize(ratings.join(before, "product_id", "left"))
+    warehouse.upsert(RATINGS, updates)
     warehouse.upsert(EMISSIONS, changed)
-    return rerated.selectExpr(
+    return updates.selectExpr(
         "product_id",
         "changed_links",
         "old_score",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from inciscope.operators.joins import lookup
 from inciscope.operators.numbering import greatest_id
-from inciscope.operators.ratings import labelled_ingredients, with_ratings
+from inciscope.operators.ratings import valued_links, with_ratings
 from inciscope.operators.reports import with_usage
 from inciscope.operators.scoring import dictionary_names
 
@@ -34,7 +34,7 @@ def rating_summary(
     products: DataFrame, links: DataFrame, emissions: DataFrame, ratings: DataFrame
 ) -> DataFrame:
     """Each product with its numbers of ingredients and of classified ones, and its rating."""
-    valued = lookup(links, labelled_ingredients(emissions), "ingredient_id", "left")
+    valued = valued_links(links, emissions, with_unlabelled=True)
     counted = with_link_counts(products, valued, classified_count=F.count("value"))
     return with_ratings(counted, ratings).select(
         "code",

@@ -1,15 +1,21 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
-Nothing here forces a broadcast. Spark broadcasts a side only below its size threshold.
-"""
+import itertools
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inciscope.sources import folders
 from inciscope.sources.scratch import materialize
 
 TILE_ROWS = 512
 
+# About the file size up to which Spark broadcasts a few columns of a table by itself.
+BROADCAST_FILE_BYTES = 20 << 20
+_POPULAR_KEYS = 100_000
+_POPULARITY_SAMPLE = 0.001
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join of many rows per key to one or a few, whose hot keys Spark can split.
@@ -23,6 +29,33 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
     return left.join(right.drop(key), "_key", how).drop("_key")
 
 
+def popular_first_lookup(
+    scanned: DataFrame, dimension: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """`lookup` for a table scan in which a few popular keys hold most of the rows.
+
+    A dimension that is too large to broadcast would send every row through a shuffle. Instead its
+    rows for a bounded number of popular keys are broadcast, and only rows with other keys are
+    shuffled. A sample decides which way a key takes; every row is joined either way. The
+    dimension must have one row per key, and only columns of a fixed width.
+    """
+    spark = dimension.sparkSession
+    sizes = itertools.accumulate(folders.size(spark, unquote(f)) for f in dimension.inputFiles())
+    if all(size <= BROADCAST_FILE_BYTES for size in sizes):
+        return lookup(scanned, dimension, key, how)
+    keys = (
+        scanned.select(key)
+        .sample(_POPULARITY_SAMPLE, seed=0)
+        .groupBy(key)
+        .count()
+        .orderBy(F.desc("count"), key)
+        .limit(_POPULAR_KEYS)
+    )
+    popular = F.broadcast(materialize(dimension.join(F.broadcast(keys), key, "left_semi")))
+    others = lookup(scanned.join(popular, key, "left_anti"), dimension, key, how)
+    return others.unionByName(scanned.join(popular, key))
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, row_id: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -38,7 +71,8 @@ def tiled_join(
         .where(F.col("_tiles") > 1)
     )
     if not crowded.count():
-        return left.join(right, key)
+        # Spark underestimates exploded rows, and might broadcast a side that is far from small.
+        return left.hint("merge").join(right, key)
     crowded = materialize(crowded)
     tiles = F.coalesce("_tiles", F.lit(1))
     dealt = lookup(left, crowded, key, "left").withColumn(
@@ -52,4 +86,4 @@ def tiled_join(
     dealt, copied = (
         side.drop("_tiles").repartition(tasks, key, "_tile") for side in (dealt, copied)
     )
-    return dealt.join(copied, [key, "_tile"]).drop("_tile")
+    return dealt.hint("merge").join(copied, [key, "_tile"]).drop("_tile")

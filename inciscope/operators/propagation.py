@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from inciscope.functions.impact import NEUTRAL_VALUE
 from inciscope.operators.joins import lookup
-from inciscope.operators.ratings import labelled_ingredients
+from inciscope.operators.ratings import valued_links
 from inciscope.sources.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 3
@@ -21,7 +21,7 @@ def propagate_impact(links: DataFrame, emissions: DataFrame, iterations: int = 1
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     # Values are kept as offsets from neutral, so an unreached ingredient stays exactly neutral.
-    valued = lookup(links, labelled_ingredients(emissions), "ingredient_id", "left")
+    valued = valued_links(links, emissions, with_unlabelled=True)
     products = valued.groupBy("product_id").agg(
         F.count("*").alias("size"),
         F.zeroifnull(F.sum(F.col("value") - NEUTRAL_VALUE)).alias("labelled_sum"),

@@ -21,7 +21,7 @@ from inciscope.functions.impact import (
     impact_value,
     is_label,
 )
-from inciscope.operators.joins import lookup
+from inciscope.operators.joins import popular_first_lookup
 from inciscope.operators.rows import as_rows, row_count
 
 RATING_METHOD = "weighted_ingredient_aggregation"
@@ -51,6 +51,14 @@ def labelled_ingredients(emissions: DataFrame) -> DataFrame:
     )
 
 
+def valued_links(
+    links: DataFrame, emissions: DataFrame, with_unlabelled: bool = False
+) -> DataFrame:
+    """The labelled links, or all links, with their ingredient's ``value`` and ``confidence``."""
+    how = "left" if with_unlabelled else "inner"
+    return popular_first_lookup(links, labelled_ingredients(emissions), "ingredient_id", how)
+
+
 def link_weight() -> Column:
     """A link's weight under the default rule."""
     return F.coalesce("percentage_estimated", F.lit(1.0))
@@ -134,7 +142,7 @@ def sweep_thresholds(
         return _weighted_mean(F.when(kept(threshold), link_weight()), F.col("value"))
 
     scores = (
-        _valued_links(links, emissions)
+        valued_links(links, emissions)
         .groupBy("product_id")
         .agg(*(score(threshold).alias(f"score_{threshold}") for threshold in percents))
     )
@@ -160,7 +168,7 @@ def reformulation_opportunities(
     """Per rated product, the ingredient whose swap for a low-impact one lowers the score most."""
     gain = link_weight() * (F.col("value") - 1)
     formulas = (
-        _valued_links(links, emissions)
+        valued_links(links, emissions)
         .groupBy("product_id")
         .agg(
             F.min_by("ingredient_id", F.struct(-gain, "ingredient_id")).alias("ingredient_id"),
@@ -184,7 +192,7 @@ def rating_reliability(products: DataFrame, links: DataFrame, emissions: DataFra
     weight, value = link_weight(), F.col("value")
     labelled_weight = F.sum(F.when(value.isNotNull(), weight).otherwise(0.0))
     formulas = (
-        _valued_links(links, emissions, with_unlabelled=True)
+        valued_links(links, emissions, with_unlabelled=True)
         .groupBy("product_id")
         .agg(
             (F.try_divide(labelled_weight, F.sum(weight)) * 100).alias("classified_pct"),
@@ -198,13 +206,6 @@ def rating_reliability(products: DataFrame, links: DataFrame, emissions: DataFra
     return _flagged_only(formulas.where(F.col("min_score").isNotNull()), products)
 
 
-def _valued_links(
-    links: DataFrame, emissions: DataFrame, with_unlabelled: bool = False
-) -> DataFrame:
-    how = "left" if with_unlabelled else "inner"
-    return lookup(links, labelled_ingredients(emissions), "ingredient_id", how)
-
-
 def _flagged_only(per_product: DataFrame, products: DataFrame) -> DataFrame:
     flagged = products.where("has_ingredients").select(F.col("id").alias("product_id"))
     # An inner join stays above the aggregation, where each product is one row.
@@ -227,7 +228,7 @@ def _formula_sums(links: DataFrame, emissions: DataFrame, with_unlabelled: bool)
     labelled = F.col("value").isNotNull().cast("int")
     excess = F.coalesce(F.col("value") - 1, F.lit(0))
     return (
-        _valued_links(links, emissions, with_unlabelled)
+        valued_links(links, emissions, with_unlabelled)
         .groupBy("product_id")
         .agg(
             F.count("*").alias("links"),

@@ -12,7 +12,7 @@ from inciscope.functions.impact import LABELS
 from inciscope.functions.lists import members
 from inciscope.operators.joins import lookup
 from inciscope.operators.numbering import with_place
-from inciscope.operators.ratings import labelled_ingredients, link_weight
+from inciscope.operators.ratings import link_weight, valued_links
 from inciscope.operators.rows import as_rows, row_count
 from inciscope.operators.views import impact_dimension
 from inciscope.sources.scratch import materialize
@@ -126,7 +126,7 @@ def brand_profile(
 
     branded = products.select(F.col("id").alias("product_id"), members("brands").alias("brands"))
     ingredient, brand = F.col("ingredient_id"), F.explode("brands").alias("brand")
-    valued = lookup(links, labelled_ingredients(emissions), "ingredient_id", "left")
+    valued = valued_links(links, emissions, with_unlabelled=True)
     estimates = (
         lookup(valued, branded, "product_id")
         .select(brand, ingredient, "value")

@@ -84,7 +84,7 @@ class Warehouse:
                 new = with_repeatable_ids(new, table.key, after=greatest_id(self.read(table)))
             elif table.primary_key not in rows.columns:
                 new = with_serial_ids(new, after=greatest_id(self.read(table)))
-            return self.append(table, new)
+            return self.append(table, new.sortWithinPartitions(*table.key))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the whole table. They may be computed from the table itself."""

@@ -8,21 +8,26 @@ from inciscope.functions.impact import CONFIDENCE_THRESHOLD
 from inciscope.functions.names import DEFAULT_NAME_RULES, NameRules
 from inciscope.jobs.classify import classify_names
 from inciscope.jobs.parse import merge_records
-from inciscope.jobs.rate import fresh_ratings, products_using
+from inciscope.jobs.rate import rerated
 from inciscope.operators.rows import cached
 from inciscope.operators.scoring import Scorer, dictionary_names, pending_names
-from inciscope.schema import EMISSIONS, RATINGS
+from inciscope.schema import EMISSIONS, RATINGS, RAW_PRODUCTS
 from inciscope.sources.warehouse import Warehouse
-from inciscope.streaming.runner import start
+from inciscope.streaming.runner import start, stream_table
 
 
 def stream_parse(
     warehouse: Warehouse,
-    raw: DataFrame,
+    raw: DataFrame | None = None,
     rules: NameRules = DEFAULT_NAME_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Parse a stream of landed records into products, a growing dictionary and links."""
+    """Parse a stream of landed records into products, a growing dictionary and links.
+
+    By default the stream follows the raw table, so each run parses only what has landed since.
+    """
+    if raw is None:
+        raw = stream_table(warehouse.spark, RAW_PRODUCTS, warehouse.location(RAW_PRODUCTS))
 
     def merge(batch: DataFrame) -> None:
         merge_records(warehouse, batch, rules)
@@ -59,9 +64,7 @@ def stream_ratings(
         firsts = batch.groupBy("ingredient_id").agg(F.min(result).alias("first"))
         with cached(firsts.select("ingredient_id", "first.*")) as arrived:
             warehouse.insert_new(EMISSIONS, arrived)
-            with cached(products_using(warehouse, arrived)) as touched:
-                if touched.count():
-                    ratings = fresh_ratings(warehouse, touched, warehouse.read(EMISSIONS))
-                    warehouse.upsert(RATINGS, ratings)
+            with rerated(warehouse, arrived, warehouse.read(EMISSIONS)) as ratings:
+                warehouse.upsert(RATINGS, ratings)
 
     return start(warehouse, "ratings", classifications, rerate, every)

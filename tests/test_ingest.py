@@ -3,7 +3,7 @@ import json
 
 import pytest
 
-from inciscope.jobs.ingest import LoadSummary, ingest
+from inciscope.jobs.ingest import LoadSummary, find_malformed, ingest
 from inciscope.operators.feed import first_errors
 from inciscope.schema import RAW_PRODUCTS
 from inciscope.sources.dumps import read_lines
@@ -78,6 +78,8 @@ def test_documents_land_element_by_element(warehouse, tmp_path):
         (folder / name).write_bytes(content)
     assert ingest(warehouse, str(folder), "shop", "json") == LoadSummary(4, 3, 6)
     assert ingest(warehouse, str(folder), "shop", "json").inserted == 0
+    malformed = find_malformed(warehouse.spark, str(folder), "json").collect()
+    assert sorted(int(row.file_name[:2]) for row in malformed) == [1, 6, 7, 8, 9, 10]
     rows = landed(warehouse, "file_name", "element_no", "raw_json").collect()
     assert sorted((*row[:3], repr(json.loads(row.raw_json))) for row in rows) == [
         ("77", "13.json.gz", 1, repr({"code": 77, "name": "é\n🌿"})),

@@ -11,7 +11,7 @@ from inciscope.operators.parsing import parse_products
 from inciscope.operators.ratings import Policy, rate_formulas
 from inciscope.plans import classification, feed, parsing, publishing, quality, ratings, reports
 from inciscope.schema import RAW_PRODUCTS
-from tests.support import settings
+from tests.support import assert_matches_sql, settings
 
 # Spark's thresholds, scaled down so that test data counts as too large to broadcast and as skewed.
 AS_IF_HUGE = {
@@ -67,6 +67,22 @@ def test_rating_splits_the_hot_ingredient_and_needs_no_window(spark, links, poli
     assert "Window" not in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (ratings.product_impact_equal_share, ratings.PRODUCT_IMPACT_EQUAL_SHARE_SQL),
+        (ratings.rating_reliability, ratings.RATING_RELIABILITY_SQL),
+    ],
+    ids=["inner", "left"],
+)
+def test_broadcasting_only_popular_labels_loses_no_link(spark, data_dir, query, sql, monkeypatch):
+    monkeypatch.setattr("inciscope.operators.joins.BROADCAST_FILE_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = query(spark, data_dir)
+        assert any("intermediate" in file for file in result.inputFiles())
+        assert_matches_sql(result, data_dir, sql)
+
+
 def test_the_matches_of_a_crowded_key_are_spread_and_complete(spark):
     left = spark.range(3000).selectExpr("if(id < 1500, 0, id) AS key", "id AS a")
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):

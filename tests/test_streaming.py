@@ -26,7 +26,15 @@ from inciscope.schema import (
 )
 from inciscope.streaming import catalog, feed, runner
 from tests import by_hand
-from tests.support import arrow_table, assert_rows, interrupted_at, read_rows, settings, write_dump
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    interrupted_at,
+    read_rows,
+    settings,
+    store,
+    write_dump,
+)
 
 
 def arriving(spark, folder, table, rows):
@@ -118,6 +126,15 @@ def test_parsing(spark, warehouse, odd_dir, tmp_path, table):
     assert warehouse.read(INGREDIENTS).count() == len({row[2] for row in expected})
 
 
+def test_parsing_follows_the_raw_table_and_reads_only_new_rows(warehouse):
+    for key in (1, 2):
+        store(warehouse, {RAW_PRODUCTS: [(key, "shop", f"c{key}", '{"product_name":"Soap"}')]})
+        run = catalog.stream_parse(warehouse)
+        run.awaitTermination()
+        assert [batch.numInputRows for batch in run.recentProgress] == [1]
+    assert_rows(warehouse.read(PRODUCTS).select("code"), [("c1",), ("c2",)])
+
+
 @pytest.mark.usefixtures("any_table_size")
 def test_classifying(spark, odd_dir, tmp_path):
     data = Snapshot(spark, odd_dir)
