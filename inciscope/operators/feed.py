@@ -79,12 +79,13 @@ def screen_documents(documents: DataFrame) -> DataFrame:
     A malformed document gives a single row that says so, and an empty array a blank one.
     """
     allow_repeated_keys(documents.sparkSession)
-    opened = with_column_once(documents, "objects", document_objects(F.col("body")))
-    elements = opened.select(
-        *(name for name in documents.columns if name != "body"),
-        F.col("objects").isNull().alias("is_malformed"),
-        F.posexplode_outer("objects").alias("index", "raw_json"),
-    ).withColumns({"element_no": F.col("index") + 1, "position": F.struct("position", "index")})
+    elements = (
+        with_column_once(documents, "objects", document_objects(F.col("body")))
+        .withColumn("is_malformed", F.col("objects").isNull())
+        .select("*", F.posexplode_outer("objects").alias("index", "raw_json"))
+        .drop("body", "objects")
+        .withColumns({"element_no": F.col("index") + 1, "position": F.struct("position", "index")})
+    )
     unusable = (
         F.when(F.col("is_malformed"), MALFORMED)
         .when(F.col("index").isNull(), BLANK)

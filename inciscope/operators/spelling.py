@@ -1,9 +1,9 @@
 """Variant spellings and typing errors in the dictionary."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inciscope.functions.text import normal_form
+from inciscope.functions.text import matches, normal_form
 from inciscope.operators.components import connected_components
 from inciscope.operators.joins import lookup
 from inciscope.operators.rows import spread
@@ -12,6 +12,8 @@ from inciscope.sources.scratch import materialize
 # Shorter names that differ by one letter are usually different substances.
 MIN_TYPO_LENGTH = 8
 
+_MIN_PIECE_LENGTH = 64
+
 
 def variant_spellings(ingredients: DataFrame) -> DataFrame:
     """The normal forms that several names share, with those names."""
@@ -88,24 +90,39 @@ def _typo_edges(forms: DataFrame) -> DataFrame:
     out, so linked forms have the same digits. A remainder is shared by at most one form per place
     and letter of the alphabet, however large the dictionary.
     """
-    place, wide = F.col("place"), F.col("wide")
-    # At four bytes per code point, a place is found without scanning the text. Place 0 cuts none.
-    remainder = F.when(place == 0, wide).otherwise(F.overlay(wide, F.lit(b""), place * 4 - 3, 4))
+    place, piece = F.col("place"), F.col("piece")
+    letters = F.when(F.col("is_shorter"), F.array()).otherwise(matches(piece, "(?s)."))
+    remainder = F.coalesce(F.overlay(piece, F.lit(""), place + 1, 1), piece)
+    hashes = (digest("context", remainder) for digest in (F.xxhash64, F.hash))
     remainders = (
-        spread(forms.where(F.length("form") >= MIN_TYPO_LENGTH))
-        .select("form_id", "form", F.encode("form", "UTF-32").alias("wide"))
-        .select("form_id", wide, F.posexplode(_is_digit_by_place()).alias("place", "is_digit"))
-        .where(F.col("is_digit") == "n")
-        # 96 hash bits stand in for the remainder, which would make the shuffle quadratic in size.
-        .select("form_id", place, F.xxhash64(remainder).alias("a"), F.hash(remainder).alias("b"))
+        _pieces(spread(forms.where(F.length("form") >= MIN_TYPO_LENGTH)))
+        .select("form_id", "context", piece, F.posexplode_outer(letters).alias("place", "letter"))
+        .where(place.isNull() | F.col("letter").rlike(r"\P{Nd}"))
+        # 96 hash bits stand in for the text, so every shuffled row has the same small size.
+        .select("form_id", place, *hashes)
+        .toDF("form_id", "place", "high_bits", "low_bits")
     )
-    same_remainder = Window.partitionBy("a", "b")
-    shorter = F.min(F.when(place == 0, F.col("form_id"))).over(same_remainder.orderBy(place))
-    sibling = F.min("form_id").over(same_remainder.orderBy(place).rangeBetween(0, 0))
+    # The shorter form has no place, and sorts first.
+    by_place = Window.partitionBy("high_bits", "low_bits").orderBy(place)
+    shorter = F.min(F.when(place.isNull(), F.col("form_id"))).over(by_place)
+    sibling = F.min("form_id").over(by_place.rangeBetween(0, 0))
     return remainders.select("form_id", F.coalesce(shorter, sibling).alias("neighbour_id"))
 
 
-def _is_digit_by_place() -> Column:
-    """``y`` or ``n`` for place 0 and then for each code point of the form."""
-    marks = F.regexp_replace(F.regexp_replace("form", r"\P{Nd}", "n"), r"\p{Nd}", "y")
-    return F.split(F.concat(F.lit("n"), marks), "")
+def _pieces(forms: DataFrame) -> DataFrame:
+    """Each form, as the longer and as the shorter of a pair, in pieces that may hold the edit.
+
+    ``context`` is a hash of all text around the piece. A usual name is one piece; for a very long
+    one, this saves hashing the whole text again for every letter.
+    """
+    start, missing = F.col("start"), F.col("is_shorter").cast("int")
+    longer_length = F.length("form") + missing
+    step = F.greatest(F.lit(_MIN_PIECE_LENGTH), F.sqrt(longer_length).cast("int"))
+    end = start + step - missing
+    before, after = F.left("form", start), F.substr("form", end + 1)
+    return (
+        forms.withColumn("is_shorter", F.explode(F.lit([False, True])))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), longer_length - 1, step)))
+        .withColumn("piece", F.substr("form", start + 1, end - start))
+        .withColumn("context", F.xxhash64(before, start, after))
+    )

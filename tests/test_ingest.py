@@ -88,6 +88,12 @@ def test_documents_land_element_by_element(warehouse, tmp_path):
     ]
 
 
+def test_a_document_of_many_megabytes_lands_whole(warehouse, tmp_path):
+    records = [{"code": number, "ingredients_text": "Aqua, " * 100} for number in range(1, 40_001)]
+    (tmp_path / "all.json").write_text(json.dumps(records))
+    assert ingest(warehouse, str(tmp_path / "all.json"), "shop", "json").inserted == len(records)
+
+
 @pytest.mark.parametrize("large_gzip_bytes", [1, 1 << 30])
 def test_errors_are_numbered_through_all_blocks_of_a_file(spark, tmp_path, large_gzip_bytes):
     # The broken lines are made up for the test.
