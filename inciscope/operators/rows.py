@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inciscope.functions.expressions import named_struct
+from inciscope.session import setting
+
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -31,7 +34,9 @@ def spread(scanned: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """The rows, cached for the length of the block. Lost partitions are recomputed."""
-    rows.persist()
+    # By default a cache keeps every shuffle partition, and few rows would make many tiny files.
+    with setting(rows.sparkSession, _COALESCE_CACHES, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

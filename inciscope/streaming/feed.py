@@ -11,6 +11,7 @@ from inciscope.jobs.ingest import land_lines
 from inciscope.operators import feed
 from inciscope.operators.rows import spread
 from inciscope.schema import FEED_HEALTH, RAW_PRODUCTS
+from inciscope.session import setting
 from inciscope.sources.dumps import list_files, stream_lines, with_line_positions
 from inciscope.sources.warehouse import Warehouse
 from inciscope.streaming.runner import start
@@ -51,11 +52,12 @@ def _waiting_in_name_order(warehouse: Warehouse, folder: str) -> bool:
 
 
 def stream_feed_health(
-    warehouse: Warehouse, lines: DataFrame, every: str | None = None
+    warehouse: Warehouse, lines: DataFrame, every: str | None = None, state_partitions: int = 2
 ) -> StreamingQuery:
     """Keep ``feed_health`` current: per source and hour, what became of the lines received.
 
-    Files come days late, so there is no watermark. The state is one row per source and hour.
+    Files come days late, so there is no watermark. The state is one row per source and hour, so a
+    few ``state_partitions`` hold it however many tasks parse the lines.
     """
     counts = (
         feed.screen_lines(lines)
@@ -72,4 +74,5 @@ def stream_feed_health(
     def store(totals: DataFrame) -> None:
         warehouse.upsert(FEED_HEALTH, totals)
 
-    return start(warehouse, "feed_health", counts, store, every, output_mode="update")
+    with setting(lines.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
+        return start(warehouse, "feed_health", counts, store, every, output_mode="update")

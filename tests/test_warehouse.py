@@ -54,6 +54,14 @@ def test_upsert_replaces_and_adds_but_never_rewrites_for_nothing(spark, warehous
     assert warehouse.location(EMISSIONS) == location
 
 
+def test_few_rows_make_few_files_whatever_the_shuffle_partitions(spark, warehouse):
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        before = spark.conf.getAll
+        warehouse.upsert(EMISSIONS, spark.range(999).selectExpr("-id AS ingredient_id").distinct())
+        assert spark.conf.getAll == before
+    assert len(warehouse.read(EMISSIONS).inputFiles()) == 1
+
+
 def test_a_run_removes_only_versions_that_it_wrote_itself(spark, warehouse):
     rows = frame(spark, EMISSIONS, [(1, "low")])
     warehouse.replace(EMISSIONS, rows)
