@@ -17,6 +17,7 @@ _WRITTEN_BY_SPARK = re.compile(r"\.?(part-\d+-.*\.csv|_SUCCESS|_temporary)(\.crc
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -27,8 +28,7 @@ def write_csv(rows: DataFrame, folder: str, time_format: str = MICROSECONDS) ->
 
     Only the parts of an earlier write are overwritten; a folder with anything else is refused.
     """
-    names = folders.children(rows.sparkSession, folder)
-    if not all(_WRITTEN_BY_SPARK.fullmatch(name) for name in names):
+    if not _holds_only_parts(rows.sparkSession, folder):
         raise FileExistsError(f"{folder} holds files that are no CSV parts; it is left as it is")
     rows.write.options(**_DIALECT, timestampNTZFormat=time_format).csv(folder, "overwrite")
 
@@ -69,14 +69,21 @@ def read_csv(
         row = value if name in header else F.monotonically_increasing_id()
         return F.struct(part.alias("part"), row.alias("row"))
 
-    # Parts are parsed by position, so Spark has to check that all parts have the same header.
-    is_one_file = folders.is_file(spark, path)
-    cells = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=is_one_file).csv(
-        path, StructType([StructField(name, StringType()) for name in header])
+    cells = spark.read.options(**_DIALECT, multiLine=True).csv(
+        path,
+        StructType([StructField(name, StringType()) for name in header]),
+        # Parts are parsed by position, so Spark has to check that they all have the same header.
+        enforceSchema=folders.is_file(spark, path),
+        # Other tools' line ends must be detected, and detection drops a NUL from a quoted cell.
+        lineSep="\n" if _holds_only_parts(spark, path) else None,
     )
     return cells.select([column(name, kind).alias(name) for name, kind in columns.items()])
 
 
+def _holds_only_parts(spark: SparkSession, folder: str) -> bool:
+    return all(map(_WRITTEN_BY_SPARK.fullmatch, folders.children(spark, folder)))
+
+
 def _read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
 

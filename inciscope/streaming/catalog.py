@@ -1,4 +1,8 @@
-"""Parsing, classifying and rating continuously."""
+"""Parsing, classifying and rating continuously.
+
+Each stream takes any streaming DataFrame as input. By default it follows the table that the stage
+before it appends to, so a run handles only what is new since the last.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +13,10 @@ from inciscope.functions.names import DEFAULT_NAME_RULES, NameRules
 from inciscope.jobs.classify import classify_names
 from inciscope.jobs.parse import merge_records
 from inciscope.jobs.rate import rerated
-from inciscope.operators.rows import cached
 from inciscope.operators.scoring import Scorer, dictionary_names, pending_names
-from inciscope.schema import EMISSIONS, RATINGS, RAW_PRODUCTS
+from inciscope.schema import EMISSIONS, INGREDIENTS, RATINGS, RAW_PRODUCTS
 from inciscope.sources.warehouse import Warehouse
-from inciscope.streaming.runner import start, stream_table
+from inciscope.streaming.runner import follow, start
 
 
 def stream_parse(
@@ -22,49 +25,52 @@ def stream_parse(
     rules: NameRules = DEFAULT_NAME_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Parse a stream of landed records into products, a growing dictionary and links.
-
-    By default the stream follows the raw table, so each run parses only what has landed since.
-    """
-    if raw is None:
-        raw = stream_table(warehouse.spark, RAW_PRODUCTS, warehouse.location(RAW_PRODUCTS))
+    """Parse landed records into products, a growing dictionary and links."""
 
     def merge(batch: DataFrame) -> None:
         merge_records(warehouse, batch, rules)
 
-    return start(warehouse, "parse", raw, merge, every)
+    rows = follow(warehouse, RAW_PRODUCTS) if raw is None else raw
+    return start(warehouse, "parse", rows, merge, every)
 
 
 def stream_classify(
     warehouse: Warehouse,
-    ingredients: DataFrame,
     scorer: Scorer,
+    ingredients: DataFrame | None = None,
     threshold: float | None = CONFIDENCE_THRESHOLD,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Classify a stream of dictionary entries, skipping those that have a stored result."""
+    """Classify dictionary entries, skipping those that have a stored result."""
 
     def classify(batch: DataFrame) -> None:
         with warehouse.stored_keys(EMISSIONS, dictionary_names(batch)) as done:
             classify_names(warehouse, pending_names(batch, done), scorer, threshold)
 
-    return start(warehouse, "classify", ingredients, classify, every)
+    rows = follow(warehouse, INGREDIENTS) if ingredients is None else ingredients
+    return start(warehouse, "classify", rows, classify, every)
 
 
 def stream_ratings(
-    warehouse: Warehouse, classifications: DataFrame, every: str | None = None
+    warehouse: Warehouse, classifications: DataFrame | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Store a stream of classifications, and after each batch rerate the products it touches.
+    """After each batch of classifications, rerate the products that it touches.
 
-    An ingredient keeps its first classification, so one that is sent again counts once.
+    Classifications from outside the warehouse are stored first. An ingredient keeps its first
+    one, so one that is sent again counts once. A new product whose ingredients were all classified
+    before is not touched; the batch job `rate` picks it up.
     """
 
-    def rerate(batch: DataFrame) -> None:
+    def rerate(arrived: DataFrame) -> None:
+        with rerated(warehouse, arrived, warehouse.read(EMISSIONS)) as ratings:
+            warehouse.upsert(RATINGS, ratings)
+
+    def store_and_rerate(batch: DataFrame) -> None:
         result = F.struct("created_at", "estimated_impact", "confidence_score", "method")
         firsts = batch.groupBy("ingredient_id").agg(F.min(result).alias("first"))
-        with cached(firsts.select("ingredient_id", "first.*")) as arrived:
-            warehouse.insert_new(EMISSIONS, arrived)
-            with rerated(warehouse, arrived, warehouse.read(EMISSIONS)) as ratings:
-                warehouse.upsert(RATINGS, ratings)
+        warehouse.insert_new(EMISSIONS, firsts.select("ingredient_id", "first.*"))
+        rerate(firsts)
 
-    return start(warehouse, "ratings", classifications, rerate, every)
+    if classifications is None:
+        return start(warehouse, "ratings", follow(warehouse, EMISSIONS), rerate, every)
+    return start(warehouse, "outside_ratings", classifications, store_and_rerate, every)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from inciscope.schema import Table
+from inciscope.sources import folders
 from inciscope.sources.dumps import file_stream
 from inciscope.sources.warehouse import Warehouse
 
@@ -13,10 +14,16 @@ from inciscope.sources.warehouse import Warehouse
 def stream_table(
     spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder, such as a `Warehouse.location`."""
+    """The rows of the Parquet files that arrive in a folder."""
     return file_stream(spark, files_per_batch).schema(table.ddl).parquet(folder)
 
 
+def follow(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The rows that are appended to a table. Restart the stream if the table is replaced."""
+    folders.make_folder(warehouse.spark, warehouse.location(table))
+    return stream_table(warehouse.spark, table, warehouse.location(table))
+
+
 def start(
     warehouse: Warehouse,
     name: str,

@@ -37,6 +37,7 @@ def read_by_hand(folder):
 def test_any_text_survives_and_other_tools_read_it_too(spark, tmp_path):
     rng = random.Random(6)
     pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "0", "é", "🌿", "null", "NA", "'"]
+    pieces += ["\0", "\x1a", "\x85", "\N{LINE SEPARATOR}", "\N{BYTE ORDER MARK}"]
     rows = [(n, "".join(rng.choices(pieces, k=rng.randint(1, 5)))) for n in range(3000)]
     rows = [(text, n, text) for n, text in rows] + [(None, -1, None)]
     columns = {"first": "string", "n": "bigint", "last": "string"}

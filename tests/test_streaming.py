@@ -1,5 +1,6 @@
 """Each stream is broken off after a write but before its commit, so its restart replays a batch."""
 
+import json
 import os
 from collections import Counter, defaultdict
 from functools import partial
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from inciscope import Snapshot
 from inciscope.jobs.rate import rate
 from inciscope.operators.catalog import named_links
+from inciscope.operators.ratings import with_ratings
 from inciscope.operators.scoring import LexiconScorer
 from inciscope.schema import (
     EMISSIONS,
@@ -29,6 +31,7 @@ from tests import by_hand
 from tests.support import (
     arrow_table,
     assert_rows,
+    frame,
     interrupted_at,
     read_rows,
     settings,
@@ -126,13 +129,18 @@ def test_parsing(spark, warehouse, odd_dir, tmp_path, table):
     assert warehouse.read(INGREDIENTS).count() == len({row[2] for row in expected})
 
 
-def test_parsing_follows_the_raw_table_and_reads_only_new_rows(warehouse):
-    for key in (1, 2):
-        store(warehouse, {RAW_PRODUCTS: [(key, "shop", f"c{key}", '{"product_name":"Soap"}')]})
-        run = catalog.stream_parse(warehouse)
-        run.awaitTermination()
-        assert [batch.numInputRows for batch in run.recentProgress] == [1]
-    assert_rows(warehouse.read(PRODUCTS).select("code"), [("c1",), ("c2",)])
+def test_each_stream_follows_the_table_before_it_and_reads_only_new_rows(spark, warehouse):
+    scorer = LexiconScorer(frame(spark, LEXICON, [("aqua", "low", 9), ("musk", "high", 9)]))
+    for key, name in enumerate(("Aqua", "Musk")):
+        record = json.dumps({"product_name": "Mist", "ingredients_text": name})
+        store(warehouse, {RAW_PRODUCTS: [(key, "shop", name, record)]})
+        parsing = catalog.stream_parse(warehouse)
+        parsing.awaitTermination()
+        assert [batch.numInputRows for batch in parsing.recentProgress] == [1]
+        catalog.stream_classify(warehouse, scorer).awaitTermination()
+        catalog.stream_ratings(warehouse).awaitTermination()
+    rated = with_ratings(warehouse.read(PRODUCTS), warehouse.read(RATINGS))
+    assert_rows(rated.select("code", "estimated_impact"), [("Aqua", "low"), ("Musk", "high")])
 
 
 @pytest.mark.usefixtures("any_table_size")
@@ -141,7 +149,7 @@ def test_classifying(spark, odd_dir, tmp_path):
     warehouse, scorer = data.branch(EMISSIONS), LexiconScorer(data.read(LEXICON))
     names, lexicon, stored = (read_rows(odd_dir, t) for t in (INGREDIENTS, LEXICON, EMISSIONS))
     stream = arriving(spark, tmp_path, INGREDIENTS, names)
-    start = partial(catalog.stream_classify, warehouse, stream, scorer)
+    start = partial(catalog.stream_classify, warehouse, scorer, stream)
     run_with_a_replay(warehouse, EMISSIONS, start)
 
     columns = ("ingredient_id", "estimated_impact", "confidence_score", "method")
