@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from inciscope.operators import feed
-from inciscope.operators.numbering import greatest_id, with_serial_ids
+from inciscope.operators.numbering import with_serial_ids
 from inciscope.schema import RAW_PRODUCTS
 from inciscope.sources.dumps import read_documents, read_lines
 from inciscope.sources.warehouse import Warehouse
@@ -79,7 +79,7 @@ def _land(warehouse: Warehouse, screened: DataFrame) -> LoadSummary:
             .where("product_code IS NOT NULL AND is_stored IS NULL")
             .select("product_code", "first.*", F.localtimestamp().alias("ingested_at"))
         )
-        last_id = greatest_id(warehouse.read(RAW_PRODUCTS))
+        last_id = warehouse.last_id(RAW_PRODUCTS)
         inserted = warehouse.append(RAW_PRODUCTS, with_serial_ids(new, after=last_id))
     summary = LoadSummary(inserted=inserted, **totals.get)
     log.log(logging.WARNING if summary.malformed else logging.INFO, "%s", summary)

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from inciscope.operators.numbering import greatest_id, with_repeatable_ids, with_serial_ids
@@ -63,6 +63,19 @@ class Warehouse:
             wanted.count()
             yield keys.join(wanted, table.key, "left_semi")
 
+    def last_id(self, table: Table) -> Column:
+        """The greatest id in use, as a scalar subquery.
+
+        Ids that other tables point to count even if their row is gone. A new row with such an id
+        would inherit the orphans.
+        """
+        ids = self.read(table).select("id")
+        for child in WAREHOUSE_TABLES:
+            for column, parent in child.parents.items():
+                if parent is table:
+                    ids = ids.union(self.read(child).select(column))
+        return greatest_id(ids)
+
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add the rows and return their number. Columns they lack are stored as null."""
         written = Observation()
@@ -75,15 +88,15 @@ class Warehouse:
         """Of the rows, one per key, append those whose key is not stored; return their number.
 
         Repeating the call adds nothing, and completes a write that broke off. Generated ids lie
-        above all stored ones. For one more shuffle, ``repeatable_ids`` makes them independent of
+        above all in use. For one more shuffle, ``repeatable_ids`` makes them independent of
         how the rows are partitioned.
         """
         with self.stored_keys(table, rows) as stored:
             new = rows.join(stored, table.key, "left_anti")
             if repeatable_ids:
-                new = with_repeatable_ids(new, table.key, after=greatest_id(self.read(table)))
+                new = with_repeatable_ids(new, table.key, after=self.last_id(table))
             elif table.primary_key not in rows.columns:
-                new = with_serial_ids(new, after=greatest_id(self.read(table)))
+                new = with_serial_ids(new, after=self.last_id(table))
             return self.append(table, new.sortWithinPartitions(*table.key))
 
     def replace(self, table: Table, rows: DataFrame) -> None:

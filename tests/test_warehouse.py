@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from inciscope import Snapshot, Warehouse
 from inciscope.operators.numbering import with_place, with_repeatable_ids
-from inciscope.schema import EMISSIONS, INGREDIENTS
+from inciscope.schema import EMISSIONS, INGREDIENTS, LINKS
 from inciscope.session import run_together
 from inciscope.sources import folders, scratch
 from tests.support import assert_rows, frame, settings, store, write_snapshot
@@ -34,6 +34,12 @@ def test_insert_new_adds_only_absent_keys_with_unused_ids(spark, warehouse, repe
     assert_rows(warehouse.read(INGREDIENTS).select("inci_name", "id"), ids.items())
 
 
+def test_a_new_row_never_takes_the_id_that_an_orphan_points_to(spark, warehouse):
+    store(warehouse, {INGREDIENTS: [(1, "Aqua")], EMISSIONS: [(2, "high")], LINKS: [(1, 1, 3)]})
+    warehouse.insert_new(INGREDIENTS, spark.sql("SELECT 'Musk' AS inci_name"))
+    assert warehouse.read(INGREDIENTS).where("inci_name = 'Musk'").first()["id"] > 3
+
+
 def test_a_failed_replacement_leaves_the_earlier_rows(spark, warehouse):
     warehouse.replace(EMISSIONS, frame(spark, EMISSIONS, [(1, "low")]))
     failing = spark.range(4).selectExpr("if(id = 3, raise_error('lost'), id) AS ingredient_id")
