@@ -82,5 +82,7 @@ def _land(warehouse: Warehouse, screened: DataFrame) -> LoadSummary:
         last_id = warehouse.last_id(RAW_PRODUCTS)
         inserted = warehouse.append(RAW_PRODUCTS, with_serial_ids(new, after=last_id))
     summary = LoadSummary(inserted=inserted, **totals.get)
-    log.log(logging.WARNING if summary.malformed else logging.INFO, "%s", summary)
+    log.info("Landed %d of %d records offered", summary.inserted, summary.offered)
+    if summary.malformed:
+        log.warning("Skipped %d malformed lines or documents", summary.malformed)
     return summary

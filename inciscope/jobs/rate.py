@@ -35,7 +35,7 @@ def stamped(ratings: DataFrame) -> DataFrame:
 def rerated(warehouse: Warehouse, changed: DataFrame, emissions: DataFrame) -> Iterator[DataFrame]:
     """Fresh ratings, with ``changed_links``, of just the products that use a changed ingredient.
 
-    They are recomputed from all of their links, so applying them twice does no harm.
+    They follow the default rule over all of a product's links, so applying them twice is harmless.
     """
     links = warehouse.read(LINKS).drop("id", "rank")
     touched = (

@@ -34,12 +34,12 @@ def impute_percentages(links: DataFrame) -> tuple[DataFrame, HeldOutDeviation]:
     error. Where there is no such link, it is the equal share.
     """
     stated, length = F.col("percentage_estimated"), F.col("length")
-    lengths = materialize(links.groupBy("product_id").agg(F.count("*").alias("length")))
-    placed = lookup(links, lengths, "product_id").withColumns(
-        {
-            "split": split(stated.isNotNull(), "product_id"),
-            "cell": _log_bin(length) * 1024 + F.coalesce(_log_bin(F.col("rank")), F.lit(-1)),
-        }
+    lengths = links.groupBy("product_id").agg(F.count("*").alias("length"))
+    placed = materialize(
+        lookup(links, lengths, "product_id")
+        .withColumn("split", split(stated.isNotNull(), "product_id"))
+        .withColumn("cell", _log_bin(length) * 1024 + F.coalesce(_log_bin("rank"), F.lit(-1)))
+        .drop("id", "rank")
     )
     medians = materialize(_medians(placed.where(in_split(TRAIN))))
     predicted = F.coalesce("median", 100 / length)
@@ -52,7 +52,7 @@ def impute_percentages(links: DataFrame) -> tuple[DataFrame, HeldOutDeviation]:
     return estimates.select(*columns), error
 
 
-def _log_bin(number: Column) -> Column:
+def _log_bin(number: Column | str) -> Column:
     """Below 512 for any positive 64-bit number, and null for any other."""
     return F.floor(F.log2(number) * _BINS_PER_DOUBLING + 0.5)
 

@@ -39,6 +39,7 @@ class Table:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
 
+# Landed records as they were sent: the first of each product code, across all sources.
 RAW_PRODUCTS = Table(
     "raw_products",
     {
@@ -54,6 +55,7 @@ RAW_PRODUCTS = Table(
     required=("source", "raw_json"),
 )
 
+# Cleaned products. Brands, categories and countries are lists joined by ', '.
 PRODUCTS = Table(
     "products",
     {
@@ -77,6 +79,7 @@ PRODUCTS = Table(
     parents={"raw_product_id": RAW_PRODUCTS},
 )
 
+# The dictionary of ingredient names, which are compared exactly.
 INGREDIENTS = Table(
     "ingredients",
     {
@@ -93,6 +96,7 @@ INGREDIENTS = Table(
     checks={"co2_impact": _IS_LABEL},
 )
 
+# Which product holds which ingredient, with its share and its place on the label.
 LINKS = Table(
     "product_ingredients",
     {
@@ -107,6 +111,7 @@ LINKS = Table(
     parents={"product_id": PRODUCTS, "ingredient_id": INGREDIENTS},
 )
 
+# The classification of each ingredient. One without a row is pending.
 EMISSIONS = Table(
     "ingredient_emissions",
     {
@@ -120,6 +125,7 @@ EMISSIONS = Table(
     parents={"ingredient_id": INGREDIENTS},
 )
 
+# The rating of each product that has one.
 RATINGS = Table(
     "co2_metrics",
     {
@@ -138,6 +144,7 @@ WAREHOUSE_TABLES = (RAW_PRODUCTS, PRODUCTS, INGREDIENTS, LINKS, EMISSIONS, RATIN
 
 # Side tables that jobs keep in the warehouse.
 
+# Results that fell below the confidence threshold.
 REJECTED_NAMES = Table(
     "rejected_ingredients",
     {
@@ -150,8 +157,10 @@ REJECTED_NAMES = Table(
     },
 )
 
+# Where each ingredient that was merged away went.
 MERGED_IDS = Table("merged_ingredient_ids", {"ingredient_id": "bigint", "survivor_id": "bigint"})
 
+# What became of the lines that each source sent, hour by hour.
 FEED_HEALTH = Table(
     "feed_health",
     {
@@ -168,6 +177,7 @@ FEED_HEALTH = Table(
 
 # Inputs that other teams and tools supply.
 
+# JSON-lines dump files, archived line by line.
 FEED_LINES = Table(
     "feed_lines",
     {
@@ -179,11 +189,13 @@ FEED_LINES = Table(
     },
 )
 
+# Whole JSON dump files.
 FEED_DOCUMENTS = Table(
     "feed_documents",
     {"file_name": "string", "source": "string", "received_at": "timestamp_ntz", "body": "string"},
 )
 
+# Logged responses of an outside text model. Rows may repeat.
 MODEL_SCORES = Table(
     "model_scores",
     {
@@ -197,8 +209,10 @@ MODEL_SCORES = Table(
     },
 )
 
+# Lower-case words that speak for a label.
 LEXICON = Table("impact_lexicon", {"term": "string", "impact_label": "string", "weight": "int"})
 
+# What experts said about single ingredients. Rows may repeat.
 REVIEWS = Table(
     "expert_reviews",
     {
@@ -209,10 +223,12 @@ REVIEWS = Table(
     },
 )
 
+# The rows of a hand-edited dictionary file.
 IMPORTED_DICTIONARY = Table(
     "csv_ingredients", {"id": "bigint", "inci_name": "string", "row_no": "bigint"}
 )
 
+# The rows of the results file of an offline run, with their cells as text.
 IMPORTED_RESULTS = Table(
     "csv_emissions",
     {

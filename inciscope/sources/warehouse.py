@@ -1,7 +1,7 @@
 """The stored tables: plain Parquet folders that jobs append to or replace.
 
 A table lives in ``<root>/<table>/v<number>``. Appends add files to the current folder. A
-replacement is written to the next folder and takes over only once Spark has marked it complete,
+replacement is written to the next folder and takes over only once it is marked complete,
 so a failed run leaves the earlier rows readable. There must be one writer per table at a time.
 """
 
@@ -20,6 +20,9 @@ from inciscope.schema import WAREHOUSE_TABLES, Table
 from inciscope.session import run_together
 from inciscope.sources import folders
 
+# Spark's own _SUCCESS would not do: cloud committers remove it while they append.
+_COMPLETE = "_complete"
+
 # A stream replaces tables batch after batch. It keeps this many of its own versions for readers.
 _OWN_VERSIONS_KEPT = 3
 
@@ -102,8 +105,8 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the whole table. They may be computed from the table itself."""
         folder = self._folder(table, max(self._versions(table), default=0) + 1)
-        writer = _conform(rows, table).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        _conform(rows, table).write.parquet(folder)
+        folders.make_folder(self.spark, f"{folder}/{_COMPLETE}")
         self._refresh_catalog(table)
         own = self._own_versions[table.name]
         own.append(folder)
@@ -155,10 +158,13 @@ class Warehouse:
             # A catalog table has a single location, and SQL must never write to the base.
             self.replace(table, self.read(table))
         folders.make_folder(self.spark, self.location(table))
+        name = f"{database}.{table.name}"
+        if self.spark.catalog.tableExists(name):
+            self._refresh_catalog(table)
+            return
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER({{name}}) ({table.ddl})"
-            " USING parquet LOCATION {folder}",
-            name=f"{database}.{table.name}",
+            f"CREATE TABLE IDENTIFIER({{name}}) ({table.ddl}) USING parquet LOCATION {{folder}}",
+            name=name,
             folder=self.location(table),
         )
 
@@ -195,7 +201,7 @@ class Warehouse:
 
     def _version(self, table: Table) -> int:
         for version in reversed(self._versions(table)):
-            if folders.exists(self.spark, f"{self._folder(table, version)}/_SUCCESS"):
+            if folders.exists(self.spark, f"{self._folder(table, version)}/{_COMPLETE}"):
                 return version
         return 0
 

@@ -81,6 +81,15 @@ def test_views_keep_stored_rows_and_show_later_writes(spark, warehouse, database
     assert spark.table(f"{views}.product_ingredients").count() == 2
 
 
+def test_publishing_again_repairs_a_catalog_that_missed_a_write(spark, warehouse, databases):
+    publish.publish_views(warehouse, *databases)
+    outdated = warehouse.location(INGREDIENTS)
+    warehouse.replace(INGREDIENTS, spark.sql("SELECT 1 AS id, 'Musk' AS inci_name"))
+    spark.sql(f"ALTER TABLE {databases[0]}.ingredients SET LOCATION '{outdated}'")
+    publish.publish_views(warehouse, *databases)
+    assert spark.table(f"{databases[1]}.ingredients_co2").count() == 1
+
+
 def test_another_warehouse_cannot_take_over_a_database(spark, warehouse, databases, tmp_path):
     publish.publish_views(warehouse, *databases)
     with pytest.raises(ValueError, match="does not belong"):
