@@ -119,7 +119,8 @@ def load_results(warehouse: Warehouse, emissions_csv: str, ratings_csv: str | No
             rows.where(~is_usable_result(table)).count,
             partial(warehouse.replace, table, first_results(rows, table)),
         )
-        log.info("Loaded %s; %d rows rejected", table.name, unusable)
+        if unusable:
+            log.warning("Rejected %d rows for %s", unusable, table.name)
         rejected += unusable
     return rejected
 

@@ -2,7 +2,8 @@
 
 A path may be a file, a folder or a glob. Unless the caller names the source of all files, each
 file's source is the name of the folder it lies in, written ``<name>`` or ``source=<name>``. As in
-Spark's partition folders, names may hold ``%XX`` escapes.
+Spark's partition folders, names may hold ``%XX`` escapes, and those starting with ``_`` or ``.``
+are skipped as unfinished.
 
 Every reader gives a ``position`` column that sorts rows into load order: by file name, then by
 place in the file.
