@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from inciscope.sources import folders
 
-_materialized: list[str] = []
+_of_process: list[str] = []
+_materialized: ContextVar[list[str]] = ContextVar("materialized", default=_of_process)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -30,12 +34,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "intermediate")
     rows.write.parquet(path)
-    _materialized.append(path)
+    _materialized.get().append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of ``steps``, and remove the tables that they wrote on the way."""
+    lasting = _materialized.get()
+    with temporary_intermediates(spark):
+        result = materialize(steps())
+        lasting.append(_materialized.get().pop())
+    return result
+
+
+@contextmanager
+def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `materialize` writes within the block when it ends."""
+    outer = _materialized.set([])
+    try:
+        yield
+    finally:
+        release_intermediates(spark)
+        _materialized.reset(outer)
+
+
 def release_intermediates(spark: SparkSession) -> None:
     """Remove the tables that `materialize` wrote in this process, once all results are saved."""
-    while _materialized:
-        files, location = folders.locate(spark, _materialized.pop())
+    written = _materialized.get()
+    while written:
+        files, location = folders.locate(spark, written.pop())
         files.delete(location, True)
