@@ -8,9 +8,12 @@ from typing import NamedTuple
 
 _GRANT = (
     r"(?:(?<!not )(?:licensed|released|distributed|published|available|provided|modify it) under"
-    r" (?:the terms of )?(?:the |an? )?|subject to the terms of the |license identifier |^license )"
+    r" (?:the terms of )?(?:the |an? )?|subject to the terms of the "
+    r"|(?:spdx )?license identifier |^license )"
+)
+_VERSION = (
+    r"(?: license)?(?: as published by the free software foundation)?(?: either)? (?:version |v ?)?"
 )
-_VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)? (?:version |v ?)?"
 _COMMONS = r"(?:cc by|creative commons attribution)"
 _GPL = r"(?:gnu )?(?:general public license|gpl)"
 _LGPL = r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
@@ -38,12 +41,9 @@ _NAMES = {
     "CcBy": _COMMONS,
 }
 
-# The wording by which each standard sentence, or qualifying clause, is known.
+# The wording by which each standard sentence is known.
 SENTENCES = {
     **{f"Under{name}": _GRANT + pattern for name, pattern in _NAMES.items()},
-    "OrLater": r"or (?:at your option )?(?:any )?later",
-    "Version4": r"4 0",
-    "Version3": r"(?<![0-9] )3 0",
     "Copyright": r"copyright (?:c )?[12][0-9]{3}",
     "AllRights": r"all rights reserved",
     "MitPermission": r"permission is hereby granted free of charge to any person obtaining a copy"
@@ -62,7 +62,14 @@ SENTENCES = {
     "UnderOther": r"(?<!not )licensed under|spdx license identifier",
 }
 
-# Each sentence above, other than a qualifying clause, holds one of these strings.
+# Clauses that qualify a known sentence which they are part of.
+CLAUSES = {
+    "OrLater": r"or (?:at your option )?(?:any )?later",
+    "Version4": r"4 0",
+    "Version3": r"(?<![0-9] )3 0",
+}
+
+# Each of the `SENTENCES` holds one of these strings.
 CLUES = ("licen", "right", "under", "software", "redistribution")
 
 # From the least to the most restrictive.

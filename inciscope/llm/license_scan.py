@@ -11,15 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inciscope.functions.expressions import bind
+from inciscope.functions.text import empty_to_null
 from inciscope.llm.corpus import whole_text
-from inciscope.llm.license_rules import CLASSES, CLUES, RULES, SENTENCES, LicenseRule
+from inciscope.llm.license_rules import CLASSES, CLAUSES, CLUES, RULES, SENTENCES, LicenseRule
 from inciscope.operators.rows import with_column_once
 
 _OTHER = "Other"
-# A full stop or question mark before a space, but not that of "v. 2"; or an empty line.
-_SENTENCE_END = r"(?<!\b[vV])[.?]\s|\n[ \t\r]*\n"
+# A full stop or question mark before a space, but not that of an abbreviation; or an empty line.
+_SENTENCE_END = r"[.?]\s(?<!\b(?is:v|co|corp|inc|ltd)\.\s)|\n[ \t\r]*\n"
 _CLUE = "(?i)" + "|".join(CLUES)
-_KNOWN = r"\b(?:" + "|".join(SENTENCES.values()) + r")\b"
+_WORDINGS = SENTENCES | CLAUSES
+_KNOWN = r"\b(?:" + "|".join(_WORDINGS.values()) + r")\b"
+_STRAY_CLAUSES = "^(?:(?:" + "|".join(CLAUSES) + ") ?)++"
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = RULES) -> DataFrame:
@@ -64,7 +67,7 @@ def _sentence_sequence(text: Column) -> Column:
 
     def identifiers(sentence: Column) -> Column:
         known = F.transform(F.regexp_extract_all(normalise(sentence), F.lit(_KNOWN), 0), _identify)
-        named = bind(known, lambda found: F.when(F.size(found) > 0, F.array_join(found, " ")))
+        named = bind(F.regexp_replace(F.array_join(known, " "), _STRAY_CLAUSES, ""), empty_to_null)
         # Bullets and comment marks are no sentences, and do not interrupt a notice.
         other = F.when(sentence.rlike(r"\p{L}{2}"), _OTHER)
         return F.coalesce(F.when(sentence.rlike(_CLUE), named), other)
@@ -74,7 +77,7 @@ def _sentence_sequence(text: Column) -> Column:
 
 
 def _identify(wording: Column) -> Column:
-    named = (F.when(wording.rlike(f"^(?:{known})$"), name) for name, known in SENTENCES.items())
+    named = (F.when(wording.rlike(f"^(?:{known})$"), name) for name, known in _WORDINGS.items())
     return F.coalesce(*named)
 
 
