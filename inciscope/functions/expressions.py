@@ -1,6 +1,7 @@
 """Small building blocks shared by the other expressions."""
 
 import functools
+import operator
 from collections.abc import Callable, Hashable
 
 from pyspark import SparkContext
@@ -32,6 +33,25 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def running(
+    numbers: Column, size: Column, combine: Callable[[Column, Column], Column] = operator.add
+) -> Column:
+    """Each of an array's ``size`` numbers combined with all before it, by default summed.
+
+    Appending total after total would take quadratic time, so this doubles its reach in passes.
+    """
+
+    def widen(totals: Column, level: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), level)
+        return F.transform(
+            totals,
+            lambda total, index: F.coalesce(combine(total, F.get(totals, index - reach)), total),
+        )
+
+    levels = F.sequence(F.lit(0), F.log2(F.greatest(size, F.lit(1))).cast("int"))
+    return F.aggregate(levels, numbers, widen)
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percent of ``whole``; null if the whole is 0."""
     return F.try_divide(F.try_multiply(part, F.lit(100.0)), whole)

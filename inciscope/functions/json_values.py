@@ -12,21 +12,22 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from inciscope.functions.expressions import bind
+from inciscope.functions.json_text import ANY_DEPTH, STANDARD_ONLY, seal_of, within_limits
 from inciscope.functions.text import empty_to_null, strip
 
-_STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+def use_standard_json(spark: SparkSession) -> None:
+    """Set the session to read JSON by the standard.
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of an object's repeated keys count. By default Spark rejects the object."""
+    By default Spark rejects an object with repeated keys, of which the last should count, and
+    skips a syntax error inside a field that was asked for.
+    """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.json.enablePartialResults", "false")
 
 
-def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
-
-
-def _sealed(value: Column, seal: Column, opening: str = "", closing: str = "") -> Column:
+def _sealed(text: Column, seal: Column, opening: str = "", closing: str = "") -> Column:
+    value = bind(strip(text), within_limits)
     return F.concat(F.lit("["), value, F.lit("," + opening), seal, F.lit(closing + "]"))
 
 
@@ -36,8 +37,8 @@ def _unseal(pair: Column, found: Column, expected: Column) -> Column:
 
 def json_value(text: Column) -> Column:
     """The text as a variant; null unless it is exactly one standard JSON value."""
-    seal = _seal(text)
-    parsed = F.from_json(_sealed(strip(text), seal), "array<variant>", _STANDARD_ONLY)
+    seal = seal_of(text)
+    parsed = F.from_json(_sealed(text, seal), "array<variant>", STANDARD_ONLY)
     return bind(parsed, lambda pair: _unseal(pair, F.get(pair, 1), seal))
 
 
@@ -46,33 +47,13 @@ def json_object(text: Column, keys: Iterable[str]) -> Column:
 
     Other keys are checked for syntax but never built, which makes this cheaper than `json_value`.
     """
-    seal = _seal(text)
+    seal = seal_of(text)
     fields = ", ".join(f"`{key}`: variant" for key in (*keys, "_seal"))
-    sealed = _sealed(strip(text), seal, '{"_seal":', "}")
-    parsed = F.from_json(sealed, f"array<struct<{fields}>>", _STANDARD_ONLY)
+    sealed = _sealed(text, seal, '{"_seal":', "}")
+    parsed = F.from_json(sealed, f"array<struct<{fields}>>", STANDARD_ONLY)
     return bind(parsed, lambda pair: _unseal(pair, F.get(pair, 1)["_seal"], seal))
 
 
-def document_objects(body: Column) -> Column:
-    """The elements of a JSON document as JSON text, with null in the place of any non-object.
-
-    A document that is no array is its own only element. A malformed document gives null.
-    """
-    seal = _seal(body)
-    is_array = body.rlike(r"^\s*\[")
-    listed = F.when(is_array, body).otherwise(F.concat(F.lit("["), body, F.lit("]")))
-    sealed = _sealed(listed, seal, "[", "]")
-    # Text keeps 1.0 apart from 1, while a variant keeps an object apart from a string holding one.
-    texts = F.from_json(sealed, "array<array<string>>", _STANDARD_ONLY)
-    values = F.get(F.from_json(sealed, "array<array<variant>>", _STANDARD_ONLY), 0)
-    objects = F.zip_with(
-        bind(texts, lambda pair: _unseal(pair, F.get(F.get(pair, 1), 0), seal)),
-        values.try_cast("array<struct<code: variant>>"),
-        lambda text, as_object: F.when(as_object.isNotNull(), text),
-    )
-    return bind(objects, lambda found: F.when(is_array | (F.size(found) == 1), found))
-
-
 def string_value(value: Column) -> Column:
     """A variant's text if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
@@ -92,7 +73,7 @@ def text_field(record: Column, text: Column, key: str) -> Column:
     """A field of ``record = json_object(text, ...)`` if it is a string or an integer, as text."""
     value = record[key]
     # Integers past 64 bits are held like fractions, so only their written form tells them apart.
-    written = F.from_json(strip(text), f"`{key}` string", _STANDARD_ONLY)[key]
+    written = F.from_json(strip(text), f"`{key}` string", ANY_DEPTH)[key]
     long_integer = bind(written, lambda number: F.when(number.rlike(r"^-?\d+\z"), number))
     return bind(
         F.schema_of_variant(value),

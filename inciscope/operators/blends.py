@@ -5,7 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inciscope.functions.json_text import MAX_DEPTH, is_too_deep
 from inciscope.functions.json_values import first_filled_string
+from inciscope.functions.text import strip
 from inciscope.operators.feed import with_record
 from inciscope.sources.scratch import materialize
 
@@ -16,12 +18,15 @@ def flatten_blends(raw: DataFrame, levels_per_pass: int = 8) -> DataFrame:
     """One row per entry at any depth, with its path, its top-level blend and whether it is a leaf.
 
     The first pass opens the top level, where most entries end. Only those that hold others go on,
-    several levels per shuffle-free pass, so a few deep records cost the rest nothing.
+    several levels per shuffle-free pass, so a few deep records cost the rest nothing. A record
+    beyond the depth that Spark can parse, some 500 blends within each other, is an error.
     """
     if levels_per_pass < 1:
         raise ValueError("levels_per_pass must be at least 1")
     no_text = F.lit(None).cast("string")
-    entries = with_record(raw, "raw_json", "ingredients").select(
+    too_deep = F.format_string(f"Raw product %d nests over {MAX_DEPTH} levels deep", "id")
+    readable = raw.where(F.assert_true(~is_too_deep(strip("raw_json")), too_deep).isNull())
+    entries = with_record(readable, "raw_json", "ingredients").select(
         F.col("id").alias("raw_product_id"),
         no_text.alias("entry_path"),
         F.lit(0).alias("depth"),

@@ -4,15 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inciscope.functions.expressions import bind, built_once
+from inciscope.functions.json_faults import json_fault
+from inciscope.functions.json_text import document_objects
 from inciscope.functions.json_values import (
-    allow_repeated_keys,
-    document_objects,
     json_object,
     json_value,
     string_value,
     text_field,
+    use_standard_json,
 )
 from inciscope.functions.text import strip
+from inciscope.operators.joins import lookup
 from inciscope.operators.rows import with_column_once
 from inciscope.sources.scratch import materialize
 
@@ -37,7 +39,7 @@ _SKETCH_LANES = 256
 
 def with_record(rows: DataFrame, text_column: str, *keys: str) -> DataFrame:
     """Add ``record``, the given fields of the JSON object in a column; null if it holds none."""
-    allow_repeated_keys(rows.sparkSession)
+    use_standard_json(rows.sparkSession)
     return with_column_once(rows, "record", _record(text_column, keys))
 
 
@@ -64,13 +66,22 @@ def with_archive_positions(archived: DataFrame) -> DataFrame:
 
 def screen_lines(lines: DataFrame, *keys: str) -> DataFrame:
     """Add each line's ``product_code`` and ``status``, and a ``record`` with any further keys."""
+    return _screen(lines, "line_text", _unusable_line(), *keys)
+
+
+@built_once
+def _unusable_line() -> Column:
     text = F.col("line_text")
-    unusable = (
+    return (
         F.when(strip(text) == "", BLANK)
         .when(json_value(text).isNull(), MALFORMED)
         .otherwise(NOT_AN_OBJECT)
     )
-    return _screen(lines, "line_text", unusable, *keys)
+
+
+@built_once
+def _document_objects() -> Column:
+    return document_objects(F.col("body"))
 
 
 def screen_documents(documents: DataFrame) -> DataFrame:
@@ -78,9 +89,9 @@ def screen_documents(documents: DataFrame) -> DataFrame:
 
     A malformed document gives a single row that says so, and an empty array a blank one.
     """
-    allow_repeated_keys(documents.sparkSession)
+    use_standard_json(documents.sparkSession)
     elements = (
-        with_column_once(documents, "objects", document_objects(F.col("body")))
+        with_column_once(documents, "objects", _document_objects())
         .withColumn("is_malformed", F.col("objects").isNull())
         .select("*", F.posexplode_outer("objects").alias("index", "raw_json"))
         .drop("body", "objects")
@@ -148,36 +159,48 @@ def document_report(documents: DataFrame) -> DataFrame:
     )
 
 
-def first_errors(lines: DataFrame, per_file: int = 10) -> DataFrame:
-    """The first malformed lines of each file read by `read_lines`, with their line numbers.
+def numbered_errors(lines: DataFrame) -> DataFrame:
+    """The malformed lines among those read by `read_lines`, each with its ``line_no``.
 
     A line's number is its place in its block plus the lines of the file's earlier blocks. Sound
     lines are only counted, so no file is ever sorted or gathered.
     """
-    file, block = ["file_name", "file_id"], ["file_name", "file_id", "block_start"]
+    file = ["file_name", "file_id", "source"]
+    block = F.struct(*file, "block_start").alias("block")
     is_error = F.col("status") == MALFORMED
     summary = materialize(
         screen_lines(lines)
-        .select("position.*", "line_text", "status")
-        .groupBy(*block, F.when(is_error, F.struct("counter", "line_text")).alias("error"))
+        .select("position.*", "source", "line_text", "status")
+        .groupBy(*file, "block_start", F.when(is_error, F.struct("counter", "line_text")).alias("error"))
         .agg(F.min("counter").alias("first_counter"), F.count("*").alias("lines"))
     )
     lines_so_far = F.sum(F.sum("lines")).over(Window.partitionBy(*file).orderBy("block_start"))
-    blocks = summary.groupBy(*block).agg(
+    blocks = summary.groupBy(*file, "block_start").agg(
         (lines_so_far - F.sum("lines") - F.min("first_counter") + 1).alias("shift")
     )
-    in_file = Window.partitionBy(*file).orderBy("block_start", "counter")
-    errors = (
-        summary.where(F.col("error").isNotNull())
-        .select(*block, "error.*")
-        .withColumn("error_no", F.row_number().over(in_file))
-        .where(F.col("error_no") <= per_file)
+    errors = summary.where(F.col("error").isNotNull()).select(*file, block, "error.*")
+    return lookup(errors, blocks.select(block, "shift"), "block").select(
+        *file, (F.col("counter") + F.col("shift")).alias("line_no"), "line_text"
     )
-    return errors.join(blocks, block).select(
-        "file_name", (F.col("counter") + F.col("shift")).alias("line_no"), "error_no", "line_text"
+
+
+def first_errors(lines: DataFrame, per_file: int = 10) -> DataFrame:
+    """The first malformed lines of each file read by `read_lines`, with their line numbers."""
+    error_no = F.row_number().over(Window.partitionBy("file_name", "file_id").orderBy("line_no"))
+    return (
+        numbered_errors(lines)
+        .withColumn("error_no", error_no)
+        .where(F.col("error_no") <= per_file)
+        .select("file_name", "line_no", "error_no", "line_text")
     )
 
 
+def explain_errors(errors: DataFrame) -> DataFrame:
+    """Malformed lines with the ``error_column`` in the stripped line, and the ``reason``."""
+    faults = errors.withColumn("fault", json_fault(strip("line_text")))
+    return faults.select("file_name", "line_no", "source", "line_text", "fault.*")
+
+
 def audit_load(lines: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Per file, how many records have no code, are already stored, would land, or repeat."""
     code, records = F.col("product_code"), F.col("records")

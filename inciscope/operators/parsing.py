@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from inciscope.functions.expressions import bind, built_once, percent
 from inciscope.functions.json_values import (
-    allow_repeated_keys,
     json_value,
     string_value,
     text_field,
+    use_standard_json,
 )
 from inciscope.functions.lists import LIST_RULES, clean_list
 from inciscope.functions.mentions import (
@@ -99,7 +99,7 @@ def parse_products(raw: DataFrame, rules: NameRules = DEFAULT_NAME_RULES) -> Dat
 
 def field_profile(raw: DataFrame) -> DataFrame:
     """Per source, how many records carry each top-level key with each JSON type."""
-    allow_repeated_keys(raw.sparkSession)
+    use_standard_json(raw.sparkSession)
     fields = json_value(F.col("raw_json")).try_cast("map<string, variant>")
     opening = F.col("opening")
     json_type = (
