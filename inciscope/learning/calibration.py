@@ -1,21 +1,29 @@
 """Turning classifier confidences into the probability that an expert agrees."""
 
-import numpy as np
-from pyspark.ml.feature import Bucketizer
-from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inciscope.functions.impact import LABELS, impact_value, is_label
+from inciscope.operators.joins import lookup
 from inciscope.operators.reviews import vote_counts
 from inciscope.sources.scratch import materialize
 
+_STEP_DDL = "start double, stop double, agreed bigint, examples bigint"
+# One task merges the steps of this many.
+_FAN_IN = 32
+# A result meets only the steps that reach into its cell of the confidence scale.
+_CELLS = 4096
+
 
 def calibrate_confidence(emissions: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each labelled result's ``calibrated`` confidence, by isotonic regression on the reviews.
 
     Reviews are pooled per confidence before the fit. The fit is a staircase whose steps are
-    distinct fractions, so it has at most about n^(2/3) steps for n reviews and needs no join.
+    distinct fractions, so it has at most about n^(2/3) steps for n reviews. Ranges of confidence
+    are fitted side by side, and their staircases merged level by level, all on the executors.
     """
     label, confidence = F.col("estimated_impact"), F.col("confidence_score")
     results = materialize(
@@ -28,25 +36,56 @@ def calibrate_confidence(emissions: DataFrame, reviews: DataFrame) -> DataFrame:
             F.get(F.array(*LABELS), impact_value(label) - 1).alias("agreed"),
         )
     )
-    examples = (
+    steps = (
         results.where(F.col("example_count") > 0)
-        .groupBy(confidence)
-        .agg(
-            (F.sum("agreed") / F.sum("example_count")).alias("label"),
-            F.sum("example_count").alias("weight"),
+        .groupBy(confidence.alias("start"))
+        .agg(F.sum("agreed").alias("agreed"), F.sum("example_count").alias("examples"))
+    )
+    tasks = int(emissions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = _pooled(steps.repartitionByRange("start"))
+    while tasks > 1:
+        tasks = -(-tasks // _FAN_IN)
+        steps = _pooled(steps.repartitionByRange(tasks, "start"))
+
+    steps = materialize(steps)
+    is_first = F.col("start") == steps.select(F.min("start")).scalar()
+    start, stop = F.col("start"), F.col("stop")
+    cells = steps.withColumn("start", F.when(is_first, float("-inf")).otherwise(start)).withColumn(
+        "cell", F.explode(F.sequence(_cell(start), _cell(stop)))
+    )
+    return (
+        lookup(results.drop("agreed").withColumn("cell", _cell(confidence)), cells, "cell", "left")
+        .where(start.isNull() | (start <= confidence) & (confidence < stop))
+        .select(
+            "ingredient_id",
+            confidence,
+            "example_count",
+            (F.col("agreed") / F.col("examples")).alias("calibrated"),
         )
     )
-    results = results.drop("agreed")
-    if examples.isEmpty():
-        return results.withColumn("calibrated", F.lit(None).cast("double"))
-
-    fit = IsotonicRegression(featuresCol="confidence_score", weightCol="weight").fit(examples)
-    # The fitted model would interpolate between steps; a bucket per step does not.
-    levels = fit.predictions.toArray()
-    rises = np.flatnonzero(np.diff(levels) != 0) + 1
-    if not rises.size:
-        return results.withColumn("calibrated", F.lit(float(levels[0])))
-    edges = [-np.inf, *fit.boundaries.toArray()[rises].tolist(), np.inf]
-    stepped = Bucketizer(splits=edges, inputCol="confidence_score", outputCol="step")
-    height = F.get(F.lit(levels[np.append(0, rises)]), F.col("step").cast("int"))
-    return stepped.transform(results).withColumn("calibrated", height).drop("step")
+
+
+def _cell(confidence: Column) -> Column:
+    return F.floor(F.least(F.greatest(confidence, F.lit(0.0)), F.lit(1.0)) * _CELLS)
+
+
+def _pooled(steps: DataFrame) -> DataFrame:
+    """Within each partition, pool adjacent steps until their agreement rises from each to the next."""
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rising = []
+        for batch in batches:
+            for start, agreed, examples in zip(*batch.to_pydict().values()):
+                while rising and rising[-1][1] * examples >= agreed * rising[-1][2]:
+                    start, more_agreed, more_examples = rising.pop()
+                    agreed, examples = agreed + more_agreed, examples + more_examples
+                rising.append((start, agreed, examples))
+        if rising:
+            starts, agreed, examples = zip(*rising)
+            stops = [*starts[1:], float("inf")]
+            yield pa.record_batch(
+                {"start": starts, "stop": stops, "agreed": agreed, "examples": examples}
+            )
+
+    ordered = steps.select("start", "agreed", "examples").sortWithinPartitions("start")
+    return ordered.mapInArrow(pool, _STEP_DDL)

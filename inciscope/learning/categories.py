@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inciscope.functions.lists import members
@@ -17,18 +17,14 @@ log = logging.getLogger(__name__)
 _SMOOTHING = 20
 # Votes are whole multiples of this, so that their sum does not depend on the order.
 _VOTE_UNIT = 1e-9
-# Weaker votes are noise. Leaving them out keeps the links of water and its like out of the join.
-_MIN_VOTE = 0.02
 
 
-def predict_categories(
-    products: DataFrame, links: DataFrame, votes_per_ingredient: int = 3
-) -> tuple[DataFrame, float | None]:
+def predict_categories(products: DataFrame, links: DataFrame) -> tuple[DataFrame, float | None]:
     """A ``predicted_category`` for every product with a link, and the hit rate on the test rows.
 
     An ingredient votes for a category by how much more often its products are in it than products
-    at large, so water says nothing. The model is sparse: it keeps each ingredient's strongest
-    votes, which makes prediction cost the same however many categories there are.
+    at large, so water says next to nothing. Every link votes, however weakly, on each category that
+    its ingredient was seen in. A product's votes are added up before they are shuffled.
     """
     categories = F.col("categories")
     linked = materialize(
@@ -38,7 +34,7 @@ def predict_categories(
     )
     train = linked.where(in_split(TRAIN))
     sizes = train.select(F.explode(categories).alias("category")).groupBy("category").count()
-    votes = materialize(_learn_votes(train, sizes, links, votes_per_ingredient))
+    votes = materialize(_learn_votes(train, sizes, links))
 
     winners = (
         lookup(links, votes, "ingredient_id")
@@ -63,7 +59,7 @@ def _most_counted() -> Column:
     return F.min_by("category", F.struct(-F.col("count"), "category"))
 
 
-def _learn_votes(train: DataFrame, sizes: DataFrame, links: DataFrame, keep: int) -> DataFrame:
+def _learn_votes(train: DataFrame, sizes: DataFrame, links: DataFrame) -> DataFrame:
     together = materialize(
         lookup(links, train, "product_id")
         .select("ingredient_id", F.posexplode("categories").alias("index", "category"))
@@ -74,11 +70,6 @@ def _learn_votes(train: DataFrame, sizes: DataFrame, links: DataFrame, keep: int
     usage = together.groupBy("ingredient_id").agg(F.sum("first").alias("uses"))
     uses = F.col("uses")
     excess = (F.col("together") - uses * F.col("count") / row_count(train)) / (uses + _SMOOTHING)
-    strongest = Window.partitionBy("ingredient_id").orderBy(F.desc("vote"), "category")
-    return (
-        lookup(lookup(together, usage, "ingredient_id"), sizes, "category")
-        .select("ingredient_id", "category", (excess / _VOTE_UNIT).cast("bigint").alias("vote"))
-        .where(F.col("vote") >= _MIN_VOTE / _VOTE_UNIT)
-        .withColumn("place", F.row_number().over(strongest))
-        .where(F.col("place") <= keep)
+    return lookup(lookup(together, usage, "ingredient_id"), sizes, "category").select(
+        "ingredient_id", "category", (excess / _VOTE_UNIT).cast("bigint").alias("vote")
     )

@@ -17,7 +17,7 @@ from inciscope.operators.scoring import dictionary_names, label_names
 from inciscope.plans import learning as plans
 from inciscope.schema import EMISSIONS, INGREDIENTS, LINKS, MODEL_SCORES, PRODUCTS, REVIEWS
 from tests import by_hand
-from tests.support import assert_rows, read_rows, settings, write_snapshot
+from tests.support import assert_rows, frame, read_rows, settings, write_snapshot
 
 OTHER_PARTITIONING = {
     "spark.sql.shuffle.partitions": "7",
@@ -119,6 +119,19 @@ def test_categories_are_predicted_for_every_linked_product(spark, data_dir):
     assert {row.predicted_category for row in result.collect()} <= learned
 
 
+def test_the_weakest_votes_can_decide_a_category(spark):
+    train = [key for key in range(1, 200) if key % 5]
+    categories = dict(zip(train, ["A, B, C, Z", "D, E, F, Z", "G", "G", *["Common"] * 100]))
+    categories |= {1000: None, 1005: None}
+    # Ingredients 1 and 2 agree only on their fourth category; 3 is hardly more frequent in G.
+    formulas = dict.fromkeys(categories, [9]) | dict.fromkeys(train[2:60], [3])
+    formulas |= {train[0]: [1], train[1]: [2], 1000: [1, 2], 1005: [3]}
+    products = [{"id": key, "categories": text} for key, text in categories.items()]
+    links = [(0, key, name) for key, names in formulas.items() for name in names]
+    result, _ = predict_categories(frame(spark, PRODUCTS, products), frame(spark, LINKS, links))
+    assert_rows(result.where("split = 'predict'").drop("split"), [(1000, "Z"), (1005, "G")])
+
+
 def test_category_model_is_accurate_and_blind_to_test_rows(spark, sample_dir):
     products, links = map(Snapshot(spark, sample_dir).read, (PRODUCTS, LINKS))
     known = {row.id: by_hand.members(row.categories) for row in read_rows(sample_dir, PRODUCTS)}
