@@ -2,14 +2,14 @@
 
 The name is the premise and each label fills the hypothesis template. A softmax over the labels'
 entailment logits gives their probabilities (Yin, Hay and Roth, EMNLP 2019). A model object holds
-only the address of its weights; a task loads them when it scores its first batch.
+only the address of its weights; each Python worker loads them once and keeps them for later tasks.
 """
 
 import json
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import astuple, dataclass
+from types import ModuleType
 from typing import Any
 
 import numpy as np
@@ -22,6 +22,23 @@ DEFAULT_MODEL = "valhalla/distilbart-mnli-12-1"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def kept_per_worker(load: Callable[[Any], Any]) -> property:
+    """A property of a dataclass that a process loads once for all instances with the same fields.
+
+    Every task unpickles its own copy of the model and of this module, so the values are kept in a
+    module of the worker's own. Only those of the latest model stay.
+    """
+
+    def value(model: Any) -> Any:
+        kept = vars(sys.modules.setdefault("inciscope_models", ModuleType("inciscope_models")))
+        slot, fields = load.__qualname__, astuple(model)
+        if slot not in kept or kept[slot][0] != fields:
+            kept[slot] = fields, load(model)
+        return kept[slot][1]
+
+    return property(value)
+
+
 @dataclass
 class OnnxEntailment:
     """An exported model: ``model.onnx``, ``tokenizer.json`` and ``config.json`` in one folder.
@@ -59,11 +76,11 @@ class OnnxEntailment:
         classes = {name.lower(): index for name, index in self._config["label2id"].items()}
         return self._session.run(None, inputs)[0][:, classes["entailment"]].astype(np.float64)
 
-    @cached_property
+    @kept_per_worker
     def _config(self) -> dict[str, Any]:
         return json.loads(self._read("config.json"))
 
-    @cached_property
+    @kept_per_worker
     def _tokenizer(self) -> Any:
         from tokenizers import Tokenizer
 
@@ -73,7 +90,7 @@ class OnnxEntailment:
         tokenizer.enable_truncation(self.max_tokens, stride=overlap, strategy="only_first")
         return tokenizer
 
-    @cached_property
+    @kept_per_worker
     def _session(self) -> Any:
         import onnxruntime
 
@@ -103,7 +120,7 @@ class TransformersEntailment:
         by_label = (dict(zip(answer["labels"], answer["scores"])) for answer in answers)
         return np.array([[scores[label] for label in labels] for scores in by_label])
 
-    @cached_property
+    @kept_per_worker
     def _classifier(self) -> Callable[..., list[dict[str, Any]]]:
         import torch
         import transformers

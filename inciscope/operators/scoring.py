@@ -66,7 +66,8 @@ class BatchScorer:
                 yield pd.DataFrame(scores, columns=SCORE_COLUMNS)
 
         # Names are tiny and slow to score; sized by their bytes they would fill too few tasks.
-        tasks = names.sparkSession.sparkContext.defaultParallelism
+        cores = names.sparkSession.sparkContext.defaultParallelism
+        tasks = min(cores, names.count() // batch_size + 1)
         # Marked so that Spark does not copy the call into filters on its result.
         scores = probabilities.asNondeterministic()("inci_name")
         return (
