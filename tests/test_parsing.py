@@ -86,6 +86,10 @@ def test_name_examples(spark):
     assert evaluate(spark, cases, lambda c: F.struct(rules.clean(c), rules.verdict(c))) == cases
 
 
+def test_the_default_keywords_are_the_documented_ones():
+    assert list(NameRules().keywords) == by_hand.PACKAGING_KEYWORDS
+
+
 def test_name_rules_can_be_narrowed(spark):
     rules = NameRules(prefixes="fr(?=:)", keywords=())
     cases = {"Fragrance": ("Fragrance", True), "fr:Centella": ("Centella", True)}
