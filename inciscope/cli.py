@@ -7,11 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from inciscope.functions.impact import CONFIDENCE_THRESHOLD
-from inciscope.jobs import inspection, maintenance, offline, publish
-from inciscope.jobs.classify import classify, refresh_emissions
+from inciscope.jobs import inspection, maintenance, offline, publish, revise
+from inciscope.jobs.classify import CHUNK_SIZE, classify, refresh_emissions
 from inciscope.jobs.dashboards import refresh_dashboards
-from inciscope.jobs.full_run import run_all
-from inciscope.jobs.ingest import FILE_FORMATS, find_malformed, ingest
+from inciscope.jobs.full_run import RunSummary, run_all
+from inciscope.jobs.ingest import FILE_FORMATS, diagnose_malformed, find_malformed, ingest
 from inciscope.jobs.parse import parse
 from inciscope.jobs.rate import apply_reviews, rate
 from inciscope.learning.entailment import DEFAULT_MODEL, OnnxEntailment, TransformersEntailment
@@ -26,12 +26,12 @@ from inciscope.operators.scoring import (
     Scorer,
 )
 from inciscope.plans import named_queries
-from inciscope.schema import EMISSIONS, INGREDIENTS, LEXICON, MODEL_SCORES, REVIEWS, Table
+from inciscope.schema import EMISSIONS, INGREDIENTS, LEXICON, MODEL_SCORES, PRODUCTS, REVIEWS, Table
 from inciscope.session import build_session
 from inciscope.sources.scratch import release_intermediates
 from inciscope.sources.warehouse import Warehouse
 from inciscope.streaming.catalog import stream_parse
-from inciscope.streaming.feed import stream_ingest
+from inciscope.streaming.feed import FILES_PER_BATCH, stream_ingest
 
 # Declares a subcommand from its name, its purpose and the function that runs it.
 Declare = Callable[[str, str, Callable[..., object]], ArgumentParser]
@@ -75,13 +75,9 @@ def _parser() -> ArgumentParser:
 
 
 def _declare_loading(command: Declare) -> None:
-    options = command(
-        "run",
-        "all stages, from dump files to published ratings",
-        lambda w, a: run_all(w, a.path, _scorer(w.spark, a), a.source, a.database, a.view_database),
-    )
+    options = command("run", "all stages, from dump files to published ratings", _run_all)
     _add_dump_options(options)
-    _add_scorer_options(options, FOOTPRINT_TEMPLATE)
+    _add_classify_options(options)
     _add_database_options(options)
 
     options = command(
@@ -96,7 +92,9 @@ def _declare_loading(command: Declare) -> None:
         lambda w, a: stream_ingest(w, a.path, a.source, a.batch_files, a.every).awaitTermination(),
     )
     _add_dump_options(options)
-    options.add_argument("--batch-files", type=int, help="files to commit at a time")
+    options.add_argument(
+        "--batch-files", type=int, default=FILES_PER_BATCH, help="files to commit at a time"
+    )
     options.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
 
     options = command(
@@ -115,13 +113,14 @@ def _declare_rating(command: Declare) -> None:
         "classify pending ingredients and rate all products",
         lambda w, a: classify(w, _scorer(w.spark, a), a.threshold, a.use_threshold, a.chunk_size),
     )
-    _add_scorer_options(options, FOOTPRINT_TEMPLATE)
-    options.add_argument("--threshold", type=float, default=CONFIDENCE_THRESHOLD)
-    options.add_argument("--no-threshold", dest="use_threshold", action="store_false")
-    options.add_argument("--chunk-size", type=int, help="names to store at a time")
+    _add_classify_options(options)
 
-    options = command("rate", "replace all product ratings", lambda w, a: rate(w, Policy(a.policy)))
-    options.add_argument("--policy", choices=[policy.value for policy in Policy], default="default")
+    options = command(
+        "rate", "replace all product ratings", lambda w, a: rate(w, a.policy and Policy(a.policy))
+    )
+    options.add_argument(
+        "--policy", choices=[policy.value for policy in Policy], help="by default the last one used"
+    )
 
     options = command(
         "refresh",
@@ -175,7 +174,14 @@ def _declare_upkeep(command: Declare) -> None:
     )
     options.add_argument("folder")
 
+    options = command("delete", "delete products and names with all that rests on them", _delete)
+    for rows in ("products", "ingredients"):
+        options.add_argument(
+            f"--{rows}", default="false", metavar="SQL", help=f"a condition on the {rows} to delete"
+        )
+
     for name, purpose, job in (
+        ("update", "update stored products to their landed versions", revise.apply_product_updates),
         ("dashboards", "refresh the report tables", refresh_dashboards),
         ("star-schema", "rebuild the dimensional model", publish.build_star_schema),
         ("audit", "count violations of the table rules", inspection.audit),
@@ -192,15 +198,23 @@ def _declare_file_jobs(command: Declare) -> None:
     options.add_argument("path", help="dump files, plain or gzip")
     options.add_argument("--format", choices=FILE_FORMATS, default="jsonl")
 
+    options = command(
+        "diagnose",
+        "tell where and why lines are malformed",
+        lambda spark, a: diagnose_malformed(spark, a.path, a.source),
+    )
+    _add_dump_options(options)
+
     options = command(
         "classify-offline",
         "classify and rate within a folder of CSV files",
         lambda spark, a: offline.classify_offline(
-            offline.CsvFolder(spark, a.folder), _scorer(spark, a), a.threshold
+            offline.CsvFolder(spark, a.folder), _scorer(spark, a), a.threshold, a.chunk_size
         ),
     )
     options.add_argument("folder")
     options.add_argument("--threshold", type=float)
+    _add_chunk_option(options, offline.OFFLINE_CHUNK_SIZE)
     _add_scorer_options(options, SOURCING_TEMPLATE)
 
     options = command("query", "run a named query on a snapshot", _run_query)
@@ -210,6 +224,18 @@ def _declare_file_jobs(command: Declare) -> None:
     options.add_argument("--output", help="a new path to save the result at, instead of showing it")
 
 
+def _run_all(warehouse: Warehouse, args: Namespace) -> RunSummary:
+    names = ("source", "database", "view_database", "threshold", "use_threshold", "chunk_size")
+    options = {name: getattr(args, name) for name in names}
+    return run_all(warehouse, args.path, _scorer(warehouse.spark, args), **options)
+
+
+def _delete(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    products = warehouse.read(PRODUCTS).where(args.products)
+    ingredients = warehouse.read(INGREDIENTS).where(args.ingredients)
+    return revise.cascade_deletes(warehouse, products, ingredients)
+
+
 def _run_query(spark: SparkSession, args: Namespace) -> DataFrame | str:
     result = named_queries()[args.name](spark, args.data_dir)
     if not args.output:
@@ -228,6 +254,22 @@ def _add_database_options(options: ArgumentParser) -> None:
     options.add_argument("--view-database", default="analytics")
 
 
+def _add_classify_options(options: ArgumentParser) -> None:
+    _add_scorer_options(options, FOOTPRINT_TEMPLATE)
+    options.add_argument("--threshold", type=float, default=CONFIDENCE_THRESHOLD)
+    options.add_argument("--no-threshold", dest="use_threshold", action="store_false")
+    _add_chunk_option(options, CHUNK_SIZE)
+
+
+def _add_chunk_option(options: ArgumentParser, default: int) -> None:
+    options.add_argument(
+        "--chunk-size",
+        type=lambda size: int(size) or None,
+        default=default,
+        help="names to store at a time; 0 means all",
+    )
+
+
 def _add_scorer_options(options: ArgumentParser, template: str) -> None:
     scorers = options.add_mutually_exclusive_group()
     scorers.add_argument("--model", default=DEFAULT_MODEL, help="a transformers entailment model")

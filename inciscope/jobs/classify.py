@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inciscope.functions.impact import CONFIDENCE_THRESHOLD, is_confident
-from inciscope.jobs.rate import rate
-from inciscope.operators.numbering import with_place
+from inciscope.jobs.rate import rate, refresh_ratings
+from inciscope.operators.numbering import in_chunks
 from inciscope.operators.responses import top_labels
 from inciscope.operators.rows import cached
 from inciscope.operators.scoring import (
@@ -23,6 +23,8 @@ from inciscope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+CHUNK_SIZE = 1000
+
 
 @dataclass(frozen=True)
 class ClassifySummary:
@@ -37,23 +39,22 @@ def classify(
     scorer: Scorer,
     threshold: float = CONFIDENCE_THRESHOLD,
     use_threshold: bool = True,
-    chunk_size: int | None = None,
+    chunk_size: int | None = CHUNK_SIZE,
 ) -> ClassifySummary:
     """Classify the names that have no result yet, then recompute all product ratings.
 
     Names below the threshold stay pending, and ``rejected_ingredients`` lists those of this run.
-    With a slow model, set ``chunk_size`` to store results after every so many names, so that a
-    restart loses at most one chunk.
+    Results are stored after every ``chunk_size`` names, in name order, so a failure loses at most
+    one chunk. Chunks run one after another: raise the size with the number of cores, or pass None
+    for a scorer that is cheap enough to start over.
     """
-    if chunk_size is not None and chunk_size < 1:
-        raise ValueError("chunk_size must be at least 1")
     pending = pending_names(warehouse.read(INGREDIENTS), warehouse.read(EMISSIONS))
     earlier = warehouse.read(REJECTED_NAMES)
     if not earlier.isEmpty():
         warehouse.replace(REJECTED_NAMES, earlier.limit(0))
     done = [
         classify_names(warehouse, chunk, scorer, threshold if use_threshold else None)
-        for chunk in _chunks(pending, chunk_size)
+        for chunk in in_chunks(pending, ["inci_name", "ingredient_id"], chunk_size)
     ]
     rate(warehouse)
     return ClassifySummary(sum(part.accepted for part in done), sum(part.rejected for part in done))
@@ -87,13 +88,4 @@ def refresh_emissions(
     warehouse.replace(
         EMISSIONS, results.withColumns({"method": F.lit(method), "created_at": F.localtimestamp()})
     )
-
-
-def _chunks(pending: DataFrame, size: int | None) -> list[DataFrame]:
-    if size is None:
-        return [pending]
-    queue = with_place(pending, ["inci_name", "ingredient_id"], "queue_no")
-    return [
-        queue.where(F.col("queue_no").between(start + 1, start + size)).drop("queue_no")
-        for start in range(0, queue.count(), size)
-    ]
+    refresh_ratings(warehouse)

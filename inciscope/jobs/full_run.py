@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from inciscope.jobs.classify import ClassifySummary, classify
+from inciscope.functions.impact import CONFIDENCE_THRESHOLD
+from inciscope.jobs.classify import CHUNK_SIZE, ClassifySummary, classify
 from inciscope.jobs.ingest import LoadSummary, ingest
 from inciscope.jobs.inspection import inspect
 from inciscope.jobs.parse import ParseSummary, parse
@@ -37,6 +38,9 @@ def run_all(
     source: str | None = None,
     database: str = "inciscope",
     view_database: str = "analytics",
+    threshold: float = CONFIDENCE_THRESHOLD,
+    use_threshold: bool = True,
+    chunk_size: int | None = CHUNK_SIZE,
 ) -> RunSummary:
     """Ingest, parse, inspect, classify, rate and publish. The report goes to ``inspection_report``.
 
@@ -47,7 +51,7 @@ def run_all(
     parsed = parse(warehouse)
     classified, _ = run_together(
         warehouse.spark,
-        lambda: classify(warehouse, scorer),
+        lambda: classify(warehouse, scorer, threshold, use_threshold, chunk_size),
         lambda: warehouse.replace(INSPECTION_REPORT, inspect(warehouse)),
     )
     publish_views(warehouse, database, view_database)

@@ -47,6 +47,11 @@ def find_malformed(spark: SparkSession, path: str, file_format: str = "jsonl") -
     return report.where("is_malformed").select("file_name", "source")
 
 
+def diagnose_malformed(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:
+    """Every malformed line of the JSON-lines files at ``path``, with where and why it breaks."""
+    return feed.explain_errors(feed.numbered_errors(read_lines(spark, path, source)))
+
+
 def _is_json_lines(file_format: str) -> bool:
     if file_format not in FILE_FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; expected {' or '.join(FILE_FORMATS)}")
@@ -71,7 +76,7 @@ def _land(warehouse: Warehouse, screened: DataFrame) -> LoadSummary:
         feed.count_status(feed.MALFORMED).alias("malformed"),
     )
     totals = Observation()
-    with warehouse.stored_keys(RAW_PRODUCTS, screened) as stored:
+    with warehouse.with_stored_keys(RAW_PRODUCTS, firsts) as (firsts, stored):
         new = (
             firsts.join(stored.withColumn("is_stored", F.lit(True)), "product_code", "left")
             # Totals taken in the stage that writes count no retried task twice.

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from inciscope.functions.impact import UNCLASSIFIED
+from inciscope.jobs.rate import stored_policy
 from inciscope.operators.constraints import constraint_violations
 from inciscope.operators.quality import field_counts, inspection_report, sanity_checks
+from inciscope.operators.ratings import Policy
 from inciscope.operators.scoring import Scorer
 from inciscope.schema import (
     EMISSIONS,
@@ -41,5 +44,11 @@ def check(warehouse: Warehouse, scorer: Scorer) -> DataFrame:
 
 
 def audit(warehouse: Warehouse) -> DataFrame:
-    """The violations of every declared rule of the six main tables."""
-    return constraint_violations({table: warehouse.read(table) for table in WAREHOUSE_TABLES})
+    """The violations of every declared rule of the six main tables.
+
+    Under the neutral policy, ``unclassified`` is a proper rating.
+    """
+    tables = {table: warehouse.read(table) for table in WAREHOUSE_TABLES}
+    if stored_policy(warehouse) is Policy.NEUTRAL:
+        tables[RATINGS] = tables[RATINGS].replace(UNCLASSIFIED, None, "estimated_impact")
+    return constraint_violations(tables)

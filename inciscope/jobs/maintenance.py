@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inciscope.jobs.rate import refresh_ratings
 from inciscope.operators.spelling import repoint_links, surviving_ids
 from inciscope.schema import EMISSIONS, INGREDIENTS, LINKS, MERGED_IDS, PRODUCTS, Table
 from inciscope.session import run_together
@@ -11,7 +12,7 @@ from inciscope.sources.warehouse import Warehouse
 
 
 def sync_ingredient_flags(warehouse: Warehouse) -> DataFrame:
-    """Set each product's ``has_ingredients`` to whether it has a link.
+    """Set each product's ``has_ingredients`` to whether it has a link, and keep the ratings true.
 
     Returns every product's flag and whether it ``changed``.
     """
@@ -26,6 +27,7 @@ def sync_ingredient_flags(warehouse: Warehouse) -> DataFrame:
         )
     )
     warehouse.upsert(PRODUCTS, products.drop("has_ingredients").join(flags.where("changed"), "id"))
+    refresh_ratings(warehouse)
     return flags.withColumnRenamed("id", "product_id")
 
 
@@ -33,8 +35,8 @@ def merge_variant_spellings(warehouse: Warehouse) -> DataFrame:
     """Merge names with the same normal form into the oldest, and move their links to it.
 
     Returns the links afterwards, each with the number of ``merged_links`` it stands for. The
-    dictionary is replaced last, so a run that stops early finds the same merges again. Ratings are
-    left as they are; run `rate` afterwards.
+    dictionary is replaced last, so a run that stops early finds the same merges again. Stored ratings
+    are recomputed.
     """
     survivors = materialize(surviving_ids(warehouse.read(INGREDIENTS)))
     links = warehouse.read(LINKS)
@@ -56,5 +58,6 @@ def merge_variant_spellings(warehouse: Warehouse) -> DataFrame:
         lambda: warehouse.insert_new(MERGED_IDS, survivors),
         lambda: drop_merged(EMISSIONS),
     )
+    refresh_ratings(warehouse)
     drop_merged(INGREDIENTS)
     return moved

@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 from inciscope.functions.impact import is_confident
 from inciscope.jobs.rate import stamped
 from inciscope.operators.imports import clean_dictionary, first_results, is_usable_result
+from inciscope.operators.numbering import in_chunks
 from inciscope.operators.ratings import Policy, rate_formulas
-from inciscope.operators.scoring import Scorer, dictionary_names, label_names, pending_names
+from inciscope.operators.scoring import Scorer, dictionary_names, label_names
 from inciscope.schema import EMISSIONS, INGREDIENTS, LINKS, PRODUCTS, RATINGS, Table
 from inciscope.session import run_together
 from inciscope.sources import folders
 from inciscope.sources.csv_files import WHOLE_SECONDS, append_csv, read_csv, write_csv
+from inciscope.sources.scratch import materialize
 from inciscope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 EXCHANGED_TABLES = (PRODUCTS, INGREDIENTS, LINKS, EMISSIONS)
+OFFLINE_CHUNK_SIZE = 500
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,8 @@ class CsvFolder:
         """The given columns, by default all that the table declares; see `read_csv`."""
         columns = columns or table.columns
         paths = self.paths(table) or [self.parts(table)]
-        pieces = [read_csv(self.spark, path, columns, optional) for path in paths]
+        one_line = [name for name, kind in table.columns.items() if kind != "string"]
+        pieces = [read_csv(self.spark, path, columns, optional, one_line) for path in paths]
         if "row_no" in columns:
             pieces = [
                 piece.withColumn("row_no", F.struct(F.lit(number).alias("piece"), "row_no"))
@@ -70,31 +74,46 @@ def export_tables(warehouse: Warehouse, folder: str) -> CsvFolder:
     return exported
 
 
-def classify_offline(files: CsvFolder, scorer: Scorer, threshold: float | None = None) -> None:
+def pending_offline(files: CsvFolder) -> DataFrame:
+    """The dictionary file's names without a result: ``id``, ``inci_name`` and ``first_row``."""
+    rows = files.read(INGREDIENTS, {"id": "bigint", "inci_name": "string", "row_no": "bigint"})
+    names = clean_dictionary(rows, F.min("row_no").alias("first_row")).where("id IS NOT NULL")
+    if not files.paths(EMISSIONS):
+        return names
+    done = files.read(EMISSIONS, {"ingredient_id": "bigint"}).toDF("id")
+    return names.join(done, "id", "left_anti")
+
+
+def classify_offline(
+    files: CsvFolder,
+    scorer: Scorer,
+    threshold: float | None = None,
+    chunk_size: int | None = OFFLINE_CHUNK_SIZE,
+) -> None:
     """Append results for the names that have none, then rewrite the ratings CSV ``co2_metrics``.
 
-    The ratings follow the equal-share rule. A folder with no results yet starts afresh.
+    Results are appended after every ``chunk_size`` names, in the order of the dictionary file, or
+    all at once for None. The ratings follow the equal-share rule. A folder with no results yet
+    starts afresh.
     """
-    dictionary = clean_dictionary(
-        files.read(INGREDIENTS, {"id": "bigint", "inci_name": "string", "row_no": "bigint"})
-    )
-    if files.paths(EMISSIONS):
-        pending = pending_names(dictionary, files.read(EMISSIONS, {"ingredient_id": "bigint"}))
-    else:
-        pending = dictionary_names(dictionary)
-    confidence = F.col("confidence_score")
-    results = (
-        label_names(pending.where(F.col("ingredient_id").isNotNull()), scorer)
-        .where(is_confident(confidence, threshold))
-        .withColumn("confidence_score", F.bround(confidence, 4))
-        .withColumn("created_at", F.localtimestamp())
-    )
-    append_csv(results.select(*EMISSIONS.columns), files.parts(EMISSIONS), WHOLE_SECONDS)
 
+    def append_results() -> None:
+        confidence = F.col("confidence_score")
+        for chunk in in_chunks(pending_offline(files), ["first_row", "id"], chunk_size):
+            results = (
+                label_names(dictionary_names(chunk), scorer)
+                .where(is_confident(confidence, threshold))
+                .withColumn("confidence_score", F.bround(confidence, 4))
+                .withColumn("created_at", F.localtimestamp())
+            )
+            append_csv(results.select(*EMISSIONS.columns), files.parts(EMISSIONS), WHOLE_SECONDS)
+
+    def convert_links() -> DataFrame:
+        needed = (*LINKS.key, "percentage_estimated")
+        return materialize(files.read(LINKS, {name: LINKS.columns[name] for name in needed}))
+
+    _, links = run_together(files.spark, append_results, convert_links)
     labels = files.read(EMISSIONS, *_result_columns(EMISSIONS))
-    links = files.read(
-        LINKS, {"product_id": "bigint", "ingredient_id": "bigint", "percentage_estimated": "double"}
-    )
     ratings = rate_formulas(links, first_results(labels, EMISSIONS), Policy.EQUAL_SHARE)
     write_csv(stamped(ratings).select(*RATINGS.columns), files.parts(RATINGS), WHOLE_SECONDS)
 
@@ -114,10 +133,11 @@ def load_results(warehouse: Warehouse, emissions_csv: str, ratings_csv: str | No
     }
     rejected = 0
     for table, rows in imported.items():
+        note = Policy.EQUAL_SHARE.value if table is RATINGS else ""
         unusable, _ = run_together(
             warehouse.spark,
             rows.where(~is_usable_result(table)).count,
-            partial(warehouse.replace, table, first_results(rows, table)),
+            partial(warehouse.replace, table, first_results(rows, table), note),
         )
         if unusable:
             log.warning("Rejected %d rows for %s", unusable, table.name)

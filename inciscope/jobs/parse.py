@@ -12,6 +12,7 @@ from inciscope.operators.parsing import parse_products
 from inciscope.operators.rows import cached, spread
 from inciscope.schema import INGREDIENTS, LINKS, PRODUCTS, RAW_PRODUCTS
 from inciscope.session import run_together
+from inciscope.sources.scratch import materialize
 from inciscope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,13 +31,13 @@ class ParseSummary:
 def parse(
     warehouse: Warehouse, limit: int = 0, rules: NameRules = DEFAULT_NAME_RULES
 ) -> ParseSummary:
-    """Parse the raw table, or for a trial its ``limit`` rows with the lowest ids; 0 means all."""
+    """Parse the raw table, or for a trial its first ``limit`` rows by time and code; 0 means all."""
     if limit < 0:
         raise ValueError("limit must not be negative")
     raw = warehouse.read(RAW_PRODUCTS)
     if limit:
-        last_id = raw.select("id").orderBy("id").limit(limit).agg(F.max("id")).first()[0]
-        raw = raw.where(F.col("id") <= F.lit(last_id))
+        first = raw.orderBy("ingested_at", "product_code").select("id").limit(limit)
+        raw = raw.join(materialize(first), "id", "left_semi")
     return merge_records(warehouse, raw, rules)
 
 
@@ -60,7 +61,7 @@ def merge_records(
         listed = parsed.where(F.size("mentions") > 0).join(stored, PRODUCTS.key)
         links, flagged = run_together(
             warehouse.spark,
-            lambda: _add_links(warehouse, listed),
+            lambda: warehouse.insert_new(LINKS, first_listed_links(warehouse, listed)),
             lambda: _raise_flags(warehouse, listed),
         )
     summary = ParseSummary(products, ingredients, links, flagged)
@@ -82,17 +83,17 @@ def _add_products(warehouse: Warehouse, parsed: DataFrame) -> int:
     return warehouse.insert_new(PRODUCTS, products, repeatable_ids=True)
 
 
-def _add_links(warehouse: Warehouse, listed: DataFrame) -> int:
+def first_listed_links(warehouse: Warehouse, listed: DataFrame) -> DataFrame:
+    """The links of products with an ``id`` and registered ``mentions``; the first mention wins."""
     mentions = listed.select(F.col("id").alias("product_id"), F.inline("mentions"))
     dictionary = warehouse.read(INGREDIENTS).select(F.col("id").alias("ingredient_id"), "inci_name")
-    first_listed = (
+    return (
         lookup(mentions, dictionary, "inci_name")
         # Stored side by side, a product's links add up before any later shuffle.
         .repartition("product_id")
         .groupBy(*LINKS.key)
         .agg(*(F.min_by(name, "entry_no").alias(name) for name in ("percentage_estimated", "rank")))
     )
-    return warehouse.insert_new(LINKS, first_listed)
 
 
 def _raise_flags(warehouse: Warehouse, listed: DataFrame) -> int:

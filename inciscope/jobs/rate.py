@@ -1,8 +1,6 @@
 """Keep the stored product ratings in line with the stored classifications."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +17,29 @@ log = logging.getLogger(__name__)
 
 REVIEW_METHOD = "expert_review"
 
+# Sums in another order may move a score by this much.
+_SAME_SCORE = 1e-12
 
-def rate(warehouse: Warehouse, policy: Policy = Policy.DEFAULT) -> None:
-    """Replace all ratings. Until that has succeeded, readers see the earlier ones."""
+
+def stored_policy(warehouse: Warehouse) -> Policy:
+    """The rule that the stored ratings follow."""
+    return Policy(warehouse.note(RATINGS) or Policy.DEFAULT)
+
+
+def rate(warehouse: Warehouse, policy: Policy | None = None) -> None:
+    """Replace all ratings. Until that has succeeded, readers see the earlier ones.
+
+    The policy is stored with them, and holds for every later job until another is given here.
+    """
+    policy = policy or stored_policy(warehouse)
     tables = (warehouse.read(table) for table in (PRODUCTS, LINKS, EMISSIONS))
-    warehouse.replace(RATINGS, stamped(rate_products(*tables, policy)))
+    warehouse.replace(RATINGS, stamped(rate_products(*tables, policy)), policy.value)
+
+
+def refresh_ratings(warehouse: Warehouse) -> None:
+    """`rate`, unless the warehouse holds no ratings that could have become stale."""
+    if warehouse.note(RATINGS) or not warehouse.read(RATINGS).isEmpty():
+        rate(warehouse)
 
 
 def stamped(ratings: DataFrame) -> DataFrame:
@@ -31,24 +47,46 @@ def stamped(ratings: DataFrame) -> DataFrame:
     return ratings.withColumns({"method": F.lit(RATING_METHOD), "updated_at": F.localtimestamp()})
 
 
-@contextmanager
-def rerated(warehouse: Warehouse, changed: DataFrame, emissions: DataFrame) -> Iterator[DataFrame]:
-    """Fresh ratings, with ``changed_links``, of just the products that use a changed ingredient.
+def products_using(warehouse: Warehouse, ingredients: DataFrame) -> DataFrame:
+    """The products linked to any ``ingredient_id`` of these, with their ``changed_links``."""
+    changed = ingredients.select("ingredient_id").distinct()
+    links = lookup(warehouse.read(LINKS), changed, "ingredient_id")
+    return links.groupBy("product_id").agg(F.count("*").alias("changed_links"))
 
-    They follow the default rule over all of a product's links, so applying them twice is harmless.
+
+def rerate(
+    warehouse: Warehouse,
+    touched: DataFrame,
+    links: DataFrame | None = None,
+    emissions: DataFrame | None = None,
+) -> int:
+    """Give each ``product_id`` of ``touched`` the rating that a full `rate` would, or none.
+
+    Only ratings that differ are written, and their number is returned. ``links`` and ``emissions``
+    stand in for the stored tables where those are about to change.
     """
-    links = warehouse.read(LINKS).drop("id", "rank")
-    touched = (
-        lookup(links, changed.select("ingredient_id"), "ingredient_id")
-        .groupBy("product_id")
-        .agg(F.count("*").alias("changed_links"))
-    )
-    with cached(touched):
-        # Once Spark knows that they are few, it picks out their links without shuffling the rest.
-        log.info("Rerating %d products", touched.count())
-        with cached(lookup(links, touched.select("product_id"), "product_id")) as their_links:
-            ratings = rate_products(warehouse.read(PRODUCTS), their_links, emissions)
-            yield stamped(ratings).join(touched, "product_id")
+    links = warehouse.read(LINKS) if links is None else links
+    emissions = warehouse.read(EMISSIONS) if emissions is None else emissions
+    with cached(touched.select("product_id").distinct()) as ids:
+        # Once Spark knows that they are few, it picks out their rows without shuffling the rest.
+        count, low, high = ids.agg(F.count("*"), F.min("product_id"), F.max("product_id")).first()
+        log.info("Rerating %d products", count)
+        if not count:
+            return 0
+
+        def theirs(rows: DataFrame, key: str = "product_id") -> DataFrame:
+            return lookup(rows.where(F.col(key).between(low, high)), ids.toDF(key), key)
+
+        old = theirs(warehouse.read(RATINGS)).select("product_id", F.struct("*").alias("old"))
+        same = F.expr(
+            "estimated_impact <=> old.estimated_impact AND classified_links = old.classified_links"
+            f" AND abs(coalesce(avg_score, 0) - coalesce(old.avg_score, 0)) <= {_SAME_SCORE}"
+        )
+        with cached(theirs(links.drop("id", "rank"))) as their_links:
+            products = theirs(warehouse.read(PRODUCTS), "id")
+            fresh = rate_products(products, their_links, emissions, stored_policy(warehouse))
+            changes = stamped(fresh).join(old, "product_id", "full").where(~same.eqNullSafe(True))
+            return warehouse.upsert(RATINGS, changes, deleted=F.col("estimated_impact").isNull())
 
 
 def apply_reviews(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
@@ -74,10 +112,10 @@ def apply_reviews(warehouse: Warehouse, reviews: DataFrame) -> DataFrame:
     before = warehouse.read(RATINGS).selectExpr(
         "product_id", "avg_score AS old_score", "estimated_impact AS old_impact"
     )
-    with rerated(warehouse, changed, reviewed) as ratings:
-        updates = materialize(ratings.join(before, "product_id", "left"))
-    warehouse.upsert(RATINGS, updates)
+    touched = materialize(products_using(warehouse, changed).join(before, "product_id", "left"))
+    rerate(warehouse, touched, emissions=reviewed)
     warehouse.upsert(EMISSIONS, changed)
+    updates = touched.join(warehouse.read(RATINGS), "product_id")
     return updates.selectExpr(
         "product_id",
         "changed_links",

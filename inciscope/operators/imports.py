@@ -17,12 +17,12 @@ _CELL_FORMS = {
 }
 
 
-def clean_dictionary(imported: DataFrame) -> DataFrame:
-    """One row per non-blank name, with the id of its last row and its number of rows."""
+def clean_dictionary(imported: DataFrame, *measures: Column) -> DataFrame:
+    """One row per non-blank name: the id of its last row, its number of rows, and any measures."""
     return (
         imported.where(strip("inci_name") != "")
         .groupBy("inci_name")
-        .agg(F.max_by("id", "row_no").alias("id"), F.count("*").alias("row_count"))
+        .agg(F.max_by("id", "row_no").alias("id"), F.count("*").alias("row_count"), *measures)
     )
 
 

@@ -1,6 +1,6 @@
 """Ids and positions for any number of rows, without sending them through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,3 +50,21 @@ def with_place(rows: DataFrame, order: Sequence[Column | str], name: str) -> Dat
     )
     place = F.col("_before") + (F.col("_slot") - F.col("_first")) + 1
     return ranged.join(starts, "_range").select(*rows.columns, place.alias(name))
+
+
+def in_chunks(rows: DataFrame, order: Sequence[str], size: int | None) -> Iterator[DataFrame]:
+    """The rows as they are now, ``size`` at a time in the given order; all at once for None.
+
+    Without rows there is one empty chunk.
+    """
+    if size is None:
+        yield rows
+        return
+    if size < 1:
+        raise ValueError("A chunk must hold at least one row")
+    queue = with_place(rows, order, "_place")
+    total = queue.count()
+    if total > size:
+        queue = materialize(queue)
+    for start in range(0, max(total, 1), size):
+        yield queue.where(F.col("_place").between(start + 1, start + size)).drop("_place")

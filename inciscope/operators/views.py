@@ -33,8 +33,8 @@ _PRODUCT_COLUMNS = (
     "unit",
     "coalesce(nullif(estimated_impact, 'unclassified'), 'unknown') AS estimated_impact",
     _IMPACT_SCORE,
-    "coalesce(method, 'none') AS method",
-    "updated_at AS recorded_at",
+    "if(estimated_impact = 'unclassified', 'none', coalesce(method, 'none')) AS method",
+    "if(estimated_impact = 'unclassified', NULL, updated_at) AS recorded_at",
 )
 
 _BRIDGE_COLUMNS = ("product_id", "ingredient_id", "percentage_estimated", "rank")

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inciscope.jobs import maintenance
+from inciscope.functions.names import DEFAULT_NAME_RULES
+from inciscope.jobs import maintenance, revise
 from inciscope.jobs.offline import EXCHANGED_TABLES, export_tables
 from inciscope.jobs.parse import parse, register_ingredients
+from inciscope.jobs.rate import rate
 from inciscope.operators.catalog import is_new_since, named_links, with_link_counts
 from inciscope.operators.joins import lookup
 from inciscope.operators.parsing import ingredient_mentions
 from inciscope.operators.rows import spread
 from inciscope.operators.scoring import dictionary_names
-from inciscope.schema import INGREDIENTS, LINKS, PRODUCTS, RAW_PRODUCTS
+from inciscope.schema import EMISSIONS, INGREDIENTS, LINKS, PRODUCTS, RAW_PRODUCTS
 from inciscope.sources.scratch import materialize, scratch_path
 from inciscope.sources.snapshot import Snapshot
 
@@ -29,6 +31,25 @@ def parse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def apply_product_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update a rated catalog to its products' later landed versions; returns what changed."""
+    warehouse = Snapshot(spark, data_dir).branch(RAW_PRODUCTS, PRODUCTS, INGREDIENTS, LINKS, EMISSIONS)
+    rate(warehouse)
+    return revise.apply_product_updates(warehouse)
+
+
+def cascade_deletes(
+    spark: SparkSession, data_dir: str, withdrawn_source: str = "label_scans"
+) -> DataFrame:
+    """Delete one source's products and all invalid names from a rated catalog; returns the losses."""
+    data = Snapshot(spark, data_dir)
+    warehouse = data.branch(PRODUCTS, INGREDIENTS, LINKS, EMISSIONS)
+    rate(warehouse)
+    withdrawn = data.read(PRODUCTS).where(F.col("source") == withdrawn_source)
+    invalid = data.read(INGREDIENTS).where(~DEFAULT_NAME_RULES.is_valid(F.col("inci_name")))
+    return revise.cascade_deletes(warehouse, withdrawn, materialize(invalid.select("id")))
+
+
 def build_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register every mentioned name once; returns the dictionary with its mention counts."""
     data = Snapshot(spark, data_dir)

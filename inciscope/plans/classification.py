@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inciscope.functions.impact import CONFIDENCE_THRESHOLD, is_confident
 from inciscope.jobs import classify
 from inciscope.learning.entailment import OnnxEntailment
 from inciscope.operators import responses
@@ -13,6 +14,7 @@ from inciscope.operators.scoring import (
     BatchModel,
     BatchScorer,
     LexiconScorer,
+    Scorer,
     dictionary_names,
     label_names,
     pending_names,
@@ -110,12 +112,34 @@ def classify_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the pending names and rerate all products; returns the stored classifications."""
     data = Snapshot(spark, data_dir)
     warehouse = data.branch(INGREDIENTS, EMISSIONS, PRODUCTS, LINKS)
-    classify.classify(warehouse, LexiconScorer(data.read(LEXICON)))
+    classify.classify(warehouse, LexiconScorer(data.read(LEXICON)), chunk_size=None)
     earlier = data.read(EMISSIONS).select("ingredient_id", F.lit(False).alias("is_new"))
     stored = warehouse.read(EMISSIONS).drop("created_at")
     return stored.join(earlier, "ingredient_id", "left").fillna(True, "is_new")
 
 
+REJECTED_INGREDIENTS_SQL = f"""
+SELECT ingredient_id, inci_name, {BEST_LABEL_SQL} AS estimated_impact,
+       {BEST_SCORE_SQL} AS confidence_score
+FROM ({SCORE_INGREDIENTS_SQL}) JOIN ingredients ON id = ingredient_id
+ANTI JOIN ingredient_emissions USING (ingredient_id)
+WHERE {BEST_SCORE_SQL} < 0.6
+"""
+
+
+def rejected_ingredients(
+    spark: SparkSession,
+    data_dir: str,
+    scorer: Scorer | None = None,
+    threshold: float = CONFIDENCE_THRESHOLD,
+) -> DataFrame:
+    """The pending names that a scorer, by default the word list, is not confident enough about."""
+    data = Snapshot(spark, data_dir)
+    pending = pending_names(data.read(INGREDIENTS), data.read(EMISSIONS))
+    labelled = label_names(pending, scorer or LexiconScorer(data.read(LEXICON)))
+    return labelled.where(~is_confident(F.col("confidence_score"), threshold)).drop("method")
+
+
 TOP_LABEL_SQL = f"""
 SELECT inci_name, prompt, response_id, {BEST_LABEL_SQL} AS estimated_impact,
        {BEST_SCORE_SQL} AS confidence_score, confidence_score >= 0.6 AS accepted

@@ -34,6 +34,11 @@ class Table:
         """The columns by which an incoming row is recognised as already stored."""
         return list(self.natural_key or (self.primary_key,))
 
+    @property
+    def identity(self) -> list[str]:
+        """The columns by which a stored row is changed or deleted."""
+        return ["id"] if self.primary_key == "id" else self.key
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
@@ -160,6 +165,9 @@ REJECTED_NAMES = Table(
 # Where each ingredient that was merged away went.
 MERGED_IDS = Table("merged_ingredient_ids", {"ingredient_id": "bigint", "survivor_id": "bigint"})
 
+# The dump files that the landing stream has finished.
+LANDED_FILES = Table("landed_files", {"path": "string"})
+
 # What became of the lines that each source sent, hour by hour.
 FEED_HEALTH = Table(
     "feed_health",

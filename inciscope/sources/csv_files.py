@@ -45,13 +45,20 @@ def append_csv(rows: DataFrame, folder: str, time_format: str = MICROSECONDS) ->
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str], optional: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    optional: Collection[str] = (),
+    one_line: Collection[str] = (),
 ) -> DataFrame:
     """The named columns of a CSV file or folder, with the given types.
 
     Columns are found by header name; a missing one is an error unless it is ``optional``. Empty
     cells, and cells that do not fit their type, are null. Ask for ``row_no`` to get something to
     sort the rows by: the file's own column of that name, or else the place of the row.
+
+    A quoted cell may hold line breaks, so a file is read by one task. It is split over many if its
+    header names only ``one_line`` columns, whose cells never do.
     """
     if not folders.exists(spark, path):
         raise FileNotFoundError(f"No CSV data at {path}")
@@ -69,7 +76,8 @@ def read_csv(
         row = value if name in header else F.monotonically_increasing_id()
         return F.struct(part.alias("part"), row.alias("row"))
 
-    cells = spark.read.options(**_DIALECT, multiLine=True).csv(
+    is_splittable = set(header) <= set(one_line) and "row_no" not in columns
+    cells = spark.read.options(**_DIALECT, multiLine=not is_splittable).csv(
         path,
         StructType([StructField(name, StringType()) for name in header]),
         # Parts are parsed by position, so Spark has to check that they all have the same header.

@@ -3,12 +3,14 @@
 A path may be a file, a folder or a glob. Unless the caller names the source of all files, each
 file's source is the name of the folder it lies in, written ``<name>`` or ``source=<name>``. As in
 Spark's partition folders, names may hold ``%XX`` escapes, and those starting with ``_`` or ``.``
-are skipped as unfinished.
+are skipped as unfinished. To name such a file itself is an error.
 
 Every reader gives a ``position`` column that sorts rows into load order: by file name, then by
 place in the file.
 """
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from inciscope.functions.expressions import named_struct
 from inciscope.operators.rows import spread
+from inciscope.sources import folders
 
 # A gzip file is unpacked by one task. Above this size, its lines are dealt out to be parsed.
 LARGE_GZIP_BYTES = 32 << 20
@@ -23,12 +26,12 @@ LARGE_GZIP_BYTES = 32 << 20
 
 def read_lines(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     source: str | None = None,
     large_gzip_bytes: int = LARGE_GZIP_BYTES,
 ) -> DataFrame:
     """One row per line, blank ones included: source, file_name, line_text and position."""
-    lines = with_line_positions(_describe(_read_text(spark, path), source))
+    lines = _with_line_positions(_describe(_read_text(spark, path), source))
     tasks = lines.rdd.getNumPartitions()
     if tasks > spark.sparkContext.defaultParallelism:
         is_large_gzip = F.col("file_name").endswith(".gz") & (F.col("length") > large_gzip_bytes)
@@ -38,21 +41,20 @@ def read_lines(
     return spread(lines)
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The file_name, length and modification time of every non-empty file. None is opened."""
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    name = _unescape(F.col("_metadata.file_name")).alias("file_name")
-    return files.select(name, "length", F.col("modificationTime").alias("modified_at"))
+def list_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The file_name, path and length of every non-empty file. None is opened."""
+    return _listing(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
 
 
-def stream_lines(
-    spark: SparkSession, folder: str, source: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """The lines of the files in a folder, oldest file first, as a stream.
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`list_files` as a stream of the files that arrive in a folder."""
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    return _listing(file_stream(spark).load(folder, "binaryFile", columns))
 
-    Streams cannot number rows, so pass each batch through `with_line_positions`.
-    """
-    return _describe(file_stream(spark, files_per_batch).text(folder), source)
+
+def exact_path(path: str) -> str:
+    """The path as a glob that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -61,7 +63,7 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def with_line_positions(lines: DataFrame) -> DataFrame:
+def _with_line_positions(lines: DataFrame) -> DataFrame:
     """Add ``position`` to lines that come straight from a scan, before any shuffle.
 
     A task reads each block of a file front to back, so its row counter gives the order within
@@ -87,7 +89,15 @@ def read_documents(spark: SparkSession, path: str, source: str | None = None) ->
     )
 
 
-def _read_text(spark: SparkSession, path: str, wholetext: bool = False) -> DataFrame:
+def _listing(files: DataFrame) -> DataFrame:
+    name = _unescape(F.col("_metadata.file_name")).alias("file_name")
+    return files.select(name, "path", "length")
+
+
+def _read_text(spark: SparkSession, path: str | list[str], wholetext: bool = False) -> DataFrame:
+    is_hidden = isinstance(path, str) and path.rpartition("/")[2].startswith(("_", "."))
+    if is_hidden and folders.exists(spark, path) and folders.is_file(spark, path):
+        raise ValueError(f"Spark skips files whose names start with _ or a dot; rename {path}")
     try:
         return spark.read.text(path, wholetext=wholetext, recursiveFileLookup=True)
     except AnalysisException as error:

@@ -3,6 +3,9 @@
 A table lives in ``<root>/<table>/v<number>``. Appends add files to the current folder. A
 replacement is written to the next folder and takes over only once it is marked complete,
 so a failed run leaves the earlier rows readable. There must be one writer per table at a time.
+
+A few changed rows of a large table go to its change log, ``changes-v<number>``, which reads merge
+in. Once the log has grown, it is folded into a new version.
 """
 
 import re
@@ -19,6 +22,7 @@ from inciscope.operators.rows import cached
 from inciscope.schema import WAREHOUSE_TABLES, Table
 from inciscope.session import run_together
 from inciscope.sources import folders
+from inciscope.sources.change_log import DELETED, SEQUENCE, log_ddl, merged_sql
 
 # Spark's own _SUCCESS would not do: cloud committers remove it while they append.
 _COMPLETE = "_complete"
@@ -26,9 +30,12 @@ _COMPLETE = "_complete"
 # A stream replaces tables batch after batch. It keeps this many of its own versions for readers.
 _OWN_VERSIONS_KEPT = 3
 
-# From this size on, it pays to look at incoming keys first in order not to shuffle a table.
+# From this size on, a batch takes extra steps in order not to shuffle, scan or rewrite a table.
 LARGE_TABLE_BYTES = 64 << 20
 
+# A change log is folded in when it has this share of its table's bytes.
+_FOLD_SHARE = 1 / 8
+
 
 class Warehouse:
     """The tables under ``root``. A table that was never written reads as empty.
@@ -49,22 +56,29 @@ class Warehouse:
         paths = self._paths(table)
         if not paths:
             return _conform(self.spark.range(0).select(), table).limit(0)
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+        rows = self.spark.read.schema(table.ddl).parquet(*paths)
+        if not self._has_log(table):
+            return rows
+        log = self.spark.read.schema(log_ddl(table)).parquet(self._log(table))
+        return self.spark.sql(merged_sql(table, "{rows}", "{log}"), rows=rows, log=log)
 
     @contextmanager
-    def stored_keys(self, table: Table, incoming: DataFrame) -> Iterator[DataFrame]:
-        """Stored keys of the table, among them all that the incoming rows have.
+    def with_stored_keys(
+        self, table: Table, incoming: DataFrame
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The incoming rows, and stored keys of the table, among them all that those rows have.
 
-        An anti join would shuffle a large table's keys even for a small batch. So they are first
-        narrowed to the batch's, which takes only a scan if Spark finds those few enough.
+        An anti join would shuffle a large table's keys even for a small batch. So the batch is
+        computed once, and the stored keys are narrowed to its range and then to its own.
         """
         keys = self.read(table).select(*table.key)
-        if sum(folders.size(self.spark, path) for path in self._paths(table)) < LARGE_TABLE_BYTES:
-            yield keys
+        if not self._is_large(table):
+            yield incoming, keys
             return
-        with cached(incoming.select(*table.key).distinct()) as wanted:
-            wanted.count()
-            yield keys.join(wanted, table.key, "left_semi")
+        with cached(incoming), cached(incoming.select(*table.key).distinct()) as wanted:
+            leading = F.col(table.key[0])
+            low, high = map(F.lit, wanted.agg(F.min(leading), F.max(leading)).first())
+            yield incoming, keys.where(leading.between(low, high)).join(wanted, table.key, "semi")
 
     def last_id(self, table: Table) -> Column:
         """The greatest id in use, as a scalar subquery.
@@ -72,20 +86,19 @@ class Warehouse:
         Ids that other tables point to count even if their row is gone. A new row with such an id
         would inherit the orphans.
         """
-        ids = self.read(table).select("id")
+        ids = self._highest_ids(table, "id")
         for child in WAREHOUSE_TABLES:
             for column, parent in child.parents.items():
                 if parent is table:
-                    ids = ids.union(self.read(child).select(column))
+                    ids = ids.union(self._highest_ids(child, column))
         return greatest_id(ids)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add the rows and return their number. Columns they lack are stored as null."""
-        written = Observation()
-        counted = _conform(rows, table).observe(written, F.count("*").alias("rows"))
-        counted.write.mode("append").parquet(self.location(table))
-        self._refresh_catalog(table)
-        return written.get["rows"]
+        if table.primary_key != "id" and self._has_log(table):
+            # Unlike a generated id, such a key may have been deleted in the log before.
+            return self._log_changes(table, _conform(rows, table).withColumn(DELETED, F.lit(False)))
+        return self._add_files(table, _conform(rows, table), self.location(table))
 
     def insert_new(self, table: Table, rows: DataFrame, repeatable_ids: bool = False) -> int:
         """Of the rows, one per key, append those whose key is not stored; return their number.
@@ -94,7 +107,7 @@ class Warehouse:
         above all in use. For one more shuffle, ``repeatable_ids`` makes them independent of
         how the rows are partitioned.
         """
-        with self.stored_keys(table, rows) as stored:
+        with self.with_stored_keys(table, rows) as (rows, stored):
             new = rows.join(stored, table.key, "left_anti")
             if repeatable_ids:
                 new = with_repeatable_ids(new, table.key, after=self.last_id(table))
@@ -102,11 +115,14 @@ class Warehouse:
                 new = with_serial_ids(new, after=self.last_id(table))
             return self.append(table, new.sortWithinPartitions(*table.key))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make the rows the whole table. They may be computed from the table itself."""
+    def replace(self, table: Table, rows: DataFrame, note: str = "") -> None:
+        """Make the rows the whole table. They may be computed from the table itself.
+
+        ``note`` is a word that stays with them until the table is replaced again.
+        """
         folder = self._folder(table, max(self._versions(table), default=0) + 1)
         _conform(rows, table).write.parquet(folder)
-        folders.make_folder(self.spark, f"{folder}/{_COMPLETE}")
+        folders.make_folder(self.spark, f"{folder}/{_COMPLETE}/{note}")
         self._refresh_catalog(table)
         own = self._own_versions[table.name]
         own.append(folder)
@@ -114,25 +130,44 @@ class Warehouse:
             files, oldest = folders.locate(self.spark, own.pop(0))
             files.delete(oldest, True)
 
-    def upsert(self, table: Table, rows: DataFrame) -> int:
-        """Put the rows, one per key, in the place of stored rows with their key, or add them.
+    def upsert(self, table: Table, rows: DataFrame, deleted: Column | bool = False) -> int:
+        """Put the rows, one per identity, in the place of the stored ones, or add them.
 
-        Returns their number. With no rows, the table is not rewritten.
+        Those for which ``deleted`` holds only take the stored row away. Returns the number of
+        rows. A small table is rewritten, unless there are none; a large one gets just these rows.
         """
-        with cached(_conform(rows, table)) as changes:
+        with cached(_conform(rows.withColumn(DELETED, F.lit(deleted)), table, DELETED)) as changes:
             count = changes.count()
-            if count:
-                others = self.read(table).join(changes, table.key, "left_anti")
-                self.replace(table, others.unionByName(changes))
+            if count and self._is_large(table):
+                self._log_changes(table, changes)
+            elif count:
+                others = self.read(table).join(changes, table.identity, "left_anti")
+                kept = changes.where(~F.col(DELETED)).drop(DELETED)
+                self.replace(table, others.unionByName(kept), self.note(table))
         return count
 
+    def delete(self, table: Table, rows: DataFrame) -> int:
+        """Take the given stored rows away, and return their number."""
+        return self.upsert(table, rows, deleted=True)
+
+    def note(self, table: Table) -> str:
+        """The note that the table was last replaced with."""
+        return "".join(folders.children(self.spark, f"{self.location(table)}/{_COMPLETE}"))
+
+    def version(self, table: Table) -> int:
+        """The number of the table's current version."""
+        for version in reversed(self._versions(table)):
+            if folders.exists(self.spark, f"{self._folder(table, version)}/{_COMPLETE}"):
+                return version
+        return 0
+
     def location(self, table: Table) -> str:
         """The folder that the table's rows are appended to."""
-        return self._folder(table, self._version(table))
+        return self._folder(table, self.version(table))
 
     def superseded(self, table: Table) -> list[str]:
         """The folders of the table's earlier versions, for a retention policy to remove."""
-        current = self._version(table)
+        current = self.version(table)
         return [self._folder(table, old) for old in self._versions(table) if old < current]
 
     def register(self, database: str) -> None:
@@ -154,30 +189,33 @@ class Warehouse:
         run_together(self.spark, *declare)
 
     def _declare(self, database: str, table: Table) -> None:
-        if table in self._base and self._version(table) == 0:
+        if table in self._base and self.version(table) == 0:
             # A catalog table has a single location, and SQL must never write to the base.
             self.replace(table, self.read(table))
         folders.make_folder(self.spark, self.location(table))
-        name = f"{database}.{table.name}"
-        if self.spark.catalog.tableExists(name):
-            self._refresh_catalog(table)
-            return
-        self.spark.sql(
-            f"CREATE TABLE IDENTIFIER({{name}}) ({table.ddl}) USING parquet LOCATION {{folder}}",
-            name=name,
-            folder=self.location(table),
-        )
+        self._describe(f"{database}.{table.name}", table)
 
     def _refresh_catalog(self, table: Table) -> None:
         for database in folders.children(self.spark, f"{self.root}/_databases"):
             name = f"{database}.{table.name}"
             if self._owns(database) and self.spark.catalog.tableExists(name):
-                self.spark.sql(
-                    "ALTER TABLE IDENTIFIER({name}) SET LOCATION {folder}",
-                    name=name,
-                    folder=self.location(table),
-                )
-                self.spark.catalog.refreshTable(name)
+                self._describe(name, table)
+
+    def _describe(self, name: str, table: Table) -> None:
+        """Point a catalog name at the table's folder or, while it has a log, at the merge."""
+        sql = partial(self.spark.sql, name=name, folder=self.location(table))
+        catalog, wanted = self.spark.catalog, "VIEW" if self._has_log(table) else "EXTERNAL"
+        kind = catalog.tableExists(name) and catalog.getTable(name).tableType
+        if kind in ("VIEW", "EXTERNAL") and kind != wanted:
+            sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IDENTIFIER({{name}})")
+        if wanted == "VIEW":
+            rows, log = (f"parquet.`{path}`" for path in (self.location(table), self._log(table)))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {merged_sql(table, rows, log)}")
+        elif kind == wanted:
+            sql("ALTER TABLE IDENTIFIER({name}) SET LOCATION {folder}")
+            catalog.refreshTable(name)
+        else:
+            sql(f"CREATE TABLE IDENTIFIER({{name}}) ({table.ddl}) USING parquet LOCATION {{folder}}")
 
     def _owns(self, database: str) -> bool:
         catalog = self.spark.catalog
@@ -186,8 +224,67 @@ class Warehouse:
             and catalog.getDatabase(database).description == self.root
         )
 
+    def _add_files(self, table: Table, rows: DataFrame, folder: str) -> int:
+        highest, written = self._id_marks(table), Observation()
+        measures = (F.greatest(F.max(name), F.lit(old)).alias(name) for name, old in highest.items())
+        rows.observe(written, F.count("*").alias("rows"), *measures).write.parquet(folder, "append")
+        self._refresh_catalog(table)
+        self._mark_ids(table, {name: written.get[name] for name in highest})
+        return written.get["rows"]
+
+    def _log_changes(self, table: Table, changes: DataFrame) -> int:
+        log = self._log(table)
+        # Every write adds files, so their number tells later changes from earlier ones.
+        sequence = F.lit(len(folders.children(self.spark, log)))
+        count = self._add_files(table, changes.withColumn(SEQUENCE, sequence), log)
+        if folders.size(self.spark, log) > _FOLD_SHARE * self._bytes(table):
+            self.replace(table, self.read(table), self.note(table))
+        return count
+
+    def _highest_ids(self, table: Table, column: str) -> DataFrame:
+        """Values of an id column, among them its greatest. A large table is scanned only once."""
+        if not self._is_large(table):
+            return self.read(table).select(column)
+        highest = self._id_marks(table)
+        if column not in highest:
+            ever_stored = self.spark.read.schema(table.ddl).parquet(*self._paths_with_log(table))
+            names = {table.primary_key, *table.parents}
+            measures = (F.zeroifnull(F.max(name)).alias(name) for name in names)
+            highest = ever_stored.agg(*measures).first().asDict()
+            self._mark_ids(table, highest)
+        return self.spark.range(highest[column], highest[column] + 1, numPartitions=1)
+
+    def _id_marks(self, table: Table) -> dict[str, int]:
+        if not folders.exists(self.spark, f"{self.root}/{table.name}/_highest"):
+            return {}
+        marks = (mark.split("=") for mark in folders.children(self.spark, self._marks(table)))
+        return {column: int(value) for column, value in marks}
+
+    def _mark_ids(self, table: Table, highest: Mapping[str, int]) -> None:
+        for column, value in highest.items():
+            folders.make_folder(self.spark, f"{self._marks(table)}/{column}={value}")
+
+    def _marks(self, table: Table) -> str:
+        """Marks are filed by the table's size, so a write that left none makes the old ones void."""
+        return f"{self.root}/{table.name}/_highest/v{self.version(table)}-{self._bytes(table)}"
+
+    def _bytes(self, table: Table) -> int:
+        return sum(folders.size(self.spark, path) for path in self._paths_with_log(table))
+
+    def _paths_with_log(self, table: Table) -> list[str]:
+        return self._paths(table) + ([self._log(table)] if self._has_log(table) else [])
+
+    def _is_large(self, table: Table) -> bool:
+        return self._bytes(table) > LARGE_TABLE_BYTES
+
+    def _log(self, table: Table) -> str:
+        return f"{self.root}/{table.name}/changes-v{self.version(table)}"
+
+    def _has_log(self, table: Table) -> bool:
+        return any(name[0] not in "._" for name in folders.children(self.spark, self._log(table)))
+
     def _paths(self, table: Table) -> list[str]:
-        version = self._version(table)
+        version = self.version(table)
         base = [self._base[table]] if version == 0 and table in self._base else []
         folder = self._folder(table, version)
         return [*base, folder] if folders.exists(self.spark, folder) else base
@@ -199,18 +296,13 @@ class Warehouse:
         names = folders.children(self.spark, f"{self.root}/{table.name}")
         return sorted(int(name[1:]) for name in names if re.fullmatch(r"v\d+", name))
 
-    def _version(self, table: Table) -> int:
-        for version in reversed(self._versions(table)):
-            if folders.exists(self.spark, f"{self._folder(table, version)}/{_COMPLETE}"):
-                return version
-        return 0
 
-
-def _conform(rows: DataFrame, table: Table) -> DataFrame:
+def _conform(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
     present = set(rows.columns)
     return rows.selectExpr(
         *(
             f"CAST({f'`{name}`' if name in present else 'NULL'} AS {kind}) AS `{name}`"
             for name, kind in table.columns.items()
-        )
+        ),
+        *extra,
     )

@@ -4,6 +4,8 @@ Each stream takes any streaming DataFrame as input. By default it follows the ta
 before it appends to, so a run handles only what is new since the last.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,11 +14,12 @@ from inciscope.functions.impact import CONFIDENCE_THRESHOLD
 from inciscope.functions.names import DEFAULT_NAME_RULES, NameRules
 from inciscope.jobs.classify import classify_names
 from inciscope.jobs.parse import merge_records
-from inciscope.jobs.rate import rerated
-from inciscope.operators.scoring import Scorer, dictionary_names, pending_names
-from inciscope.schema import EMISSIONS, INGREDIENTS, RATINGS, RAW_PRODUCTS
+from inciscope.jobs.rate import products_using, rerate
+from inciscope.operators.scoring import Scorer, dictionary_names
+from inciscope.schema import EMISSIONS, INGREDIENTS, LINKS, PRODUCTS, RAW_PRODUCTS
+from inciscope.sources.scratch import materialize
 from inciscope.sources.warehouse import Warehouse
-from inciscope.streaming.runner import follow, start
+from inciscope.streaming.runner import follow, start, still_current
 
 
 def stream_parse(
@@ -28,7 +31,7 @@ def stream_parse(
     """Parse landed records into products, a growing dictionary and links."""
 
     def merge(batch: DataFrame) -> None:
-        merge_records(warehouse, batch, rules)
+        merge_records(warehouse, still_current(warehouse, RAW_PRODUCTS, batch), rules)
 
     rows = follow(warehouse, RAW_PRODUCTS) if raw is None else raw
     return start(warehouse, "parse", rows, merge, every)
@@ -44,8 +47,10 @@ def stream_classify(
     """Classify dictionary entries, skipping those that have a stored result."""
 
     def classify(batch: DataFrame) -> None:
-        with warehouse.stored_keys(EMISSIONS, dictionary_names(batch)) as done:
-            classify_names(warehouse, pending_names(batch, done), scorer, threshold)
+        names = dictionary_names(still_current(warehouse, INGREDIENTS, batch)).distinct()
+        with warehouse.with_stored_keys(EMISSIONS, names) as (names, done):
+            pending = names.join(done, "ingredient_id", "left_anti")
+            classify_names(warehouse, pending, scorer, threshold)
 
     rows = follow(warehouse, INGREDIENTS) if ingredients is None else ingredients
     return start(warehouse, "classify", rows, classify, every)
@@ -54,23 +59,35 @@ def stream_classify(
 def stream_ratings(
     warehouse: Warehouse, classifications: DataFrame | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """After each batch of classifications, rerate the products that it touches.
+    """After each batch, rerate the products that it touches, by the stored policy.
 
-    Classifications from outside the warehouse are stored first. An ingredient keeps its first
-    one, so one that is sent again counts once. A new product whose ingredients were all classified
-    before is not touched; the batch job `rate` picks it up.
+    By default the stream follows the stored classifications, links and products, so a new product
+    is rated even if all its ingredients were classified long ago. Classifications from outside the
+    warehouse are stored first. An ingredient keeps its first one, so one that is sent again counts
+    once.
     """
 
-    def rerate(arrived: DataFrame) -> None:
-        with rerated(warehouse, arrived, warehouse.read(EMISSIONS)) as ratings:
-            warehouse.upsert(RATINGS, ratings)
+    def rerate_changes(batch: DataFrame) -> None:
+        changes = materialize(batch.distinct())
+        labelled, linked, listed = (
+            still_current(warehouse, table, changes) for table in (EMISSIONS, LINKS, PRODUCTS)
+        )
+        touched = linked.select("product_id").union(listed.select("id"))
+        if not labelled.isEmpty():
+            touched = touched.union(products_using(warehouse, labelled).select("product_id"))
+        rerate(warehouse, touched)
 
     def store_and_rerate(batch: DataFrame) -> None:
         result = F.struct("created_at", "estimated_impact", "confidence_score", "method")
-        firsts = batch.groupBy("ingredient_id").agg(F.min(result).alias("first"))
+        firsts = materialize(batch.groupBy("ingredient_id").agg(F.min(result).alias("first")))
         warehouse.insert_new(EMISSIONS, firsts.select("ingredient_id", "first.*"))
-        rerate(firsts)
-
-    if classifications is None:
-        return start(warehouse, "ratings", follow(warehouse, EMISSIONS), rerate, every)
-    return start(warehouse, "outside_ratings", classifications, store_and_rerate, every)
+        rerate(warehouse, products_using(warehouse, firsts))
+
+    if classifications is not None:
+        return start(warehouse, "outside_ratings", classifications, store_and_rerate, every)
+    keys = (
+        follow(warehouse, table).drop(*table.columns.keys() - {key})
+        for table, key in ((EMISSIONS, "ingredient_id"), (LINKS, "product_id"), (PRODUCTS, "id"))
+    )
+    changed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), keys)
+    return start(warehouse, "catalog_ratings", changed, rerate_changes, every)

@@ -1,54 +1,44 @@
 """Landing and monitoring dump lines as they arrive."""
 
-import logging
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from inciscope.functions.expressions import start_of_hour
 from inciscope.jobs.ingest import land_lines
 from inciscope.operators import feed
-from inciscope.operators.rows import spread
-from inciscope.schema import FEED_HEALTH, RAW_PRODUCTS
+from inciscope.operators.numbering import in_chunks
+from inciscope.schema import FEED_HEALTH, LANDED_FILES
 from inciscope.session import setting
-from inciscope.sources.dumps import list_files, stream_lines, with_line_positions
+from inciscope.sources.dumps import exact_path, read_lines, stream_files
 from inciscope.sources.warehouse import Warehouse
 from inciscope.streaming.runner import start
 
-log = logging.getLogger(__name__)
+FILES_PER_BATCH = 1000
 
 
 def stream_ingest(
     warehouse: Warehouse,
     folder: str,
     source: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> StreamingQuery:
     """Land the dump files that arrive in a folder, committing batch by batch.
 
-    Waiting files land in name order, whatever ``files_per_batch`` is. Spark cuts batches by
-    modification time, so a backlog whose times do not follow its names is taken as one batch. The
-    raw table itself remembers which codes have landed; the stream holds no state.
+    Spark would cut batches by modification time, so the stream only discovers files. They land in
+    name order, ``files_per_batch`` at a time, and ``landed_files`` records each finished batch so
+    that a restart goes on after it. The raw table itself remembers which codes have landed.
     """
-    if files_per_batch and not _waiting_in_name_order(warehouse, folder):
-        log.warning("The files in %s did not arrive in name order; batches are not limited", folder)
-        files_per_batch = None
-    lines = stream_lines(warehouse.spark, folder, source, files_per_batch)
-
-    def land(batch: DataFrame) -> None:
-        land_lines(warehouse, spread(with_line_positions(batch)))
-
-    return start(warehouse, "ingest", lines, land, every)
 
+    def land(arrived: DataFrame) -> None:
+        waiting = arrived.join(warehouse.read(LANDED_FILES), "path", "left_anti")
+        for files in in_chunks(waiting, ["file_name", "path"], files_per_batch):
+            if paths := [exact_path(file.path) for file in files.collect()]:
+                land_lines(warehouse, read_lines(warehouse.spark, paths, source))
+                warehouse.append(LANDED_FILES, files)
 
-def _waiting_in_name_order(warehouse: Warehouse, folder: str) -> bool:
-    landed = warehouse.read(RAW_PRODUCTS).select("file_name").distinct()
-    waiting = list_files(warehouse.spark, folder).join(landed, "file_name", "left_anti")
-    # One row per file: no more than the listing that Spark keeps in memory anyway.
-    previous = F.lag("modified_at").over(Window.orderBy("file_name"))
-    return waiting.withColumn("previous", previous).where("previous >= modified_at").isEmpty()
+    return start(warehouse, "ingest", stream_files(warehouse.spark, folder), land, every)
 
 
 def stream_feed_health(

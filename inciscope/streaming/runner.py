@@ -3,11 +3,14 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from inciscope.schema import Table
 from inciscope.sources import folders
+from inciscope.sources.change_log import DELETED, log_ddl
 from inciscope.sources.dumps import file_stream
+from inciscope.sources.scratch import temporary_intermediates
 from inciscope.sources.warehouse import Warehouse
 
 
@@ -19,9 +22,31 @@ def stream_table(
 
 
 def follow(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The rows that are appended to a table. Restart the stream if the table is replaced."""
-    folders.make_folder(warehouse.spark, warehouse.location(table))
-    return stream_table(warehouse.spark, table, warehouse.location(table))
+    """The rows that are added to a table or changed, and all rows of each new version of it.
+
+    Pass each batch through `still_current`.
+    """
+    folder = f"{warehouse.root}/{table.name}"
+    folders.make_folder(warehouse.spark, folder)
+    files = file_stream(warehouse.spark).option("ignoreMissingFiles", True)
+    version = F.regexp_extract("_metadata.file_path", r"v(\d+)/[^/]+$", 1).cast("int")
+    return (
+        files.schema(log_ddl(table))
+        .parquet(folder)
+        .where(f"{DELETED} IS NOT TRUE")
+        .select(*table.columns, version.alias(f"_{table.name}_version"))
+    )
+
+
+def still_current(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
+    """The rows that `follow` took from this table, less those of versions since replaced.
+
+    A batch that did not come from `follow` is left as it is.
+    """
+    version = f"_{table.name}_version"
+    if version not in batch.columns:
+        return batch
+    return batch.where(F.col(version) >= warehouse.version(table)).drop(version)
 
 
 def start(
@@ -36,9 +61,14 @@ def start(
 
     It works off what has arrived and stops. With ``every``, such as ``"5 minutes"``, it goes on.
     """
+
+    def write(batch: DataFrame, _: int) -> None:
+        with temporary_intermediates(warehouse.spark):
+            write_batch(batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(lambda batch, _: write_batch(batch))
+        rows.writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .outputMode(output_mode)
         .trigger(**trigger)

@@ -28,11 +28,17 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "ware house"))
 
 
+@pytest.fixture
+def large_tables(monkeypatch):
+    """Has every stored table treated as a large one."""
+    monkeypatch.setattr("inciscope.sources.warehouse.LARGE_TABLE_BYTES", 0)
+
+
 @pytest.fixture(params=["small_tables", "large_tables"])
-def any_table_size(request, monkeypatch):
-    """Runs a test twice: the second time, every stored table is treated as a large one."""
+def any_table_size(request):
+    """Runs a test twice, the second time with `large_tables`."""
     if request.param == "large_tables":
-        monkeypatch.setattr("inciscope.sources.warehouse.LARGE_TABLE_BYTES", 0)
+        request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")

@@ -113,16 +113,18 @@ def interrupted_at(warehouse, table, after_write=False):
     """Within the block, a write to the table ends the run, just before it or just after it."""
 
     def guard(write):
-        def guarded(target, rows):
-            outcome = write(target, rows) if after_write or target is not table else None
+        def guarded(target, *rest):
+            outcome = write(target, *rest) if after_write or target is not table else None
             if target is table:
                 raise Interrupted(table.name)
             return outcome
 
         return guarded
 
-    warehouse.append, warehouse.replace = guard(warehouse.append), guard(warehouse.replace)
+    writes = ("append", "replace", "_log_changes")
+    vars(warehouse).update({name: guard(getattr(warehouse, name)) for name in writes})
     try:
         yield
     finally:
-        del warehouse.append, warehouse.replace
+        for name in writes:
+            delattr(warehouse, name)

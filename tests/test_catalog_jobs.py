@@ -1,4 +1,5 @@
 from collections import Counter
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -106,11 +107,13 @@ def test_parsing_completes_after_a_stop_between_writes(spark, odd_dir, parsed, t
     assert contents(warehouse) == contents(parsed)
 
 
-def test_a_limit_parses_the_lowest_ids(warehouse):
+def test_a_limit_parses_the_earliest_rows_and_then_the_lowest_codes(warehouse):
     assert parse(warehouse, limit=2) == ParseSummary(0, 0, 0, 0)
-    store(warehouse, {RAW_PRODUCTS: [(n, "s", f"c{n}", '{"product_name":"A"}') for n in (9, 2, 5)]})
+    landed = [(1, "a", 2026), (2, "d", 2025), (3, "c", 2025), (4, "b", 2025)]
+    rows = [(n, "s", code, '{"product_name":"A"}', datetime(year, 1, 1)) for n, code, year in landed]
+    store(warehouse, {RAW_PRODUCTS: rows})
     parse(warehouse, limit=2)
-    assert_rows(warehouse.read(PRODUCTS).select("code"), [("c2",), ("c5",)])
+    assert_rows(warehouse.read(PRODUCTS).select("code"), [("b",), ("c",)])
 
 
 def test_syncing_flags_changes_only_the_flag_and_only_once(spark, odd_dir):

@@ -68,6 +68,11 @@ def test_a_missing_path_or_unknown_format_is_an_error(warehouse, tmp_path):
         ingest(warehouse, str(tmp_path), file_format="xml")
 
 
+def test_a_named_file_that_spark_would_skip_is_an_error(warehouse, tmp_path):
+    with pytest.raises(ValueError, match="_a.jsonl"):
+        ingest(warehouse, write_dump(tmp_path / "_a.jsonl", ['{"code":"1"}']))
+
+
 def test_documents_land_element_by_element(warehouse, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()
