@@ -3,13 +3,12 @@
 They take time about linear in the text, however many spans it has.
 """
 
-import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from inciscope.functions.expressions import bind, named_struct
+from inciscope.functions.expressions import bind, named_struct, running
 
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
@@ -27,7 +26,7 @@ def matches(text: Column, pattern: Column) -> Column:
     def located(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
-        spans = F.zip_with(values, _running(steps, F.size(values), operator.add), span)
+        spans = F.zip_with(values, running(steps, F.size(values)), span)
         return F.when(F.size(values) > 0, spans).otherwise(F.array())
 
     return bind(F.regexp_extract_all(text, pattern, 0), located)
@@ -53,20 +52,7 @@ def splice(text: Column, spans: Column, replacement: Callable[[Column], Column])
         rest = between(F.element_at(reaches, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    reaches = _running(F.transform(spans, lambda span: span["end"]), F.size(spans), F.greatest)
+    reaches = running(F.transform(spans, lambda span: span["end"]), F.size(spans), F.greatest)
     # With four bytes to a character, a part is cut out without counting through all before it.
     spliced = bind(F.encode(text, "UTF-32"), lambda wide: bind(reaches, lambda r: rebuilt(wide, r)))
     return F.when(F.size(spans) > 0, spliced).otherwise(text)
-
-
-def _running(numbers: Column, size: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each number combined with all before it, in passes that double their reach."""
-
-    def widen(totals: Column, level: Column) -> Column:
-        reach = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(
-            totals,
-            lambda total, index: F.coalesce(combine(total, F.get(totals, index - reach)), total),
-        )
-
-    return F.aggregate(F.sequence(F.lit(0), F.log2(size).cast("int")), numbers, widen)
