@@ -149,7 +149,7 @@ def _chunks(corpus: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
                 ]
             )
 
-    return corpus.mapInArrow(cut, "doc_id bigint, text string, chunk bigint").dropna()
+    return corpus.mapInArrow(cut, "doc_id bigint, text string, chunk bigint")
 
 
 def _seams(chunks: DataFrame, tokenizer: Tokenizer, chunk_chars: int, overlap: int) -> DataFrame:

@@ -96,13 +96,14 @@ def assemble_sequences(placements: DataFrame, encoded: DataFrame, pad_id: int) -
     ``token_ids`` padded to the capacity.
     """
     ids = F.slice("token_ids", F.col("token_start").cast("int") + 1, F.col("n_tokens"))
+    part = F.struct("offset", "doc_id", ids.alias("ids"))
     parts, tokens = F.col("parts"), F.flatten("parts.ids")
     padding = F.array_repeat(F.lit(pad_id), F.col("capacity") - F.size(tokens))
     return (
         placements.where(F.col("sequence_id").isNotNull())
         .join(encoded.select("doc_id", "token_ids"), "doc_id")
         .groupBy("sequence_id", "capacity")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", ids.alias("ids")))).alias("parts"))
+        .agg(F.sort_array(F.collect_list(part)).alias("parts"))
         .select(
             "sequence_id",
             "capacity",

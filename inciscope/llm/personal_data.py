@@ -36,8 +36,10 @@ _GIVEN = "(?:" + "|".join(_ALL_GIVEN) + ")"
 _TITLE = "(?:" + "|".join(TITLES) + r")\.? "
 _SURNAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# The first test is a cheap one that spares most words the lists.
 _PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}(?:{_TITLE}|(?={_GIVEN} \p{{Lu}}\p{{Ll}}|{_GIVEN} \p{{Lu}}'))"
+    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}"
+    rf"(?:{_TITLE}|(?={_GIVEN} \p{{Lu}}['\p{{Ll}}]))"
     rf"((?:{_GIVEN} ){{0,3}}{_SURNAME}){_END}"
 )
 

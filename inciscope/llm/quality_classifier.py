@@ -43,7 +43,7 @@ _STEP_SIZE = 0.1
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic model with one weight per edge of the `FEATURES`, and the class prior it assumed."""
+    """A logistic model with one weight per edge of the `FEATURES`, and its class prior."""
 
     bias: float
     weights: tuple[float, ...]
@@ -60,7 +60,7 @@ class QualityModel:
 def classify_quality(
     docs: DataFrame, positives: DataFrame, min_score: float = MIN_SCORE, prior: float | None = None
 ) -> DataFrame:
-    """Learn from the ``doc_id`` values in ``positives`` and score every row, reading the texts once.
+    """Learn from the ``doc_id`` values in ``positives`` and score every row, in one pass.
 
     Returns ``doc_id``, ``score`` and ``accepted``. A score depends on the text alone.
 
@@ -75,7 +75,7 @@ def classify_quality(
 def fit_quality_model(
     statistics: DataFrame, positives: DataFrame, prior: float | None = None
 ) -> QualityModel:
-    """Fit on the `text_statistics` of a corpus. ``prior`` is its share of good documents, if known."""
+    """Fit on the `text_statistics` of a corpus. ``prior`` is its share of good texts, if known."""
     reached = _edges_reached()
     cell = functools.reduce(operator.add, (bit * (1 << place) for place, bit in enumerate(reached)))
     trusted = positives.select(F.col("doc_id").cast("bigint"), F.lit(1).alias("trusted")).distinct()

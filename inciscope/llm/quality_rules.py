@@ -49,7 +49,8 @@ def apply_quality_rules(
             features, firsts = _features(words, buckets)
             total = words.per_text(firsts, shared.value[features])
             mean = total / np.maximum(words.per_text(firsts), 1)
-            yield pa.record_batch({"doc_id": block["doc_id"], **count_all(words), "log_ratio": mean})
+            counts = count_all(words)
+            yield pa.record_batch({"doc_id": block["doc_id"], **counts, "log_ratio": mean})
 
     judged = corpus.mapInArrow(judge, f"doc_id bigint, {STATISTICS_DDL}, log_ratio double")
     n_words = F.col("n_words")

@@ -66,10 +66,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded with the 50k byte-level vocabulary and decoded again."""
     tokenizer = Tokenizer.load()
+    written_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return decode(encode(read_documents(spark, data_dir), tokenizer), tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(written_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -123,7 +124,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     embeddings = read_table(spark, data_dir, "embeddings")
     items = embeddings.select("vec_id", F.transform("embedding", fixed_point).alias("vector"))
-    return top_k_inner_products(items.where(F.col("vec_id") % 100 == 0), items, 10, skip_own_id=True)
+    asked = items.where(F.col("vec_id") % 100 == 0)
+    return top_k_inner_products(asked, items, 10, skip_own_id=True)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

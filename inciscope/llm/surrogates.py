@@ -72,12 +72,12 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     taken = waiting.select("kind", F.col("entity").alias("surrogate"))
     drawn = _draw(hashlib.sha256(key.encode()).hexdigest())
     # A value that is taken has no entity, and so comes before all new claims to it.
-    first_claim = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("entity")) == 1
+    rivals = Window.partitionBy("kind", "surrogate").orderBy("entity")
     for attempt in range(_MAX_DRAWS):
         claims = waiting.withColumn("attempt", F.lit(attempt)).select("kind", "entity", drawn)
         judged = materialize(
             claims.unionByName(taken, allowMissingColumns=True)
-            .withColumn("granted", first_claim)
+            .withColumn("granted", F.row_number().over(rivals) == 1)
             .where(F.col("entity").isNotNull())
         )
         assigned.append(judged.where("granted").drop("granted"))
@@ -110,11 +110,13 @@ def _replacements(corpus: DataFrame, key: str) -> DataFrame:
 
 def _rotation(key: str) -> Column:
     """A map from each given name to the next of its list, in an order that the key decides."""
+
+    def keyed(name: str) -> bytes:
+        return hmac.digest(key.encode(), name.encode(), "sha256")
+
     following = {}
     for names in GIVEN_NAMES.values():
-        order = sorted(
-            names.lower().split(), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256")
-        )
+        order = sorted(names.lower().split(), key=keyed)
         following |= zip(order, order[1:] + order[:1])
     return F.map_from_arrays(F.lit(list(following)), F.lit(list(following.values())))
 
@@ -132,14 +134,16 @@ def _draw(secret: str) -> Column:
 
         def octet(digits: Column, place: Column) -> Column:
             width = F.when(widening == 0, F.length(digits)).otherwise(0)
-            lowest, choices = (F.get(F.lit(by), width) for by in ([0, 0, 10, 100], [256, 10, 90, 156]))
+            lowest = F.get(F.lit([0, 0, 10, 100]), width)
+            choices = F.get(F.lit([256, 10, 90, 156]), width)
             return (lowest + F.pmod(F.xxhash64(seed, place), choices)).cast("string")
 
+        address = F.array_join(F.transform(F.split(entity, r"\."), octet), ".")
         number = F.concat(F.left(entity, F.lit(1)), _redrawn(F.substr(entity, F.lit(2)), seed))
         return (
             F.when(kind == "email", word(r"\.[^.]+$"))
             .when(kind == "surname", word(_GENDERED_ENDING))
-            .when(kind == "ip_address", F.array_join(F.transform(F.split(entity, r"\."), octet), "."))
+            .when(kind == "ip_address", address)
             .when(kind == "card", bind(number, lambda digits: _with_check_digit(digits, entity)))
             .otherwise(number)
         )
@@ -190,5 +194,6 @@ def _in_style_of(value: Column, kind: Column, surrogate: Column) -> Column:
         is_capital = F.substr(value, place + 1, F.lit(1)).rlike(r"\p{Lu}")
         return F.when(is_capital, F.upper(new)).otherwise(new)
 
-    grouped, cased = F.transform(F.split(value, ""), digit), F.transform(F.split(surrogate, ""), letter)
+    grouped = F.transform(F.split(value, ""), digit)
+    cased = F.transform(F.split(surrogate, ""), letter)
     return F.array_join(F.when(kind.isin(*NUMBER_KINDS), grouped).otherwise(cased), "")

@@ -15,7 +15,7 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 class Words:
     """All words of a string column in reading order.
 
-    ``hashes``, ``lengths`` (in bytes) and ``rows`` have one entry per word, ``counts`` one per text.
+    ``hashes``, ``lengths`` (in bytes) and ``rows`` are by word, and ``counts`` is by text.
     """
 
     def __init__(self, column: pa.Array):

@@ -67,7 +67,8 @@ def base_counts(text):
     lines = [line for line in text.split("\n") if _WORD.search(line)]
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     copies = Counter(windows)
-    repeats = len({i + k for i, window in enumerate(windows) if copies[window] > 1 for k in range(5)})
+    starts = [start for start, window in enumerate(windows) if copies[window] > 1]
+    repeats = len({start + step for start in starts for step in range(5)})
     return (
         len(words),
         sum(map(len, words)),
@@ -95,7 +96,7 @@ def near_duplicates(texts, size):
                 component |= dict.fromkeys(joined, joined)
         for shingle in own:
             holders[shingle].append(doc)
-    return [(doc, len(sets[doc]), min(mates), doc == min(mates)) for doc, mates in component.items()]
+    return [(doc, len(sets[doc]), min(kin), doc == min(kin)) for doc, kin in component.items()]
 
 
 def top_k(queries, items, k, skip_own_id=False):

@@ -37,7 +37,8 @@ def test_base_counts_on_awkward_texts(spark):
     parts = ["a b ", "a", "A", " ", "\n", "\r\n", "\t", "\x0b", "\x0c", "\x1c", " ", "\x00", "é😀"]
     parts += ["#<", "|", "abcdefgh", "abcdefghi ", "one two three four five "]
     texts = {doc: "".join(dice.choices(parts, k=dice.randint(0, 40))) for doc in range(1500)}
-    texts |= {-1: prose(1, 200_000) + " " + prose(1, 50), -2: "x" * 600_000, -3: "a " * 5, -4: "a " * 6}
+    texts |= {-1: prose(1, 200_000) + " " + prose(1, 50), -2: "x" * 600_000}
+    texts |= {-3: "a " * 5, -4: "a " * 6}
     repeats = "one two three four five "
     texts |= {-5: repeats * 2 + prose(2, 40), -6: repeats * 2 + prose(2, 39)}
     judged = apply_quality_rules(corpus(spark, texts), corpus(spark, []))
@@ -52,7 +53,7 @@ def test_the_log_ratio_agrees_with_unhashed_counts(spark):
         return [*text.split(), *zip(text.split(), text.split()[1:])]
 
     texts, trusted = {1: "a b a b c", 2: "x x x y", 3: "c", 4: "a x"}, {7: "a b c a", 8: "b c"}
-    raw, good = (Counter(n for text in side.values() for n in ngrams(text)) for side in (texts, trusted))
+    raw, good = (Counter(sum(map(ngrams, side.values()), [])) for side in (texts, trusted))
     share = good.total() / raw.total()
     ratios = {ngram: math.log((good[ngram] + 1) / ((raw[ngram] - 1) * share + 1)) for ngram in raw}
     means = [(doc, sum(map(ratios.get, ngrams(t))) / len(ngrams(t))) for doc, t in texts.items()]
@@ -112,6 +113,7 @@ def test_the_classifier_query_is_accurate_on_labels_that_it_never_sees(spark, sa
     assert all(row.predicted == (row.score >= 0.3) for row in found.values())
 
     flipped = [label ^ (doc in unseen) for doc, label in labels.items()]
-    pq.write_table(pa.table({"doc_id": list(labels), "quality": flipped}), tmp_path / "labels.parquet")
+    relabelled = pa.table({"doc_id": list(labels), "quality": flipped})
+    pq.write_table(relabelled, tmp_path / "labels.parquet")
     shutil.copy(f"{sample_dir}/documents.parquet", tmp_path)
     assert by_id(queries.quality_scores(spark, str(tmp_path))) == found

@@ -6,7 +6,16 @@ import pytest
 from inciscope.llm import queries
 from inciscope.llm.suffix_dedup import anchors, remove_repeats
 from tests.llm import by_hand
-from tests.llm.support import FRAGMENTED, ODD_DOCUMENTS, ODD_ROWS, by_id, column, corpus, prose, sha256
+from tests.llm.support import (
+    FRAGMENTED,
+    ODD_DOCUMENTS,
+    ODD_ROWS,
+    by_id,
+    column,
+    corpus,
+    prose,
+    sha256,
+)
 from tests.support import assert_rows, settings
 
 

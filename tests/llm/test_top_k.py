@@ -21,7 +21,8 @@ def skewed(count):
     """Vectors of very unequal length, most of which lies in a few directions."""
     dice = np.random.default_rng(9)
     rotation = np.linalg.qr(dice.normal(size=(12, 12)))[0]
-    return dice.normal(size=(count, 12)) * 0.6 ** np.arange(12) * dice.lognormal(2, 1, (count, 1)) @ rotation
+    lengths = dice.lognormal(2, 1, (count, 1))
+    return (lengths * dice.normal(size=(count, 12)) * 0.6 ** np.arange(12)) @ rotation
 
 
 @pytest.mark.parametrize("kind, dtype", [("bigint", int), ("double", float)])
