@@ -4,9 +4,10 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the snapshot fol
 ``documents`` and their ``labels``. All but the last return the columns that they were given, with
 ``n_chars`` brought up to date where a text changed.
 
-Null and empty texts pass every stage but the first, which scores them like any other. From the
-second stage on, rows without an id are left out and rows that share an id are one document. An
-empty table gives an empty one.
+Null and empty texts pass every stage but the first, which scores them like any other. Texts of any
+length are processed whole, and ties go to the smaller id. The first and fourth stages pass on rows
+without an id and repeated rows; the others leave out the former and take rows that share an id as
+one document. Extra columns pass through untouched, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +81,7 @@ def _opened(docs: DataFrame) -> DataFrame:
 
 
 def _closed(edited: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs`` again, from `_opened` rows that say whether their text ``changed``."""
+    """The columns of ``docs`` again, from `_opened` rows that say if their text ``changed``."""
     columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
