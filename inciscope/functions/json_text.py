@@ -103,12 +103,16 @@ def _map_pieces(text: Column, convert: Callable[[Column, Column, Column], Column
         steps = F.transform(
             pieces, lambda piece: F.when(piece.endswith("[") | piece.endswith("{"), 1).otherwise(-1)
         )
-        return bind(
-            running(steps, F.size(pieces)),
-            lambda depths: F.transform(
-                pieces,
-                lambda piece, n: convert(piece, F.coalesce(F.get(depths, n - 1), F.lit(0)), depths[n]),
-            ),
-        )
+
+        def between(depths: Column) -> Column:
+            return F.transform(
+                pieces, lambda piece, n: convert(piece, _at(depths, n - 1), _at(depths, n))
+            )
+
+        return bind(running(steps, F.size(pieces)), between)
 
     return bind(matches(text, _UP_TO_A_BRACKET), converted)
+
+
+def _at(depths: Column, index: Column) -> Column:
+    return F.coalesce(F.get(depths, index), F.lit(0))

@@ -35,8 +35,8 @@ def merge_variant_spellings(warehouse: Warehouse) -> DataFrame:
     """Merge names with the same normal form into the oldest, and move their links to it.
 
     Returns the links afterwards, each with the number of ``merged_links`` it stands for. The
-    dictionary is replaced last, so a run that stops early finds the same merges again. Stored ratings
-    are recomputed.
+    dictionary is replaced last, so a run that stops early finds the same merges again. Stored
+    ratings are recomputed.
     """
     survivors = materialize(surviving_ids(warehouse.read(INGREDIENTS)))
     links = warehouse.read(LINKS)

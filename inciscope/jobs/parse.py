@@ -31,7 +31,7 @@ class ParseSummary:
 def parse(
     warehouse: Warehouse, limit: int = 0, rules: NameRules = DEFAULT_NAME_RULES
 ) -> ParseSummary:
-    """Parse the raw table, or for a trial its first ``limit`` rows by time and code; 0 means all."""
+    """Parse the raw table, or just its first ``limit`` rows by time and code; 0 means all."""
     if limit < 0:
         raise ValueError("limit must not be negative")
     raw = warehouse.read(RAW_PRODUCTS)

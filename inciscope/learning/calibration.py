@@ -70,7 +70,7 @@ def _cell(confidence: Column) -> Column:
 
 
 def _pooled(steps: DataFrame) -> DataFrame:
-    """Within each partition, pool adjacent steps until their agreement rises from each to the next."""
+    """Within each partition, pool adjacent steps until agreement rises from each to the next."""
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rising = []

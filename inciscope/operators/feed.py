@@ -167,11 +167,11 @@ def numbered_errors(lines: DataFrame) -> DataFrame:
     """
     file = ["file_name", "file_id", "source"]
     block = F.struct(*file, "block_start").alias("block")
-    is_error = F.col("status") == MALFORMED
+    error = F.when(F.col("status") == MALFORMED, F.struct("counter", "line_text"))
     summary = materialize(
         screen_lines(lines)
         .select("position.*", "source", "line_text", "status")
-        .groupBy(*file, "block_start", F.when(is_error, F.struct("counter", "line_text")).alias("error"))
+        .groupBy(*file, "block_start", error.alias("error"))
         .agg(F.min("counter").alias("first_counter"), F.count("*").alias("lines"))
     )
     lines_so_far = F.sum(F.sum("lines")).over(Window.partitionBy(*file).orderBy("block_start"))

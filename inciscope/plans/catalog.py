@@ -33,7 +33,8 @@ def parse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_product_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update a rated catalog to its products' later landed versions; returns what changed."""
-    warehouse = Snapshot(spark, data_dir).branch(RAW_PRODUCTS, PRODUCTS, INGREDIENTS, LINKS, EMISSIONS)
+    data = Snapshot(spark, data_dir)
+    warehouse = data.branch(RAW_PRODUCTS, PRODUCTS, INGREDIENTS, LINKS, EMISSIONS)
     rate(warehouse)
     return revise.apply_product_updates(warehouse)
 
@@ -41,7 +42,7 @@ def apply_product_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def cascade_deletes(
     spark: SparkSession, data_dir: str, withdrawn_source: str = "label_scans"
 ) -> DataFrame:
-    """Delete one source's products and all invalid names from a rated catalog; returns the losses."""
+    """Delete a source's products and invalid names from a rated catalog; returns the losses."""
     data = Snapshot(spark, data_dir)
     warehouse = data.branch(PRODUCTS, INGREDIENTS, LINKS, EMISSIONS)
     rate(warehouse)

@@ -215,7 +215,8 @@ class Warehouse:
             sql("ALTER TABLE IDENTIFIER({name}) SET LOCATION {folder}")
             catalog.refreshTable(name)
         else:
-            sql(f"CREATE TABLE IDENTIFIER({{name}}) ({table.ddl}) USING parquet LOCATION {{folder}}")
+            layout = f"({table.ddl}) USING parquet"
+            sql(f"CREATE TABLE IDENTIFIER({{name}}) {layout} LOCATION {{folder}}")
 
     def _owns(self, database: str) -> bool:
         catalog = self.spark.catalog
@@ -226,7 +227,7 @@ class Warehouse:
 
     def _add_files(self, table: Table, rows: DataFrame, folder: str) -> int:
         highest, written = self._id_marks(table), Observation()
-        measures = (F.greatest(F.max(name), F.lit(old)).alias(name) for name, old in highest.items())
+        measures = (F.greatest(F.max(key), F.lit(old)).alias(key) for key, old in highest.items())
         rows.observe(written, F.count("*").alias("rows"), *measures).write.parquet(folder, "append")
         self._refresh_catalog(table)
         self._mark_ids(table, {name: written.get[name] for name in highest})
@@ -265,7 +266,7 @@ class Warehouse:
             folders.make_folder(self.spark, f"{self._marks(table)}/{column}={value}")
 
     def _marks(self, table: Table) -> str:
-        """Marks are filed by the table's size, so a write that left none makes the old ones void."""
+        """Marks are filed by the table's size, so a write that left none voids the old ones."""
         return f"{self.root}/{table.name}/_highest/v{self.version(table)}-{self._bytes(table)}"
 
     def _bytes(self, table: Table) -> int:

@@ -11,10 +11,10 @@ LABEL_PREFIXES = "ingredients?|ingrédients?|inci|fr"
 # Words that mark packaging text, written out so that a typing error in the library's list shows.
 PACKAGING_KEYWORDS = (
     "fabriqué, made in, responsable, distributeur, tel, tél, apply, massant, usage, mode d'emploi, "
-    "external, enfants, parabens, alcohol, silicone, vaseline, paraffin, www., septona, providence, "
-    "bouskoura, exports, crème, krem, crema, hydratante, producdtor, производител, дистрибутор, "
-    "beneficios, consideraciones, puede causar, irritación, sana s.a, ste flower, hatrielle, loguy, "
-    "prd, exp, batch, ingredien"
+    "external, enfants, parabens, alcohol, silicone, vaseline, paraffin, www., septona, "
+    "providence, bouskoura, exports, crème, krem, crema, hydratante, producdtor, производител, "
+    "дистрибутор, beneficios, consideraciones, puede causar, irritación, sana s.a, ste flower, "
+    "hatrielle, loguy, prd, exp, batch, ingredien"
 ).split(", ")
 
 MALFORMED = object()

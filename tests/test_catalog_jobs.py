@@ -110,7 +110,8 @@ def test_parsing_completes_after_a_stop_between_writes(spark, odd_dir, parsed, t
 def test_a_limit_parses_the_earliest_rows_and_then_the_lowest_codes(warehouse):
     assert parse(warehouse, limit=2) == ParseSummary(0, 0, 0, 0)
     landed = [(1, "a", 2026), (2, "d", 2025), (3, "c", 2025), (4, "b", 2025)]
-    rows = [(n, "s", code, '{"product_name":"A"}', datetime(year, 1, 1)) for n, code, year in landed]
+    record = '{"product_name":"A"}'
+    rows = [(n, "s", code, record, datetime(year, 1, 1)) for n, code, year in landed]
     store(warehouse, {RAW_PRODUCTS: rows})
     parse(warehouse, limit=2)
     assert_rows(warehouse.read(PRODUCTS).select("code"), [("b",), ("c",)])

@@ -50,7 +50,8 @@ def test_mutated_lines_are_judged_as_by_the_standard(spark, keys):
 
 
 def test_mutated_documents_give_their_objects_as_written(spark):
-    found = lines_of(spark, mutated_lines(4000)).select("line_text", document_objects(F.col("line_text")))
+    bodies = lines_of(spark, mutated_lines(4000))
+    found = bodies.select("line_text", document_objects(F.col("line_text")))
     for body, objects in found.collect():
         assert (objects is None) == (by_hand.load(body) is by_hand.MALFORMED), body
         expected = [item if isinstance(item, dict) else None for item in by_hand.elements(body)]
@@ -75,7 +76,8 @@ def test_length_and_depth_never_make_a_line_malformed(spark):
 
 def test_outsized_records_are_parsed_and_too_deep_a_blend_is_an_error(spark):
     blend = '{"text":"Aqua","ingredients":[' * 520 + "]}" * 520
-    deep = frame(spark, RAW_PRODUCTS, [(7, "s", "7", '{"product_name":"A","ingredients":[%s]}' % blend)])
+    record = '{"product_name":"A","ingredients":[%s]}' % blend
+    deep = frame(spark, RAW_PRODUCTS, [(7, "s", "7", record)])
     assert_rows(ingredient_mentions(deep).select("inci_name"), [("Aqua",)])
     with pytest.raises(PySparkException, match="Raw product 7 nests over"):
         flatten_blends(deep)

@@ -62,7 +62,7 @@ def test_cascade_deletes(spark, data_dir):
     products, ingredients, links, emissions = (read_rows(data_dir, t) for t in TABLES[1:])
     valid = {row.id for row in ingredients if by_hand.verdict(row.inci_name) == "valid"}
     deleted = {row.id for row in products if row.source == "label_scans"}
-    kept = [link for link in links if link.ingredient_id in valid and link.product_id not in deleted]
+    kept = [row for row in links if row.ingredient_id in valid and row.product_id not in deleted]
     had, has = (Counter(link.product_id for link in rows) for rows in (links, kept))
     flagged = [
         SimpleNamespace(id=row.id, has_ingredients=has[row.id] > 0 and row.has_ingredients)

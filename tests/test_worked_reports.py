@@ -58,7 +58,8 @@ TABLES = {
         (7, "Talc", "sourcing", None, 0.5, 0.5, LATE),
     ],
     schema.IMPORTED_DICTIONARY: [
-        (row, name, row) for row, name in enumerate([None, "", "a", "B", "c", "d", "e"] * 2 + ["a", "A"])
+        (row, name, row)
+        for row, name in enumerate([None, "", "a", "B", "c", "d", "e"] * 2 + ["a", "A"])
     ],
 }
 
@@ -71,7 +72,9 @@ EXPECTED = {
     ],
     "impact_by_dimension": [
         ("brand", "A", 2, 2, 2.25, 0.0, 50.0, 50.0),
-        *[("brand", "B", *ONE_MEDIUM), ("brand", "C", *ONE_MEDIUM), ("category", "Soap", *ONE_MEDIUM)],
+        ("brand", "B", *ONE_MEDIUM),
+        ("brand", "C", *ONE_MEDIUM),
+        ("category", "Soap", *ONE_MEDIUM),
         ("brand", "D", 1, 0, None, None, None, None),
     ],
     "impact_cube": [
