@@ -3,11 +3,12 @@
 The pruning is that of Li et al., "FEXIPRO: Fast and Exact Inner Product Retrieval in Recommender
 Systems" (SIGMOD 2017). Items are visited by falling length, and a query stops once the product of
 the lengths cannot reach its k-th score. Before that, a partial sum over the leading singular
-directions plus a Cauchy-Schwarz bound on the rest rules most items out. Only what is left is scored.
+directions plus a Cauchy-Schwarz bound on the rest rules most items out. The others are scored.
 """
 
+import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from inciscope.llm.arrays import run_starts
+from inciscope.operators.numbering import with_place
+from inciscope.sources.scratch import materialize
 
 # The share of the items' squared length that the partial sums cover.
 _HEAD_ENERGY = 0.8
@@ -36,8 +39,11 @@ def top_k_inner_products(
     """Each query's ``k`` best items, or all if there are fewer; ties go to the smaller id.
 
     Both inputs have ``vec_id`` and ``vector``. Returns ``query_id``, ``rank`` from 1, ``vec_id``
-    and ``score``, which is an exact integer if both hold integers. Every block of about
-    ``block_queries`` queries meets every shard of about ``shard_items`` items in a task of its own.
+    and ``score``, which is an exact integer if both hold integers.
+
+    The items are sorted by length into shards of ``shard_items``, and a task scans one shard for a
+    block of about ``block_queries`` queries. The longest shard goes first. Its results give each
+    query a floor for all other shards, and items too short for every floor are never shuffled.
 
     Rows without an id or vector take no part, nor do vectors with a null or non-finite component or
     a squared length beyond the score's type. Short vectors count as padded with zeros. Of rows that
@@ -47,38 +53,63 @@ def top_k_inner_products(
         raise ValueError("k must be positive")
     elements = (side.schema["vector"].dataType.elementType for side in (queries, items))
     number = "bigint" if all(isinstance(kind, IntegralType) for kind in elements) else "double"
-    queries, items = (_usable(side, number) for side in (queries, items))
-    (n_queries, query_width), (n_items, item_width) = (
-        side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, items)
-    )
-    basis = _leading_directions(items, max(query_width or 1, item_width or 1))
-    blocks = max(math.ceil(n_queries / block_queries), 1)
-    shards = max(math.ceil(n_items / shard_items), 1)
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = scan(Vectors(block, basis), Vectors(shard, basis), k, skip_own_id)
+    queries = materialize(_usable(queries, number))
+    by_length = with_place(_usable(items, number), [F.desc("length"), "vec_id"], "place")
+    shard = ((F.col("place") - 1) / shard_items).cast("int")
+    items = materialize(by_length.withColumn("shard", shard).drop("place"))
+    width = queries.union(items.drop("shard")).agg(F.max(F.size("vector"))).first()[0]
+    basis = _leading_directions(items, width or 1)
+
+    def scan_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
+        asking = Vectors(block, basis)
+        floors = block["floor"].fill_null(-np.inf).to_numpy()[asking.order]
+        found = scan(asking, Vectors(shard, basis), floors, k, skip_own_id)
         return pa.table(found, names=["query_id", "vec_id", "score"])
 
-    tasks = min(blocks * shards * 2, int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    query_tiles, item_tiles = (
-        side.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        .repartition(tasks, "block", "shard")
-        .groupBy("block", "shard")
-        for side, own, parts, other, copies in (
-            (queries, "block", blocks, "shard", shards),
-            (items, "shard", shards, "block", blocks),
-        )
-    )
+    search = functools.partial(_in_tiles, scan_tile, number, block_queries)
+    unbounded = queries.withColumn("floor", F.lit(None).cast("double"))
+    found = materialize(search(unbounded, items.where("shard = 0")))
+    kth_score = F.when(F.count("*") == k, F.min("score")).cast("double")
+    floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score.alias("floor"))
+    bounded = materialize(queries.join(floors, "vec_id", "left"))
+    needed = F.coalesce(F.try_divide("floor", "length"), F.lit(-math.inf))
+    can_reach = F.col("length") * (1 + _SLACK) >= bounded.select(F.min(needed)).scalar()
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        query_tiles.cogroup(item_tiles)
-        .applyInArrow(search, f"query_id bigint, vec_id bigint, score {number}")
+        found.union(search(bounded, items.where((F.col("shard") > 0) & can_reach)))
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
 
 
+def _in_tiles(
+    scan_tile: Callable[[pa.Table, pa.Table], pa.Table],
+    number: str,
+    block_queries: int,
+    queries: DataFrame,
+    items: DataFrame,
+) -> DataFrame:
+    """Let every block of the queries meet every shard of the items."""
+    ddl = f"query_id bigint, vec_id bigint, score {number}"
+    first, last = items.agg(F.min("shard"), F.max("shard")).first()
+    if first is None:
+        return queries.limit(0).selectExpr("vec_id query_id", "vec_id", f"{number}(0) score")
+    blocks = queries.count() // block_queries + 1
+    shards = F.explode(F.sequence(F.lit(first), F.lit(last)))
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    # Tiles are small and slow, so an explicit count keeps Spark from merging them by their bytes.
+    most = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(2 * blocks * (last - first + 1), most)
+    asking, offered = (
+        side.repartition(tasks, "block", "shard").groupBy("block", "shard")
+        for side in (
+            queries.withColumn("block", block).withColumn("shard", shards),
+            items.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
+        )
+    )
+    return asking.cogroup(offered).applyInArrow(scan_tile, ddl)
+
+
 class Vectors:
     """Rows by falling length. The inner product of two rows of ``bounds`` is at least their own.
 
@@ -86,18 +117,21 @@ class Vectors:
     """
 
     def __init__(self, rows: pa.Table, basis: np.ndarray):
-        ids, values = rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks(), len(basis))
+        ids = rows["vec_id"].to_numpy()
+        values = _matrix(rows["vector"].combine_chunks(), len(basis))
         lengths = np.linalg.norm(values, axis=1) * (1 + _SLACK)
-        order = np.lexsort((ids, -lengths))
+        self.order = order = np.lexsort((ids, -lengths))
         self.ids, self.values, self.lengths = ids[order], values[order], lengths[order]
         head = self.values @ basis
         rest = np.sqrt(np.maximum(self.lengths**2 - (head**2).sum(axis=1), 0))
         self.bounds = np.column_stack([head, rest])
 
 
-def scan(queries: Vectors, items: Vectors, k: int, skip_own_id: bool) -> list[np.ndarray]:
-    """The query id, item id and score of each query's best ``k`` among these items."""
-    floors = np.full(len(queries.ids), -np.inf)
+def scan(
+    queries: Vectors, items: Vectors, floors: np.ndarray, k: int, skip_own_id: bool
+) -> list[np.ndarray]:
+    """The query id, item id and score of each query's best ``k`` items that reach its floor."""
+    floors = floors.copy()
     best = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, items.values.dtype)]
     start = 0
     while start < len(items.ids):
@@ -141,6 +175,7 @@ def _usable(rows: DataFrame, number: str) -> DataFrame:
         rows.where(F.col("vec_id").isNotNull() & (squared < limit))
         .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
         .agg(F.max(vector).alias("vector"))
+        .withColumn("length", F.sqrt(squared))
     )
 
 
