@@ -46,6 +46,13 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, stop - start)
 
 
+def row_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """Where each run of rows with equal keys begins."""
     differs = np.ones(len(keys[0]), bool)

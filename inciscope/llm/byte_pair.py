@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inciscope.llm.arrays import joined_bytes, list_array, text_blocks
+from inciscope.llm.arrays import joined_bytes, list_array, row_blocks, text_blocks
 from inciscope.llm.corpus import one_row_per_id, texts
 
 # The pre-token pattern of the 50k byte-level vocabularies.
@@ -116,10 +116,8 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
 
     def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _DECODE_ROWS):
-                block = batch.slice(start, _DECODE_ROWS)
-                yield block.append_column("decoded", tokenizer.decode(block["token_ids"]))
+        for block in row_blocks(batches, _DECODE_ROWS):
+            yield block.append_column("decoded", tokenizer.decode(block["token_ids"]))
 
     rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("token_ids").cast("array<int>"))
     return rows.mapInArrow(concatenate, "doc_id bigint, token_ids array<int>, decoded binary")
