@@ -33,8 +33,9 @@ _OWN_VERSIONS_KEPT = 3
 # From this size on, a batch takes extra steps in order not to shuffle, scan or rewrite a table.
 LARGE_TABLE_BYTES = 64 << 20
 
-# A change log is folded in when it has this share of its table's bytes.
+# A change log is folded in when it has this share of its table's bytes, or this many files.
 _FOLD_SHARE = 1 / 8
+_FOLD_FILES = 10_000
 
 
 class Warehouse:
@@ -166,9 +167,11 @@ class Warehouse:
         return self._folder(table, self.version(table))
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders of the table's earlier versions, for a retention policy to remove."""
+        """The folders of the table's earlier versions and logs, for a retention policy."""
         current = self.version(table)
-        return [self._folder(table, old) for old in self._versions(table) if old < current]
+        earlier = {f"{kind}{old}" for kind in ("v", "changes-v") for old in range(current)}
+        home = f"{self.root}/{table.name}"
+        return [f"{home}/{name}" for name in folders.children(self.spark, home) if name in earlier]
 
     def register(self, database: str) -> None:
         """Declare the six main tables in a catalog database, and keep it current on later writes.
@@ -236,9 +239,9 @@ class Warehouse:
     def _log_changes(self, table: Table, changes: DataFrame) -> int:
         log = self._log(table)
         # Every write adds files, so their number tells later changes from earlier ones.
-        sequence = F.lit(len(folders.children(self.spark, log)))
-        count = self._add_files(table, changes.withColumn(SEQUENCE, sequence), log)
-        if folders.size(self.spark, log) > _FOLD_SHARE * self._bytes(table):
+        files = self._log_files(table)
+        count = self._add_files(table, changes.withColumn(SEQUENCE, F.lit(files)), log)
+        if files >= _FOLD_FILES or folders.size(self.spark, log) > _FOLD_SHARE * self._bytes(table):
             self.replace(table, self.read(table), self.note(table))
         return count
 
@@ -282,7 +285,10 @@ class Warehouse:
         return f"{self.root}/{table.name}/changes-v{self.version(table)}"
 
     def _has_log(self, table: Table) -> bool:
-        return any(name[0] not in "._" for name in folders.children(self.spark, self._log(table)))
+        return self._log_files(table) > 0
+
+    def _log_files(self, table: Table) -> int:
+        return sum(name[0] not in "._" for name in folders.children(self.spark, self._log(table)))
 
     def _paths(self, table: Table) -> list[str]:
         version = self.version(table)
