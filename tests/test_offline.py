@@ -2,6 +2,7 @@ import csv
 import random
 import re
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 
@@ -14,9 +15,9 @@ from inciscope.jobs.offline import (
     load_results,
 )
 from inciscope.operators.scoring import LexiconScorer
-from inciscope.schema import EMISSIONS, LEXICON, RATINGS
+from inciscope.schema import EMISSIONS, LEXICON, LINKS, RATINGS
 from inciscope.sources.csv_files import append_csv, read_csv, write_csv
-from tests.support import assert_rows, frame, store
+from tests.support import Interrupted, assert_rows, frame, settings, store
 
 
 def write_by_hand(path, *rows):
@@ -132,6 +133,37 @@ def test_an_offline_run_resumes_from_the_first_proper_labels(workspace, scorer,
     assert_rows(scores(workspace), [(10, 2.2)])
 
 
+def test_a_failed_offline_run_keeps_its_chunks_in_file_order(workspace, scorer, tmp_path):
+    scored = []
+
+    def score(names):
+        scored.extend(row.inci_name for row in names.collect())
+        if scored[2:] == ["NA"]:
+            raise Interrupted
+        return scorer.score(names)
+
+    def stored_ids():
+        return sorted(row["ingredient_id"] for row in read_by_hand(tmp_path / EMISSIONS.name))
+
+    failing_once = SimpleNamespace(score=score, method="stub")
+    with pytest.raises(Interrupted):
+        classify_offline(workspace, failing_once, chunk_size=1)
+    assert stored_ids() == ["1", "3"]
+    classify_offline(workspace, failing_once, chunk_size=1)
+    assert stored_ids() == ["1", "3", "4"]
+    assert [name[:4] for name in scored] == ["Musk", "Aqua", "NA", "NA"]
+
+
+@pytest.mark.parametrize(("last", "cell"), [("rank", 1), ("remark", "two\nlines")])
+def test_a_links_file_is_split_over_tasks_unless_it_may_hold_text(spark, tmp_path, last, cell):
+    rows = ([product, cell] for product in range(2000))
+    write_by_hand(tmp_path / f"{LINKS.name}.csv", ["product_id", last], *rows)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        links = CsvFolder(spark, str(tmp_path)).read(LINKS, {"product_id": "bigint"})
+        assert (links.rdd.getNumPartitions() > 1) == (last == "rank")
+        assert_rows(links, zip(range(2000)))
+
+
 def test_loading_results_replaces_both_tables(warehouse, tmp_path):
     store(warehouse, {EMISSIONS: [(99, "low")], RATINGS: [(99, "low")]})
     emissions = write_by_hand(
