@@ -126,16 +126,24 @@ class _ExactLinks(_SketchLinks):
         others = super().__call__(row, others)
         if not len(others):
             return others
-        sets, held = self._numbered_sets
+        sets, shareable, held = self._numbered_sets
+        most = np.minimum(shareable[row], shareable[others])
+        others = others[self._reaches(most, self.sizes[row] + self.sizes[others] - most)]
         held[sets[row]] = True
         shared = np.array([np.count_nonzero(held[sets[other]]) for other in others])
         held[sets[row]] = False
         return others[self._reaches(shared, self.sizes[row] + self.sizes[others] - shared)]
 
     @functools.cached_property
-    def _numbered_sets(self) -> tuple[list[np.ndarray], np.ndarray]:
-        """The sets with the tile's shingles numbered from 0, and a cleared flag for each number."""
+    def _numbered_sets(self) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Each set's shingles as numbers from 0, how many those are, and a cleared flag per number.
+
+        Shingles that only one set of the tile holds are left out. So texts that differ around a
+        common template are told apart by their counts alone.
+        """
         blocks = text_blocks([self.tile])
         sets = [found for block in blocks for found in self.similarity.shingle_sets(block["text"])]
-        distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-        return np.split(numbers, np.cumsum(self.sizes)[:-1]), np.zeros(len(distinct), bool)
+        shingles = np.unique_all(np.concatenate(sets))
+        numbered = np.split(shingles.inverse_indices, np.cumsum(self.sizes)[:-1])
+        shared = [numbers[shingles.counts[numbers] > 1] for numbers in numbered]
+        return shared, np.array(list(map(len, shared))), np.zeros(len(shingles.values), bool)

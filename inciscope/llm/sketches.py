@@ -51,7 +51,11 @@ class Similarity:
 
     @property
     def max_odd_bits(self) -> float:
-        """The greatest population count of an XOR that a true link can plausibly have."""
+        """The greatest population count of an XOR that a true link can plausibly have.
+
+        With k samples in n bits, a count of z estimates the similarity as
+        1 + n / (4k) * ln(1 - 2z / n). This is the count at the threshold, plus a safety margin.
+        """
         share = self.min_percent / 100
         differing = 2 * self.samples * (1 - share)
         unflipped = math.exp(-2 * differing / self.sketch_bits)
