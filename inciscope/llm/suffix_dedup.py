@@ -5,7 +5,8 @@ start only at anchors, which the bytes around them choose: equal strings get equ
 two are over a quarter of the threshold apart (Kempa and Kociumaka, "String Synchronizing Sets",
 STOC 2019). The phrase from one anchor to the next serves as a letter.
 
-1. Suffixes are sorted by their first phrase, and ranked.
+1. Suffixes are sorted by their first phrase, and ranked. The middle of a long periodic run is left
+   out: its strings repeat for certain, and each also occurs at the run's beginning.
 2. Each rank is paired with the one 1, 2, 4, ... phrases on. Spark sorts the pairs and they are
    ranked anew. A suffix leaves when its rank is unique, or when its next doubling would pass the
    threshold (Dementiev et al., "Better External Memory Suffix Array Construction", 2008).
@@ -49,7 +50,8 @@ _SEGMENT_BYTES = 1 << 16
 
 # A suffix is ranked by its bytes from ``start`` to ``end``. It is the first anchor of ``strings``
 # strings, the earliest of which begins ``lead`` bytes before it. It takes ``depth`` doublings.
-_SUFFIX_DDL = "doc_id bigint, start int, end int, lead int, strings int, depth int"
+# If it opens a long periodic run, ``run`` is the length of that.
+_SUFFIX_DDL = "doc_id bigint, start int, end int, lead int, strings int, depth int, run int"
 _VERDICT = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "open_string": pa.binary()}
 )
@@ -121,7 +123,12 @@ def _whole_characters(part: Column) -> Column:
 
 def _repeated_spans(corpus: DataFrame, geometry: _Geometry) -> DataFrame:
     corpus = corpus.where(F.octet_length("text") >= geometry.length)
-    margins = materialize(_margins(corpus, _tied_suffixes(corpus, geometry), geometry))
+    levels = list(_doublings(corpus, geometry))
+    finished = (
+        ranked.where((F.col("depth") == level) & (F.col("strings") > 0)).drop("run")
+        for level, ranked in enumerate(levels)
+    )
+    margins = materialize(_margins(corpus, functools.reduce(DataFrame.union, finished), geometry))
     verdicts = materialize(
         _sorted_by(margins, "rank", "depth").mapInArrow(
             functools.partial(_compare_margins, geometry.length),
@@ -130,25 +137,29 @@ def _repeated_spans(corpus: DataFrame, geometry: _Geometry) -> DataFrame:
     )
     undecided = verdicts.where(F.col("open_string").isNotNull())
     met_twice = undecided.groupBy("open_string").count().where(F.col("count") > 1).drop("count")
-    repeats = verdicts.where(F.col("open_string").isNull())
-    return _merged(repeats.unionByName(lookup(undecided, met_twice, "open_string")))
+    repeats = (
+        verdicts.where(F.col("open_string").isNull()),
+        lookup(undecided, met_twice, "open_string"),
+        levels[0].where(F.col("run") > 0).withColumn("end", F.col("start") + F.col("run")),
+    )
+    spans = (found.select("doc_id", "start", "end") for found in repeats)
+    return _merged(functools.reduce(DataFrame.union, spans))
 
 
-def _tied_suffixes(corpus: DataFrame, geometry: _Geometry) -> DataFrame:
-    """Prefix doubling: the suffixes that still share their ``rank`` after their last doubling."""
+def _doublings(corpus: DataFrame, geometry: _Geometry) -> Iterator[DataFrame]:
+    """The suffixes that share their ``rank`` with another after 0, 1, 2, ... doublings."""
     pairs = corpus.mapInArrow(
         functools.partial(_first_phrases, geometry), f"{_SUFFIX_DDL}, left bigint, right bigint"
     )
     in_text = Window.partitionBy("doc_id").orderBy("start")
-    finished = []
     for level in itertools.count():
         ranked = materialize(
             _sorted_by(pairs, "left", "right").mapInArrow(_rerank, f"{_SUFFIX_DDL}, rank bigint")
         )
-        finished.append(ranked.where((F.col("depth") == level) & (F.col("strings") > 0)))
+        yield ranked
         goes_on = F.col("depth") > level
         if ranked.where(goes_on).isEmpty():
-            return functools.reduce(DataFrame.unionByName, finished)
+            return
         # If a suffix in between has left as unique, this is not the adjoining one. The doubled
         # prefix then holds a unique string and leaves as well.
         ahead = F.lead(F.struct("start", "end", "rank"), 1 << level).over(in_text)
@@ -198,19 +209,42 @@ def _first_phrases(
         last_anchor = np.minimum(start + geometry.reach, text_end) - geometry.context
         view = data.tobytes()
         digests = [xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(start.tolist(), end.tolist())]
-        halves = np.frombuffer(b"".join(digests), np.int64)
+        halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+        runs, needed = _periodic_runs(halves, row, start, end, geometry)
         numbers = {
             "start": start - text_start,
             "end": end - text_start,
             "lead": start - earliest,
             "strings": np.maximum(np.minimum(start, text_end - geometry.length) + 1 - earliest, 0),
             "depth": np.log2(np.searchsorted(places, last_anchor, "right") - 1 - phrases),
+            "run": runs,
         }
         yield pa.record_batch(
             {"doc_id": block["doc_id"].take(row)}
             | {name: values.astype(np.int32) for name, values in numbers.items()}
-            | {"left": halves[0::2], "right": halves[1::2]}
-        )
+            | {"left": halves[:, 0], "right": halves[:, 1]}
+        ).filter(needed)
+
+
+def _periodic_runs(
+    digests: np.ndarray, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, geometry: _Geometry
+) -> tuple[np.ndarray, np.ndarray]:
+    """The length of the long periodic run that each phrase opens, and the phrases still needed.
+
+    Such a run has up to two anchors in every period, so each phrase equals the next but one. If it
+    holds a string and two periods, all its strings repeat. Those of the first period are kept whole
+    to stand for the others, and so are those that reach beyond the run.
+    """
+    runs, needed = np.zeros(len(rows), np.int64), np.ones(len(rows), bool)
+    echoes = (digests[2:] == digests[:-2]).all(axis=1) & (rows[2:] == rows[:-2])
+    for first, stop in np.flatnonzero(np.diff(echoes, prepend=False, append=False)).reshape(-1, 2):
+        begin, period, end = starts[first], starts[first + 2] - starts[first], ends[stop + 1]
+        if end - begin >= geometry.length + 2 * period:
+            runs[first] = end - begin
+            ranked_up_to = begin + period + geometry.reach - geometry.context
+            middle = np.searchsorted(starts, [ranked_up_to, end - geometry.length])
+            needed[middle[0] : middle[1]] = False
+    return runs, needed
 
 
 def _rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
