@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inciscope.functions.expressions import bind, named_struct
+from inciscope.functions.expressions import bind
 from inciscope.llm.arrays import (
     BLOCK_BYTES,
     ODD_MULTIPLIER,
@@ -46,7 +46,7 @@ from inciscope.operators.joins import lookup
 from inciscope.sources.scratch import materialize
 
 _GRAM = 8
-_SEGMENT_BYTES = 1 << 16
+_SEGMENT_BYTES = 1 << 12
 
 # A suffix is ranked by its bytes from ``start`` to ``end``. It is the first anchor of ``strings``
 # strings, the earliest of which begins ``lead`` bytes before it. It takes ``depth`` doublings.
@@ -280,27 +280,18 @@ def _margins(corpus: DataFrame, tied: DataFrame, geometry: _Geometry) -> DataFra
         size = geometry.gap + _SEGMENT_BYTES + geometry.length
         return F.transform(numbers, lambda segment: F.substring(data, origin(segment) + 1, size))
 
-    def margin(data: Column, suffix: Column) -> Column:
-        def part(start: Column, end: Column) -> Column:
-            return F.substring(data, start - origin(F.col("segment")) + 1, end - start)
+    def part(start: Column, end: Column) -> Column:
+        return F.substring("data", start - origin(F.col("segment")) + 1, end - start)
 
-        earliest = suffix["start"] - suffix["lead"]
-        last_end = earliest + suffix["strings"] - 1 + geometry.length
-        outside = F.concat(part(earliest, suffix["start"]), part(suffix["end"], last_end))
-        kept = {name: suffix[name] for name in ("rank", "depth", "lead", "strings")}
-        return named_struct(start=earliest, margin=outside, **kept)
-
-    segment = (F.col("start") / _SEGMENT_BYTES).cast("int").alias("segment")
-    wanted = tied.groupBy("doc_id", segment).agg(
-        F.collect_list(F.struct(*tied.drop("doc_id").columns)).alias("suffixes")
-    )
     cut = F.posexplode_outer(bind(F.col("text").cast("binary"), segments)).alias("segment", "data")
-    in_order = F.sort_array("suffixes")
-    margins = bind(F.col("data"), lambda data: F.transform(in_order, lambda s: margin(data, s)))
+    start, end = F.col("start"), F.col("end")
+    earliest = start - F.col("lead")
+    last_end = earliest + F.col("strings") - 1 + geometry.length
     return (
-        corpus.select("doc_id", cut)
-        .join(wanted.hint("merge"), ["doc_id", "segment"])
-        .select("doc_id", F.inline_outer(margins))
+        tied.withColumn("segment", (start / _SEGMENT_BYTES).cast("int"))
+        .join(corpus.select("doc_id", cut).hint("merge"), ["doc_id", "segment"])
+        .withColumn("margin", F.concat(part(earliest, start), part(end, last_end)))
+        .select("rank", "depth", "doc_id", earliest.alias("start"), "lead", "strings", "margin")
     )
 
 
