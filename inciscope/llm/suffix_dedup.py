@@ -38,6 +38,7 @@ from inciscope.llm.arrays import (
     eight_bytes,
     joined_bytes,
     mix,
+    row_blocks,
     run_starts,
     text_blocks,
 )
@@ -47,6 +48,8 @@ from inciscope.sources.scratch import materialize
 
 _GRAM = 8
 _SEGMENT_BYTES = 1 << 12
+# A task spells out the strings of this many suffixes at a time.
+_COMPARED_ROWS = 2500
 
 # A suffix is ranked by its bytes from ``start`` to ``end``. It is the first anchor of ``strings``
 # strings, the earliest of which begins ``lead`` bytes before it. It takes ``depth`` doublings.
@@ -301,7 +304,7 @@ def _compare_margins(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator
     A run at either end of a batch may go on elsewhere. It also reports each of its distinct
     strings once, as an ``open_string`` that repeats if another part of the run reports it too.
     """
-    for batch in filter(len, batches):
+    for batch in row_blocks(batches, _COMPARED_ROWS):
         ranks, depths = batch["rank"].to_numpy(), batch["depth"].to_numpy()
         doc_ids, starts, *shape = (
             batch[name].to_numpy(zero_copy_only=False).tolist()
@@ -313,8 +316,8 @@ def _compare_margins(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             repeated = _repeated_strings(Counter(variants[first:stop]))
             for row in range(first, stop):
                 if steps := repeated[variants[row]]:
-                    start = starts[row]
-                    verdicts.append((doc_ids[row], start + steps[0], start + steps[-1] + length, None))
+                    start, end = starts[row] + steps[0], starts[row] + steps[-1] + length
+                    verdicts.append((doc_ids[row], start, end, None))
             if first == 0 or stop == len(batch):
                 holders = {variants[row]: row for row in range(first, stop)}
                 places = {
