@@ -25,6 +25,7 @@ from inciscope.sources.scratch import materialize
 Linker = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 
 _ANY_SIDE = -1
+_EDGES_PER_TASK = 500_000
 
 
 def linked_components(members: DataFrame, linker: Linker, tile_weight: int) -> DataFrame:
@@ -91,7 +92,23 @@ def _block_pairs(members: DataFrame) -> DataFrame:
 
 
 def _components(edges: DataFrame) -> DataFrame:
-    return connected_components(edges).withColumnRenamed("node", "doc_id")
+    """Each task first flattens its own edges, which spares the distributed search some passes."""
+    edges = materialize(edges)
+    dealt = edges.repartition(edges.count() // _EDGES_PER_TASK + 1)
+    stars = dealt.mapInArrow(_as_stars, edges.schema)
+    return connected_components(stars).withColumnRenamed("node", "doc_id")
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges that connect the same documents, each straight to the smallest that it reaches."""
+    ends = np.hstack([np.zeros((2, 0), np.int64), *(batch.columns for batch in batches)])
+    ids, numbered = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(ids))
+    while np.diff(joined := np.sort(roots[numbered], axis=0), axis=0).any():
+        np.minimum.at(roots, joined[1], joined[0])
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    yield pa.record_batch({"doc_id": ids, "root": ids[roots]})
 
 
 def _forests(rows: DataFrame, linker: Linker) -> DataFrame:
