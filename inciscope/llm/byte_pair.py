@@ -28,6 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A boundary this near to a chunk's end may depend on characters that the chunk lacks.
 _LOOKAHEAD = 4
 _DECODE_ROWS = 256
+_DECODE_BATCH_BYTES = 8 << 20
 
 
 class Tokenizer:
@@ -113,7 +114,10 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     The bytes need not be valid UTF-8, as a token may hold part of a character. Each input row gives
     one row. A null list, a null id and an id outside the vocabulary give no bytes.
+
+    Ids are bulkier than their text, so this lowers the session's size limit for Arrow batches.
     """
+    encoded.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _DECODE_BATCH_BYTES)
 
     def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_blocks(batches, _DECODE_ROWS):
