@@ -5,19 +5,19 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the snapshot fol
 ``n_chars`` brought up to date where a text changed.
 
 Null and empty texts pass every stage but the first, which scores them like any other. Texts of any
-length are processed whole, and ties go to the smaller id. The first and fourth stages pass on rows
-without an id and repeated rows; the others leave out the former and take rows that share an id as
-one document. Extra columns pass through untouched, and an empty table gives an empty one.
+length are processed whole, and ties go to the smaller id. The first and fourth stages judge each
+row by its text, whatever its id; the others leave out rows without an id and take rows that share
+one as one document. Extra columns pass through untouched, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inciscope.llm.byte_pair import Tokenizer, count_tokens
-from inciscope.llm.corpus import broadcast_if_few, run_steps
+from inciscope.llm.corpus import run_steps
 from inciscope.llm.near_dedup import drop_near_duplicates
 from inciscope.llm.packing import pack_sequences
-from inciscope.llm.quality_classifier import classify_quality
+from inciscope.llm.quality_classifier import drop_low_quality
 from inciscope.llm.secret_scan import redact_secrets, scan_secrets
 from inciscope.llm.suffix_dedup import remove_repeats
 from inciscope.llm.tables import good_ids, held_out, read_documents
@@ -29,9 +29,7 @@ MIN_REPEAT_BYTES = 250
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scores = classify_quality(docs, good_ids(spark, sf_dir).where(~held_out()))
-    rejected = scores.where(~F.col("accepted")).select("doc_id")
-    return docs.join(broadcast_if_few(rejected), "doc_id", "left_anti")
+    return drop_low_quality(docs, good_ids(spark, sf_dir).where(~held_out()))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,7 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _opened(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text``, and all other columns as ``others``, safe from an operator's own."""
-    others = (docs[f"`{name}`"] for name in docs.columns if name != "text")
+    others = (docs[f"`{name.replace('`', '``')}`"] for name in docs.columns if name != "text")
     return docs.select("doc_id", "text", F.struct(*others).alias("others"))
 
 

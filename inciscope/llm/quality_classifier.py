@@ -18,7 +18,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inciscope.llm.text_statistics import text_statistics
+from inciscope.llm.corpus import whole_text
+from inciscope.llm.text_statistics import statistics_of, text_statistics
 from inciscope.operators.joins import lookup
 from inciscope.sources.scratch import materialize
 
@@ -51,11 +52,18 @@ class QualityModel:
 
     def score(self, statistics: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         """``doc_id``, ``score`` from 0 to 1 and ``accepted`` for each row of `text_statistics`."""
-        terms = (reached * weight for reached, weight in zip(_edges_reached(), self.weights))
-        score = 1 / (1 + F.exp(-sum(terms, F.lit(self.bias))))
-        scored = statistics.select("doc_id", score.alias("score"))
+        scored = statistics.select("doc_id", self._score().alias("score"))
         return scored.withColumn("accepted", F.col("score") >= min_score)
 
+    def accepted(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+        """The rows whose ``text`` reaches ``min_score``, with all their columns and no shuffle."""
+        measured = docs.select(F.struct("*").alias("row"), statistics_of(whole_text()).alias("n"))
+        return measured.select("row", "n.*").where(self._score() >= min_score).select("row.*")
+
+    def _score(self) -> Column:
+        terms = (reached * weight for reached, weight in zip(_edges_reached(), self.weights))
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.bias))))
+
 
 def classify_quality(
     docs: DataFrame, positives: DataFrame, min_score: float = MIN_SCORE, prior: float | None = None
@@ -72,6 +80,17 @@ def classify_quality(
     return fit_quality_model(statistics, positives, prior).score(statistics, min_score)
 
 
+def drop_low_quality(
+    docs: DataFrame, positives: DataFrame, min_score: float = MIN_SCORE, prior: float | None = None
+) -> DataFrame:
+    """The rows that `classify_quality` accepts, with all their columns.
+
+    The texts are read twice, to learn and to judge, and never shuffled. Each row is judged by its
+    own text, even if its id is null or shared.
+    """
+    return fit_quality_model(text_statistics(docs), positives, prior).accepted(docs, min_score)
+
+
 def fit_quality_model(
     statistics: DataFrame, positives: DataFrame, prior: float | None = None
 ) -> QualityModel:

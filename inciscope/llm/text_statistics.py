@@ -5,7 +5,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from inciscope.llm.arrays import salted, text_blocks
 from inciscope.llm.corpus import texts
@@ -46,6 +47,17 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return texts(docs).mapInArrow(measure, f"doc_id bigint, {STATISTICS_DDL}")
 
 
+def statistics_of(text: Column) -> Column:
+    """The `STATISTICS` of a text that is not null, as a struct. No other column leaves the JVM."""
+
+    def measure(column: pa.Array) -> pa.Array:
+        blocks = text_blocks([pa.record_batch({"text": column})])
+        counts = [pa.record_batch(count_all(Words(block["text"]))) for block in blocks]
+        return pa.concat_batches(counts).to_struct_array()
+
+    return F.arrow_udf(measure, STATISTICS_DDL)(text)
+
+
 def count_all(words: Words) -> dict[str, np.ndarray]:
     """The `STATISTICS` of each text of a block."""
     found = _byte_counts(words) | _line_counts(words)

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import by_hand
-from tests.llm.support import ODD_DOCUMENTS, ODD_ROWS, by_id, corpus, prose, words
+from tests.llm.support import ODD_DOCUMENTS, ODD_ROWS, by_id, corpus, plan_of, prose, words
 from tests.support import assert_rows
 
 CLEAN = {doc: prose(doc, 150) for doc in range(100, 200)}
@@ -45,6 +45,15 @@ def test_each_stage_acts_on_its_own_faults_and_leaves_clean_documents(spark, sna
     assert_rows(docs, [(doc, text, "lang", "source", len(text)) for doc, text in texts.items()])
 
 
+def test_the_quality_stage_judges_rows_by_their_own_text_without_a_shuffle(spark, snapshot):
+    good = [*CLEAN.items(), (None, prose(5, 150)), (500, prose(6, 150))]
+    junk = [(doc, FAULTY[doc]) for doc in range(200, 220)]
+    docs = corpus(spark, [*good, *junk, (None, FAULTY[200]), (500, FAULTY[201])], ("n_words", "n"))
+    kept = corpus_pipeline.filter_quality(spark, docs, snapshot)
+    assert "Exchange" not in plan_of(kept) and plan_of(kept).count("measure(") == 1
+    assert_rows(kept, [(*row, "n_words", "n") for row in good])
+
+
 def test_a_run_packs_what_the_stages_leave(spark, snapshot):
     encode = by_hand.encoding().encode_ordinary
     expected = [(doc, len(encode(text))) for doc, text in (CLEAN | MENDED).items()]
@@ -54,7 +63,7 @@ def test_a_run_packs_what_the_stages_leave(spark, snapshot):
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_odd_rows_clashing_columns_and_an_empty_table(spark, snapshot, name):
     stage = dict(corpus_pipeline.STAGES)[name]
-    extra = ("score", "kept", "secrets", "removed_spans", "changed", "others", "a.b")
+    extra = ("score", "kept", "secrets", "removed_spans", "changed", "others", "row", "a.b", "a`b")
     long_row = (9, prose(9, 50_000))
     found = stage(spark, corpus(spark, [*ODD_ROWS, long_row], extra), snapshot)
     if name == "packing":
