@@ -22,6 +22,29 @@ TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr",
 # The kinds whose identity lies in their digits, however those are grouped.
 NUMBER_KINDS = ("card", "national_id", "phone")
 
+# The countries whose international bank account numbers (ISO 13616) have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB GE IE ME RS",
+    23: "AE GI IL",
+    24: "AD CZ ES MD PK RO SA SE SK TN",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL CY HU PL",
+    29: "BR EG QA UA",
+    31: "MT",
+}
+
+_IBAN = r"(?=[A-Z]{2}\d{2})(?:%s)" % "|".join(
+    rf"(?:{countries.replace(' ', '|')})(?: ?[A-Z0-9]){{{length - 2}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _LABEL = r"[\p{L}\p{N}-]{1,63}"
 _EMAIL = rf"[\p{{L}}\p{{N}}][\p{{L}}\p{{N}}._%+-]{{0,127}}+@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}"
@@ -49,11 +72,11 @@ def mentions(text: Column) -> Column:
 
     A person is recognised by a known given name before a capitalised word, or by a title. Each word
     of such a name is then a mention wherever it stands in that text, so "Smith" is found after
-    "Anna Smith". Card numbers are found whether or not their check digit is right.
+    "Anna Smith". Card and account numbers are found whether or not their check digits are right.
     """
     names = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 1), " ")
     name_words = F.array_remove(F.array_distinct(F.split(names, " ")), "")
-    fixed = rf"{_EMAIL}|(?=[\d+(])(?:" + "|".join(_NUMBERS.values()) + ")"
+    fixed = rf"{_EMAIL}|{_IBAN}|(?=[\d+(])(?:" + "|".join(_NUMBERS.values()) + ")"
     choices = F.concat_ws("|", F.lit(fixed), name_words)
     pattern = F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
     return bind(pattern, lambda bound: matches(text, bound))
@@ -61,7 +84,7 @@ def mentions(text: Column) -> Column:
 
 def kind_of(value: Column) -> Column:
     """The kind of a mention's value."""
-    kind = F.when(value.contains("@"), "email")
+    kind = F.when(value.contains("@"), "email").when(value.rlike(f"^{_IBAN}$"), "iban")
     for name, pattern in _NUMBERS.items():
         kind = kind.when(value.rlike(f"^(?:{pattern})$"), name)
     return kind.when(value.isin(_ALL_GIVEN), "given_name").otherwise("surname")
@@ -73,5 +96,5 @@ def entity_of(value: Column, kind: Column) -> Column:
     return (
         F.when(kind == "phone", F.right(digits, F.lit(10)))
         .when(kind.isin(*NUMBER_KINDS), digits)
-        .otherwise(F.lower(value))
+        .otherwise(F.lower(F.replace(value, F.lit(" "))))
     )

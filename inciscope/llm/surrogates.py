@@ -27,6 +27,16 @@ _ALPHABETS = {
     r"\p{IsCyrillic}": "бвгдзклмнпрстф",
     r"[αεηιουωάέήίόύώ]": "αεηιουω",
     r"\p{IsGreek}": "βγδζθκλμνπρτφχ",
+    r"\p{IsArmenian}": "աբգդեզթիլկմնոպսվտր",
+    r"\p{IsGeorgian}": "აბგდევზთიკლმნოპრსტ",
+    r"\p{IsHebrew}": "אבגדהוזחטילסעקרשת",
+    r"\p{IsArabic}": "ابتجحدرزسشعفقكلمنهوي",
+    r"\p{IsDevanagari}": "कखगचजटतदनपबमयरलवसह",
+    r"\p{IsThai}": "กขคงจชดตทนบปพมยรลวส",
+    r"\p{IsHangul}": "가나다라마바사아자민서수영우은준지현",
+    r"\p{IsHiragana}": "あいうえおかきくけこさしたなはまみやらり",
+    r"\p{IsKatakana}": "アイウエオカキクケコサシタナハマミヤラリ",
+    r"\p{IsHan}": "山川田中林木本高平安文明正大小石金白",
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
 # Endings by which a surname shows gender.
@@ -42,9 +52,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     That lists structs of ``start`` and ``end`` in the original text (code points, end excluded),
     ``kind`` and ``surrogate``. A surrogate keeps its original's grouping, punctuation, case and
-    script (Latin, Cyrillic or Greek), a name's gender, an address's top-level domain, and whether
-    a card's check digit is right. The same ``key`` and corpus give the same surrogates. Keep the
-    key, and the query plans that hold a digest of it, as secret as the data.
+    script (one of thirteen, else Latin), a name's gender, an address's top-level domain, a bank
+    account's country, and whether check digits are right. The same ``key`` and corpus give the same
+    surrogates. Keep the key, and the query plans that hold a digest of it, as secret as the data.
 
     Null and empty texts, and texts without personal data, stay as they are. Rows without an id are
     left out, and rows that share an id are one document with the greatest text.
@@ -140,11 +150,13 @@ def _draw(secret: str) -> Column:
 
         address = F.array_join(F.transform(F.split(entity, r"\."), octet), ".")
         number = F.concat(F.left(entity, F.lit(1)), _redrawn(F.substr(entity, F.lit(2)), seed))
+        account = _redrawn(F.substr(entity, F.lit(5)), seed)
         return (
             F.when(kind == "email", word(r"\.[^.]+$"))
             .when(kind == "surname", word(_GENDERED_ENDING))
             .when(kind == "ip_address", address)
             .when(kind == "card", bind(number, lambda digits: _with_check_digit(digits, entity)))
+            .when(kind == "iban", bind(account, lambda body: _as_iban(body, entity)))
             .otherwise(number)
         )
 
@@ -182,6 +194,23 @@ def _with_check_digit(digits: Column, original: Column) -> Column:
     return F.concat(body, last.cast("string"))
 
 
+def _as_iban(account: Column, original: Column) -> Column:
+    """The account in the original's country, with check digits that leave the same remainder."""
+
+    def remainder(*parts: Column) -> Column:
+        def shift_in(rest: Column, worth: Column) -> Column:
+            return (rest * F.when(worth < 10, 10).otherwise(100) + worth) % 97
+
+        characters = F.split(F.concat(*parts), "")
+        worths = F.transform(characters, lambda character: F.conv(character, 36, 10).cast("int"))
+        return F.aggregate(worths, F.lit(0), shift_in)
+
+    country = F.left(original, F.lit(2))
+    wanted = remainder(F.substr(original, F.lit(5)), F.left(original, F.lit(4)))
+    check = 2 + F.pmod(wanted - remainder(account, country, F.lit("02")), 97)
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+
 def _in_style_of(value: Column, kind: Column, surrogate: Column) -> Column:
     """The surrogate written as this mention is: with its digit grouping, or its case."""
 
@@ -194,6 +223,13 @@ def _in_style_of(value: Column, kind: Column, surrogate: Column) -> Column:
         is_capital = F.substr(value, place + 1, F.lit(1)).rlike(r"\p{Lu}")
         return F.when(is_capital, F.upper(new)).otherwise(new)
 
-    grouped = F.transform(F.split(value, ""), digit)
-    cased = F.transform(F.split(surrogate, ""), letter)
-    return F.array_join(F.when(kind.isin(*NUMBER_KINDS), grouped).otherwise(cased), "")
+    def capital(old: Column, place: Column) -> Column:
+        number = F.regexp_count(F.left(value, place + 1), F.lit(r"\S"))
+        return F.when(old == " ", old).otherwise(F.upper(F.substr(surrogate, number, F.lit(1))))
+
+    characters = (
+        F.when(kind.isin(*NUMBER_KINDS), F.transform(F.split(value, ""), digit))
+        .when(kind == "iban", F.transform(F.split(value, ""), capital))
+        .otherwise(F.transform(F.split(surrogate, ""), letter))
+    )
+    return F.array_join(characters, "")

@@ -1,5 +1,6 @@
 import ipaddress
 import re
+import unicodedata
 
 import pytest
 
@@ -15,6 +16,8 @@ TEXTS = {
     3: "Cards 4111 1111 1111 1111, 4111111111111111 and 4111111111111112; id 000-12-3456.",
     4: "Ольга Петрова и Иван Петров. Μαρία Παπαδοπούλου.",
     5: "Smith is a trade. Pi is 3.141592653589793, version 1.2.3.4.5, on 2024-01-15 at 999.1.1.1.",
+    6: "To GB82 WEST 1234 5698 7654 32 BY GB82WEST12345698765432, not BE00 1111 2222 3333 or DE12.",
+    7: "用户@例子.中国 사용자@예시.한국 مستخدم@مثال.مصر Dr. Պետրոսյան",
 }
 
 
@@ -27,6 +30,11 @@ def luhn_remainder(number):
     return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits)) % 10
 
 
+def iban_remainder(iban):
+    compact = iban.replace(" ", "")
+    return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97
+
+
 @pytest.fixture(scope="module")
 def replaced(spark):
     return by_id(replace_personal_data(corpus(spark, TEXTS), "key"))
@@ -51,6 +59,8 @@ def test_just_the_mentions_are_replaced(replaced, swaps):
         3: "card card card national_id",
         4: "given_name surname given_name surname given_name surname",
         5: "",
+        6: "iban iban iban",
+        7: "email email email surname",
     }
     assert all(old != new for old, new in swaps.items())
     for doc, text in TEXTS.items():
@@ -81,6 +91,23 @@ def test_names_keep_gender_and_script(swaps):
     assert re.fullmatch("[Α-Ω][α-ω]{9}ου", swaps["Παπαδοπούλου"])
 
 
+def test_every_drawn_letter_keeps_its_script(swaps):
+    def scripts(value):
+        return [unicodedata.name(character).split()[0] for character in value]
+
+    for old in swaps.keys() - set(" ".join(GIVEN_NAMES.values()).split()):
+        assert scripts(swaps[old]) == scripts(old)
+
+
+def test_bank_accounts_keep_country_grouping_and_validity(swaps):
+    valid, invalid = "GB82 WEST 1234 5698 7654 32", "BE00 1111 2222 3333"
+    assert swaps[valid].replace(" ", "") == swaps[valid.replace(" ", "")]
+    assert iban_remainder(valid) == 1 != iban_remainder(invalid)
+    for old in (valid, invalid):
+        assert (swaps[old][:2], shape(swaps[old])) == (old[:2], shape(old))
+        assert iban_remainder(swaps[old]) == iban_remainder(old)
+
+
 def test_the_key_alone_decides_the_surrogates(spark, replaced):
     again = replace_personal_data(corpus(spark, TEXTS).repartition(3), "key")
     assert "Python" not in plan_of(again) and "Arrow" not in plan_of(again)
