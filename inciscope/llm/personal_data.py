@@ -18,6 +18,8 @@ GIVEN_NAMES = {
     ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος",
 }
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
+# The small words that may stand before a surname.
+PARTICLES = ("da", "de", "del", "den", "der", "di", "du", "la", "le", "van", "von")
 
 # The kinds whose identity lies in their digits, however those are grouped.
 NUMBER_KINDS = ("card", "national_id", "phone")
@@ -46,6 +48,13 @@ _IBAN = r"(?=[A-Z]{2}\d{2})(?:%s)" % "|".join(
     for length, countries in IBAN_COUNTRIES.items()
 )
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEXTET = "[0-9a-f]{1,4}+"
+# Global, unique local and link-local addresses that are more than their first group.
+_IPV6 = (
+    r"(?i:(?=(?:[23][0-9a-f]{3}|f[cd][0-9a-f]{2}|fe80):[0:]{0,34}+[1-9a-f])"
+    rf"(?:{_HEXTET}(?::{_HEXTET}){{7}}|(?!(?::{{0,2}}{_HEXTET}){{8}})"
+    rf"(?:{_HEXTET}:){{1,7}}:(?:{_HEXTET}(?::{_HEXTET}){{0,5}})?))(?!:++\p{{XDigit}}|\.\d)"
+)
 _LABEL = r"[\p{L}\p{N}-]{1,63}"
 _EMAIL = rf"[\p{{L}}\p{{N}}][\p{{L}}\p{{N}}._%+-]{{0,127}}+@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}"
 _NUMBERS = {
@@ -59,24 +68,26 @@ _GIVEN = "(?:" + "|".join(_ALL_GIVEN) + ")"
 _TITLE = "(?:" + "|".join(TITLES) + r")\.? "
 _SURNAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+_NAME_PART = rf"(?:\p{{Lu}}\. ?|(?:{'|'.join(PARTICLES)}) ){{0,3}}(?!{_TITLE}){_SURNAME}{_END}"
 # The first test is a cheap one that spares most words the lists.
 _PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}"
-    rf"(?:{_TITLE}|(?={_GIVEN} \p{{Lu}}['\p{{Ll}}]))"
-    rf"((?:{_GIVEN} ){{0,3}}{_SURNAME}){_END}"
+    rf"(?=\p{{Lu}}\p{{Ll}}++\.? ){_START}"
+    rf"(?:(?:{_TITLE}){{1,3}}|(?={_GIVEN} {_NAME_PART}))"
+    rf"((?:{_GIVEN} ){{0,3}}{_NAME_PART}(?: (?!{_GIVEN} {_NAME_PART}){_NAME_PART})?)"
 )
 
 
 def mentions(text: Column) -> Column:
     """The spans of personal data in order, as structs of ``start``, ``end`` and ``value``.
 
-    A person is recognised by a known given name before a capitalised word, or by a title. Each word
-    of such a name is then a mention wherever it stands in that text, so "Smith" is found after
-    "Anna Smith". Card and account numbers are found whether or not their check digits are right.
+    A person is recognised by titles or known given names before one or two capitalised words. Each
+    word of such a name, other than initials and `PARTICLES`, is then a mention wherever it stands
+    in that text, so "Smith" is found after "Anna B. Smith". Card and account numbers are found
+    whether or not their check digits are right.
     """
     names = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 1), " ")
-    name_words = F.array_remove(F.array_distinct(F.split(names, " ")), "")
-    fixed = rf"{_EMAIL}|{_IBAN}|(?=[\d+(])(?:" + "|".join(_NUMBERS.values()) + ")"
+    name_words = F.array_distinct(F.regexp_extract_all(names, F.lit(_SURNAME), 0))
+    fixed = rf"{_EMAIL}|{_IBAN}|{_IPV6}|(?=[\d+(])(?:" + "|".join(_NUMBERS.values()) + ")"
     choices = F.concat_ws("|", F.lit(fixed), name_words)
     pattern = F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
     return bind(pattern, lambda bound: matches(text, bound))
@@ -85,6 +96,7 @@ def mentions(text: Column) -> Column:
 def kind_of(value: Column) -> Column:
     """The kind of a mention's value."""
     kind = F.when(value.contains("@"), "email").when(value.rlike(f"^{_IBAN}$"), "iban")
+    kind = kind.when(value.contains(":"), "ipv6_address")
     for name, pattern in _NUMBERS.items():
         kind = kind.when(value.rlike(f"^(?:{pattern})$"), name)
     return kind.when(value.isin(_ALL_GIVEN), "given_name").otherwise("surname")
@@ -96,5 +108,13 @@ def entity_of(value: Column, kind: Column) -> Column:
     return (
         F.when(kind == "phone", F.right(digits, F.lit(10)))
         .when(kind.isin(*NUMBER_KINDS), digits)
+        .when(kind == "ipv6_address", _all_groups(F.lower(value)))
         .otherwise(F.lower(F.replace(value, F.lit(" "))))
     )
+
+
+def _all_groups(address: Column) -> Column:
+    """An IPv6 address with all eight groups written out, none with a leading zero."""
+    zeros = F.repeat(F.lit("0:"), 8 - F.regexp_count(address, F.lit(_HEXTET)))
+    whole = F.replace(address, F.lit("::"), F.concat(F.lit(":"), zeros))
+    return F.regexp_replace(whole, r"\b0+\B|:$", "")

@@ -53,8 +53,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     That lists structs of ``start`` and ``end`` in the original text (code points, end excluded),
     ``kind`` and ``surrogate``. A surrogate keeps its original's grouping, punctuation, case and
     script (one of thirteen, else Latin), a name's gender, an address's top-level domain, a bank
-    account's country, and whether check digits are right. The same ``key`` and corpus give the same
-    surrogates. Keep the key, and the query plans that hold a digest of it, as secret as the data.
+    account's country, an IPv6 address's first group and groups of zeros, and whether check digits
+    are right. The same ``key`` and corpus give the same surrogates. Keep the key, and the query
+    plans that hold a digest of it, as secret as the data.
 
     Null and empty texts, and texts without personal data, stay as they are. Rows without an id are
     left out, and rows that share an id are one document with the greatest text.
@@ -148,13 +149,21 @@ def _draw(secret: str) -> Column:
             choices = F.get(F.lit([256, 10, 90, 156]), width)
             return (lowest + F.pmod(F.xxhash64(seed, place), choices)).cast("string")
 
+        def hextet(digits: Column, place: Column) -> Column:
+            width = F.when(widening == 0, F.length(digits)).otherwise(4)
+            lowest = F.element_at(F.lit([0x1, 0x10, 0x100, 0x1000]), width)
+            group = F.lower(F.hex(lowest + F.pmod(F.xxhash64(seed, place), 15 * lowest)))
+            return F.when((place == 0) | (digits == "0"), digits).otherwise(group)
+
         address = F.array_join(F.transform(F.split(entity, r"\."), octet), ".")
+        long_address = F.array_join(F.transform(F.split(entity, ":"), hextet), ":")
         number = F.concat(F.left(entity, F.lit(1)), _redrawn(F.substr(entity, F.lit(2)), seed))
         account = _redrawn(F.substr(entity, F.lit(5)), seed)
         return (
             F.when(kind == "email", word(r"\.[^.]+$"))
             .when(kind == "surname", word(_GENDERED_ENDING))
             .when(kind == "ip_address", address)
+            .when(kind == "ipv6_address", long_address)
             .when(kind == "card", bind(number, lambda digits: _with_check_digit(digits, entity)))
             .when(kind == "iban", bind(account, lambda body: _as_iban(body, entity)))
             .otherwise(number)
@@ -227,9 +236,17 @@ def _in_style_of(value: Column, kind: Column, surrogate: Column) -> Column:
         number = F.regexp_count(F.left(value, place + 1), F.lit(r"\S"))
         return F.when(old == " ", old).otherwise(F.upper(F.substr(surrogate, number, F.lit(1))))
 
+    def hextet(old: Column, place: Column) -> Column:
+        groups = F.split(value, ":")
+        number = F.when(place < F.array_position(groups, ""), place + 1)
+        new = F.element_at(F.split(surrogate, ":"), number.otherwise(place - F.size(groups)))
+        padded = F.concat(F.repeat(F.lit("0"), F.length(old) - F.length(new)), new)
+        return F.when(old == "", old).when(value.rlike("[A-F]"), F.upper(padded)).otherwise(padded)
+
     characters = (
         F.when(kind.isin(*NUMBER_KINDS), F.transform(F.split(value, ""), digit))
         .when(kind == "iban", F.transform(F.split(value, ""), capital))
         .otherwise(F.transform(F.split(surrogate, ""), letter))
     )
-    return F.array_join(characters, "")
+    address = F.array_join(F.transform(F.split(value, ":"), hextet), ":")
+    return F.when(kind == "ipv6_address", address).otherwise(F.array_join(characters, ""))

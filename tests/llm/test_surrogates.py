@@ -18,6 +18,8 @@ TEXTS = {
     5: "Smith is a trade. Pi is 3.141592653589793, version 1.2.3.4.5, on 2024-01-15 at 999.1.1.1.",
     6: "To GB82 WEST 1234 5698 7654 32 BY GB82WEST12345698765432, not BE00 1111 2222 3333 or DE12.",
     7: "用户@例子.中国 사용자@예시.한국 مستخدم@مثال.مصر Dr. Պետրոսյան",
+    8: "Prof. Dr. Müller, Dr. Xavier Dupont, Emma B. Jones, Maria de la Cruz, Mr J.R. van Dijk.",
+    9: "Juan Garcia Lopez told Mr Weber Paul Klein left. Plan B. The van de luxe of Lopez, Klein.",
 }
 
 
@@ -61,6 +63,8 @@ def test_just_the_mentions_are_replaced(replaced, swaps):
         5: "",
         6: "iban iban iban",
         7: "email email email surname",
+        8: "surname surname surname given_name surname given_name surname surname",
+        9: "given_name surname surname surname given_name surname surname surname",
     }
     assert all(old != new for old, new in swaps.items())
     for doc, text in TEXTS.items():
@@ -91,6 +95,33 @@ def test_names_keep_gender_and_script(swaps):
     assert re.fullmatch("[Α-Ω][α-ω]{9}ου", swaps["Παπαδοπούλου"])
 
 
+def test_no_word_of_a_longer_name_is_left(replaced):
+    def left(doc):
+        after = re.findall(r"\w+", replaced[doc].text)
+        return " ".join(word for word in re.findall(r"\w+", TEXTS[doc]) if word in after)
+
+    assert left(8) == "Prof Dr Dr B de la Mr J R van"
+    assert left(9) == "told Mr left Plan B The van de luxe of"
+
+
+def test_ipv6_addresses_stay_valid_and_keep_their_spelling(spark):
+    texts = {
+        1: "2001:db8::8a2e:7334, [2001:0DB8:0:0:0:0:8A2E:7334]:80, 2001:db8:1:2:3:4:5::, fe80::1.",
+        2: "At 12:30:45 feed::add, ::1, fe80::, 2001::::1, 2001:1:2:3:4::5:6:7 and 2001::abcde.",
+    }
+    found = by_id(replace_personal_data(corpus(spark, texts), "key"))
+    edits = found[1].replacements
+    assert [edit.kind for edit in edits] == ["ipv6_address"] * 4
+    for edit in edits:
+        old, new = texts[1][edit.start : edit.end], edit.surrogate
+        assert ipaddress.ip_address(old) != ipaddress.ip_address(new)
+        assert (new[:5], re.sub(r"\w", "0", new)) == (old[:5], re.sub(r"\w", "0", old))
+    short, padded = (edit.surrogate for edit in edits[:2])
+    assert ipaddress.ip_address(short) == ipaddress.ip_address(padded)
+    assert (short, padded) == (short.lower(), padded.upper())
+    assert found[2].text == texts[2]
+
+
 def test_every_drawn_letter_keeps_its_script(swaps):
     def scripts(value):
         return [unicodedata.name(character).split()[0] for character in value]
@@ -119,6 +150,7 @@ def test_the_key_alone_decides_the_surrogates(spark, replaced):
 def test_collisions_are_drawn_again_even_when_a_shape_is_used_up(spark):
     names = [("surname", first + last) for first in "bcdfghjklmnprstvwz" for last in "aeiou"]
     hosts = [("ip_address", ".".join(str(number))) for number in range(1000, 3000)]
+    hosts += [("ipv6_address", f"fe80:0:0:0:0:0:0:{number:x}") for number in range(1, 16)]
     entities = spark.createDataFrame(names + hosts, "kind string, entity string")
     assigned = {row.entity: row.surrogate for row in assign_surrogates(entities, "key").collect()}
     assert len(set(assigned.values())) == len(assigned) == len(names + hosts)
