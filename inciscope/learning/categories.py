@@ -2,12 +2,14 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inciscope.functions.lists import members
 from inciscope.learning.holdout import TEST, TRAIN, in_split, share, split
+from inciscope.learning.voting import with_winner
 from inciscope.operators.joins import lookup
+from inciscope.operators.numbering import with_place
 from inciscope.operators.rows import row_count
 from inciscope.sources.scratch import materialize
 
@@ -15,7 +17,8 @@ log = logging.getLogger(__name__)
 
 # An ingredient's votes are damped as if it were in this many more products that tell nothing.
 _SMOOTHING = 20
-# Votes are whole multiples of this, so that their sum does not depend on the order.
+# Votes are whole multiples of this, so that their sum does not depend on the order. A vote lies
+# between -1 and 1, so the multiple fits an int.
 _VOTE_UNIT = 1e-9
 
 
@@ -24,29 +27,26 @@ def predict_categories(products: DataFrame, links: DataFrame) -> tuple[DataFrame
 
     An ingredient votes for a category by how much more often its products are in it than products
     at large, so water says next to nothing. Every link votes, however weakly, on each category that
-    its ingredient was seen in. A product's votes are added up before they are shuffled.
+    its ingredient was seen in. A tie goes to the first category by name.
     """
     categories = F.col("categories")
+    formulas = links.groupBy("product_id").agg(F.collect_list("ingredient_id").alias("formula"))
     linked = materialize(
         products.select(F.col("id").alias("product_id"), members(categories).alias("categories"))
-        .join(links.select("product_id").distinct(), "product_id")
+        .join(formulas, "product_id")
         .withColumn("split", split(F.size(categories) > 0, "product_id"))
     )
     train = linked.where(in_split(TRAIN))
-    sizes = train.select(F.explode(categories).alias("category")).groupBy("category").count()
-    votes = materialize(_learn_votes(train, sizes, links))
+    counted = train.select(F.explode(categories).alias("category")).groupBy("category").count()
+    sizes = materialize(with_place(counted, ["category"], "place"))
 
-    winners = (
-        lookup(links, votes, "ingredient_id")
-        .groupBy("product_id", "category")
-        .agg(F.sum("vote").alias("count"))
-        .groupBy("product_id")
-        .agg(_most_counted().alias("category"))
-    )
-    commonest = sizes.select(_most_counted()).scalar()
+    asked = linked.withColumn("categories", F.when(in_split(TEST), categories))
+    winners = with_winner(asked, _learn_votes(train, sizes))
+    names = sizes.select(F.col("place").alias("winner"), "category")
+    commonest = sizes.select(F.min_by("category", F.struct(-F.col("count"), "category"))).scalar()
     predicted = F.coalesce("category", commonest)
     predictions = materialize(
-        linked.join(winners, "product_id", "left")
+        lookup(winners, names, "winner", "left")
         .select("product_id", "split", predicted.alias("predicted_category"), categories)
     )
     is_hit = F.array_contains(categories, F.col("predicted_category"))
@@ -55,21 +55,18 @@ def predict_categories(products: DataFrame, links: DataFrame) -> tuple[DataFrame
     return predictions.drop("categories"), hit_rate
 
 
-def _most_counted() -> Column:
-    return F.min_by("category", F.struct(-F.col("count"), "category"))
-
-
-def _learn_votes(train: DataFrame, sizes: DataFrame, links: DataFrame) -> DataFrame:
-    together = materialize(
-        lookup(links, train, "product_id")
+def _learn_votes(train: DataFrame, sizes: DataFrame) -> DataFrame:
+    together = (
+        train.select(F.explode("formula").alias("ingredient_id"), "categories")
         .select("ingredient_id", F.posexplode("categories").alias("index", "category"))
         .groupBy("ingredient_id", "category")
         # Counting a product under its first category only lets these add up to the uses.
         .agg(F.count("*").alias("together"), F.count_if(F.col("index") == 0).alias("first"))
     )
-    usage = together.groupBy("ingredient_id").agg(F.sum("first").alias("uses"))
-    uses = F.col("uses")
+    uses = F.sum("first").over(Window.partitionBy("ingredient_id"))
     excess = (F.col("together") - uses * F.col("count") / row_count(train)) / (uses + _SMOOTHING)
-    return lookup(lookup(together, usage, "ingredient_id"), sizes, "category").select(
-        "ingredient_id", "category", (excess / _VOTE_UNIT).cast("bigint").alias("vote")
+    return lookup(together, sizes, "category").select(
+        "ingredient_id",
+        F.col("place").cast("int").alias("candidate"),
+        (excess / _VOTE_UNIT).cast("int").alias("vote"),
     )
