@@ -29,6 +29,15 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
+def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` values in a row."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def joined_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column end to end, and the n + 1 bounds of its values."""
     column = column.cast(pa.large_binary())
@@ -60,6 +69,13 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
+def open_runs(batch: pa.RecordBatch, firsts: np.ndarray) -> np.ndarray:
+    """Which runs may go on elsewhere: the ``crowded`` ones, and those at the batch's ends."""
+    is_open = batch["crowded"].to_numpy(zero_copy_only=False)[firsts]
+    is_open[[0, -1]] = True
+    return is_open
+
+
 def list_array(values: np.ndarray, sizes: Iterable[int]) -> pa.ListArray:
     """Cut the values into lists of the given sizes."""
     return pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), values)

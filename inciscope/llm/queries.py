@@ -15,6 +15,7 @@ from inciscope.llm.packing import pack_sequences
 from inciscope.llm.quality_classifier import classify_quality
 from inciscope.llm.quality_rules import apply_quality_rules
 from inciscope.llm.secret_scan import BASE_RULES, scan_secrets
+from inciscope.llm.shared_passages import find_shared_passages
 from inciscope.llm.sketches import Similarity
 from inciscope.llm.suffix_dedup import remove_repeats
 from inciscope.llm.surrogates import replace_personal_data
@@ -26,17 +27,32 @@ SURROGATE_KEY_SETTING = "spark.inciscope.surrogateSecret"
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document goes when all repeated strings of 400 bytes are cut."""
+    """How much of each document goes when all repeated strings of 400 bytes are cut.
+
+    A passage of over 50 words can be shorter than that, and then stays. ``n_shared_words`` counts
+    the input's words in such passages that another document has too, whether they are cut or not.
+    """
+    docs = read_documents(spark, data_dir)
+    shared = (
+        find_shared_passages(docs, min_words=51)
+        .groupBy("doc_id")
+        .agg(F.sum(F.col("end") - F.col("start")).alias("n_shared_words"))
+    )
     removed = F.aggregate(
         "removed_spans", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"]
     )
-    return remove_repeats(read_documents(spark, data_dir), min_bytes=400).select(
+    cut = remove_repeats(docs, min_bytes=400).select(
         "doc_id",
         (F.length("kept_bytes") + removed).alias("n_bytes"),
         removed.alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+    return (
+        cut.join(shared.hint("merge"), "doc_id", "left")
+        .fillna({"n_shared_words": 0})
+        .withColumn("has_shared_passage", F.col("n_shared_words") > 0)
+    )
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ STOC 2019). The phrase from one anchor to the next serves as a letter.
    either side. A last sort compares those bytes among suffixes that are still tied, which makes
    the result exact to the byte.
 
-Phrases are named by 128-bit digests. All sorts are by range and end in the position, so a string
+Phrases are named by 128-bit digests. All sorts split crowded keys by position, so a string
 that fills a third of the corpus is spread over tasks like any other.
 """
 
@@ -38,11 +38,13 @@ from inciscope.llm.arrays import (
     eight_bytes,
     joined_bytes,
     mix,
+    open_runs,
     row_blocks,
     run_starts,
+    sliding_min,
     text_blocks,
 )
-from inciscope.llm.corpus import one_row_per_id, run_steps, texts, whole_text
+from inciscope.llm.corpus import in_runs, mark_crowded, one_row_per_id, run_steps, texts, whole_text
 from inciscope.operators.joins import lookup
 from inciscope.sources.scratch import materialize
 
@@ -151,13 +153,17 @@ def _repeated_spans(corpus: DataFrame, geometry: _Geometry) -> DataFrame:
 
 def _doublings(corpus: DataFrame, geometry: _Geometry) -> Iterator[DataFrame]:
     """The suffixes that share their ``rank`` with another after 0, 1, 2, ... doublings."""
-    pairs = corpus.mapInArrow(
-        functools.partial(_first_phrases, geometry), f"{_SUFFIX_DDL}, left bigint, right bigint"
-    )
+
+    def phrases(docs: DataFrame) -> DataFrame:
+        return docs.mapInArrow(
+            functools.partial(_first_phrases, geometry), f"{_SUFFIX_DDL}, left bigint, right bigint"
+        )
+
+    pairs = mark_crowded(corpus, phrases, "left")
     in_text = Window.partitionBy("doc_id").orderBy("start")
     for level in itertools.count():
         ranked = materialize(
-            _sorted_by(pairs, "left", "right").mapInArrow(_rerank, f"{_SUFFIX_DDL}, rank bigint")
+            in_runs(pairs, "left", "right").mapInArrow(_rerank, f"{_SUFFIX_DDL}, rank bigint")
         )
         yield ranked
         goes_on = F.col("depth") > level
@@ -173,6 +179,8 @@ def _doublings(corpus: DataFrame, geometry: _Geometry) -> Iterator[DataFrame]:
             .withColumns(
                 {"end": F.col("ahead.end"), "left": F.col("rank"), "right": F.col("ahead.rank")}
             )
+            # A rank that is not negative belongs to less than a batch of rows.
+            .withColumn("crowded", F.greatest("left", "right") < 0)
             .drop("rank", "ahead")
         )
 
@@ -186,11 +194,8 @@ def anchors(data: np.ndarray, gap: int) -> np.ndarray:
     found = [np.zeros(0, np.int64)]
     for start in range(0, len(data) - gap - _GRAM + 1, BLOCK_BYTES):
         grams = eight_bytes(data[start : start + BLOCK_BYTES + gap + _GRAM - 1])[: 1 - _GRAM]
-        least = hashes = (grams * ODD_MULTIPLIER >> 32).astype(np.uint32)
-        covered = 1
-        while covered <= gap:
-            step = min(covered, gap + 1 - covered)
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        hashes = (grams * ODD_MULTIPLIER >> 32).astype(np.uint32)
+        least = sliding_min(hashes, gap + 1)
         found.append(start + np.flatnonzero((hashes[:-gap] == least) | (hashes[gap:] == least)))
     return np.concatenate(found)
 
@@ -253,18 +258,18 @@ def _periodic_runs(
 def _rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rank sorted pairs by the place of the first of their run, and drop the unique ones.
 
-    A run at either end of a batch may go on in another batch or task. It is kept even if it looks
-    unique, and gets a negative rank that every part of it can work out from the pair alone.
+    A run that may go on in another batch or task is kept even if it looks unique. It gets a
+    negative rank that every part of it can work out from the pair alone.
     """
     place = TaskContext.get().partitionId() << 36
     for batch in filter(len, batches):
         left, right = (batch[half].to_numpy().view(np.uint64) for half in ("left", "right"))
         firsts = run_starts(left, right)
-        sizes, ranks, outer = np.diff(firsts, append=len(batch)), place + firsts, firsts[[0, -1]]
-        ranks[[0, -1]] = ~(mix(mix(left[outer]) + right[outer]) >> 1).astype(np.int64)
-        tied = sizes > 1
-        tied[[0, -1]] = True
-        ranked = batch.drop_columns(["left", "right"])
+        is_open = open_runs(batch, firsts)
+        sizes, ranks, outer = np.diff(firsts, append=len(batch)), place + firsts, firsts[is_open]
+        ranks[is_open] = ~(mix(mix(left[outer]) + right[outer]) >> 1).astype(np.int64)
+        tied = (sizes > 1) | is_open
+        ranked = batch.drop_columns(["left", "right", "crowded"])
         yield ranked.append_column("rank", pa.array(ranks.repeat(sizes))).filter(tied.repeat(sizes))
         place += len(batch)
 
@@ -350,6 +355,12 @@ def _repeated_strings(variants: Counter) -> dict[tuple, range | list[int]]:
 
 def _merged(spans: DataFrame) -> DataFrame:
     """Per document, the sorted list of maximal runs that its spans cover."""
+    listed = F.sort_array(F.collect_list(F.struct("start", "end")))
+    return maximal_runs(spans).groupBy("doc_id").agg(listed.alias("removed_spans"))
+
+
+def maximal_runs(spans: DataFrame) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of each maximal run that a document's spans cover."""
     in_text = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     opens_at = F.when(F.coalesce(F.col("start") > reached, F.lit(True)), F.col("start"))
@@ -358,6 +369,4 @@ def _merged(spans: DataFrame) -> DataFrame:
         .select("doc_id", F.max("opens_at").over(in_text).alias("run"), "end")
         .groupBy("doc_id", F.col("run").alias("start"))
         .agg(F.max("end").alias("end"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed_spans"))
     )

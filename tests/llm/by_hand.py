@@ -40,6 +40,23 @@ def outside(text, spans):
     return [data[start:end] for start, end in zip(edges[::2], edges[1::2])]
 
 
+def shared_passages(texts, length):
+    """For each id, the maximal runs of words in windows of that length that another text has."""
+    words = {doc: _WORD.findall(text or "") for doc, text in texts.items()}
+    windows = {
+        doc: [" ".join(own[i : i + length]) for i in range(len(own) - length + 1)]
+        for doc, own in words.items()
+    }
+    holders = Counter(window for own in windows.values() for window in set(own))
+    spans = {doc: [] for doc in texts}
+    for doc, own in windows.items():
+        for start, window in enumerate(own):
+            if holders[window] > 1:
+                joins = spans[doc] and spans[doc][-1][1] >= start
+                spans[doc].append((spans[doc].pop()[0] if joins else start, start + length))
+    return spans
+
+
 def secrets(text):
     found = [
         (match.start(), order, kind, match.end())

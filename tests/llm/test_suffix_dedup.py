@@ -80,6 +80,15 @@ def test_a_hot_passage_a_very_long_text_and_no_match_across_documents(spark):
         assert_exact(spark, texts, 400)
 
 
+def test_passages_that_crowd_their_keys_in_varying_company(spark):
+    dice, passages = random.Random(8), [prose(seed, 12) for seed in range(3)]
+    texts = {
+        doc: prose(doc + 10, dice.randint(0, 2)).join(dice.choices(passages, k=4))
+        for doc in range(4000)
+    }
+    assert_exact(spark, texts | {-1: prose(5, 30) + passages[0][3:43], -2: prose(6, 30)}, 40)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     extra = ("start", "end", "rank", "segment", "count", "row", "kept_bytes", "removed_spans")
     found = by_id(remove_repeats(corpus(spark, ODD_ROWS + [(9, prose(1, 200))] * 2, extra)))
@@ -96,9 +105,28 @@ def test_an_empty_table_and_too_short_a_threshold(spark):
 
 def test_the_query_agrees_with_brute_force(spark, sample_dir):
     texts = column(sample_dir, "documents", "doc_id", "text")
+    shared = {
+        doc: sum(end - start for start, end in spans)
+        for doc, spans in by_hand.shared_passages(texts, 51).items()
+    }
     expected = [
-        (doc, size, size - len(kept), len(spans), sha256(kept))
+        (doc, size, size - len(kept), len(spans), sha256(kept), shared[doc], shared[doc] > 0)
         for doc, spans in by_hand.repeated_spans(texts, 400).items()
         for size, kept in [(len(texts[doc].encode()), b"".join(by_hand.outside(texts[doc], spans)))]
     ]
     assert_rows(queries.repeated_passages(spark, sample_dir), expected)
+
+
+def test_the_query_reports_shared_passages_that_are_too_short_to_cut(spark, tmp_path):
+    over, fifty = prose(1, 51), prose(2, 50)
+    assert len(over.encode()) < 398
+    texts = {
+        doc: f"{prose(doc + 10, 80)} <{doc} {passage} {doc}> {prose(doc + 20, 80)}"
+        for doc, passage in enumerate([over, over, fifty, fifty, prose(3, 200)])
+    }
+    corpus(spark, texts | {9: None}).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc, len(text.encode()), 0, 0, sha256(text), 51 * (doc < 2), doc < 2)
+        for doc, text in (texts | {9: ""}).items()
+    ]
+    assert_rows(queries.repeated_passages(spark, str(tmp_path)), expected)
