@@ -89,6 +89,18 @@ def assert_rows(result, expected):
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def counted(rows):
+    """The rows, and a counter of how many of them have been computed."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), seen
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

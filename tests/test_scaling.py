@@ -11,7 +11,7 @@ from inciscope.operators.parsing import parse_products
 from inciscope.operators.ratings import Policy, rate_formulas
 from inciscope.plans import classification, feed, parsing, publishing, quality, ratings, reports
 from inciscope.schema import RAW_PRODUCTS
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, counted, settings
 
 # Spark's thresholds, scaled down so that test data counts as too large to broadcast and as skewed.
 AS_IF_HUGE = {
@@ -91,6 +91,13 @@ def test_the_matches_of_a_crowded_key_are_spread_and_complete(spark):
         assert fullest_task_share(pairs) < 0.2
 
 
+def test_crowded_keys_are_found_in_one_pass(spark):
+    rows = spark.range(100).selectExpr("0L AS key", "id AS a")
+    left, seen = counted(rows)
+    tiled_join(left, rows.toDF("key", "b"), "key", "a", tile_rows=10)
+    assert seen.value == 100
+
+
 def test_parsing_reads_each_record_once_and_shuffles_none(spark, sample_dir, capsys):
     parsed = parse_products(Snapshot(spark, sample_dir).read(RAW_PRODUCTS))
     plan = executed_plan(spark, parsed, capsys)
