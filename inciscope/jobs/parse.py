@@ -52,16 +52,18 @@ def merge_records(
     with cached(parse_products(spread(raw), rules)) as parsed:
         log.info("Parsed %d named records", parsed.count())
         names = parsed.select(F.explode("mentions.inci_name").alias("inci_name"))
+        last = warehouse.last_ids(PRODUCTS, INGREDIENTS, LINKS)
         products, ingredients = run_together(
             warehouse.spark,
-            lambda: _add_products(warehouse, parsed),
-            lambda: register_ingredients(warehouse, names),
+            lambda: _add_products(warehouse, parsed, last[PRODUCTS]),
+            lambda: register_ingredients(warehouse, names, last[INGREDIENTS]),
         )
         stored = warehouse.read(PRODUCTS).select(*PRODUCTS.key, "id", "has_ingredients")
         listed = parsed.where(F.size("mentions") > 0).join(stored, PRODUCTS.key)
+        mentioned = first_listed_links(warehouse, listed)
         links, flagged = run_together(
             warehouse.spark,
-            lambda: warehouse.insert_new(LINKS, first_listed_links(warehouse, listed)),
+            lambda: warehouse.insert_new(LINKS, mentioned, after=last[LINKS]),
             lambda: _raise_flags(warehouse, listed),
         )
     summary = ParseSummary(products, ingredients, links, flagged)
@@ -69,18 +71,20 @@ def merge_records(
     return summary
 
 
-def register_ingredients(warehouse: Warehouse, mentions: DataFrame) -> int:
+def register_ingredients(
+    warehouse: Warehouse, mentions: DataFrame, after: int | None = None
+) -> int:
     """Add each ``inci_name`` that the dictionary lacks, once; return how many."""
     names = mentions.select("inci_name").distinct()
     entries = names.withColumns({"is_good": F.lit(True), "created_at": F.localtimestamp()})
-    return warehouse.insert_new(INGREDIENTS, entries, repeatable_ids=True)
+    return warehouse.insert_new(INGREDIENTS, entries, repeatable_ids=True, after=after)
 
 
-def _add_products(warehouse: Warehouse, parsed: DataFrame) -> int:
+def _add_products(warehouse: Warehouse, parsed: DataFrame, after: int) -> int:
     products = parsed.withColumns(
         {"has_ingredients": F.size("mentions") > 0, "created_at": F.localtimestamp()}
     )
-    return warehouse.insert_new(PRODUCTS, products, repeatable_ids=True)
+    return warehouse.insert_new(PRODUCTS, products, repeatable_ids=True, after=after)
 
 
 def first_listed_links(warehouse: Warehouse, listed: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import gzip
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
@@ -101,6 +102,25 @@ def counted(rows):
     return rows.mapInArrow(count, rows.schema), seen
 
 
+def stage_totals(spark, action):
+    """The rows that the action's stages read from tables, and those they wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    ids = {stage for job in jobs for stage in job.stageIds}
+    stages = [engine.statusStore().lastStageAttempt(stage) for stage in ids]
+    return SimpleNamespace(
+        read=sum(stage.inputRecords() for stage in stages),
+        shuffled=sum(stage.shuffleWriteRecords() for stage in stages),
+    )
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

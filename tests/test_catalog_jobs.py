@@ -11,7 +11,7 @@ from inciscope.operators.catalog import named_links
 from inciscope.plans import catalog as plans
 from inciscope.schema import EMISSIONS, INGREDIENTS, LINKS, MERGED_IDS, PRODUCTS, RAW_PRODUCTS
 from tests import by_hand
-from tests.support import Interrupted, assert_rows, interrupted_at, read_rows, store
+from tests.support import Interrupted, assert_rows, interrupted_at, read_rows, stage_totals, store
 
 PARSED_TABLES = (RAW_PRODUCTS, PRODUCTS, INGREDIENTS, LINKS)
 
@@ -117,6 +117,23 @@ def test_a_limit_parses_the_earliest_rows_and_then_the_lowest_codes(warehouse):
     assert_rows(warehouse.read(PRODUCTS).select("code"), [("b",), ("c",)])
 
 
+def test_parsing_scans_the_links_once_for_all_last_ids(spark, warehouse, any_table_size):
+    record = '{"product_name":"A","ingredients_text":"Aqua"}'
+    store(warehouse, {RAW_PRODUCTS: [(1, "s", "a", record)]})
+    links = spark.range(10_000).selectExpr("id", "id AS product_id", "id AS ingredient_id")
+    warehouse.append(LINKS, links)
+    # Once for the ids, and at most once for the stored keys.
+    assert stage_totals(spark, lambda: parse(warehouse)).read < 21_000
+
+
+def test_last_ids_with_orphans_nulls_repeats_and_no_rows(warehouse):
+    tables = PRODUCTS, INGREDIENTS, LINKS
+    assert warehouse.last_ids(*tables) == dict.fromkeys(tables, 0)
+    links = [(7, 9, None), (7, None, -8), (None, 2, -8)]
+    store(warehouse, {PRODUCTS: [(3,), (3,)], INGREDIENTS: [(-5,), (None,)], LINKS: links})
+    assert warehouse.last_ids(*tables) == {PRODUCTS: 9, INGREDIENTS: -5, LINKS: 7}
+
+
 def test_syncing_flags_changes_only_the_flag_and_only_once(spark, odd_dir):
     data = Snapshot(spark, odd_dir)
     warehouse = data.branch(PRODUCTS, LINKS)
