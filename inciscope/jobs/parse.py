@@ -17,6 +17,9 @@ from inciscope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Up to this many ids of earlier products are broadcast to pick out their stored links.
+_BROADCAST_PRODUCTS = 100_000
+
 
 @dataclass(frozen=True)
 class ParseSummary:
@@ -59,13 +62,15 @@ def merge_records(
             lambda: register_ingredients(warehouse, names, last[INGREDIENTS]),
         )
         stored = warehouse.read(PRODUCTS).select(*PRODUCTS.key, "id", "has_ingredients")
-        listed = parsed.where(F.size("mentions") > 0).join(stored, PRODUCTS.key)
-        mentioned = first_listed_links(warehouse, listed)
-        links, flagged = run_together(
-            warehouse.spark,
-            lambda: warehouse.insert_new(LINKS, mentioned, after=last[LINKS]),
-            lambda: _raise_flags(warehouse, listed),
-        )
+        listed = parsed.where(F.size("mentions") > 0)
+        with cached(stored.join(listed, PRODUCTS.key, "left_semi")) as owners:
+            mentioned = first_listed_links(warehouse, listed.join(owners, PRODUCTS.key))
+            earlier = _earlier_products(owners, last[PRODUCTS])
+            links, flagged = run_together(
+                warehouse.spark,
+                lambda: warehouse.insert_new(LINKS, mentioned, after=last[LINKS], among=earlier),
+                lambda: _raise_flags(warehouse, owners),
+            )
     summary = ParseSummary(products, ingredients, links, flagged)
     log.info("%s", summary)
     return summary
@@ -100,8 +105,14 @@ def first_listed_links(warehouse: Warehouse, listed: DataFrame) -> DataFrame:
     )
 
 
-def _raise_flags(warehouse: Warehouse, listed: DataFrame) -> int:
-    stale = listed.where("has_ingredients IS NOT TRUE").select("id")
+def _earlier_products(owners: DataFrame, last_id: int) -> DataFrame | None:
+    """The products that can have stored links, which no new one has; None if they are many."""
+    earlier = owners.where(F.col("id") <= last_id).select(F.col("id").alias("product_id"))
+    return earlier if earlier.count() <= _BROADCAST_PRODUCTS else None
+
+
+def _raise_flags(warehouse: Warehouse, owners: DataFrame) -> int:
+    stale = owners.where("has_ingredients IS NOT TRUE").select("id")
     products = warehouse.read(PRODUCTS).where("has_ingredients IS NOT TRUE")
     raised = products.join(stale, "id", "left_semi").withColumn("has_ingredients", F.lit(True))
     return warehouse.upsert(PRODUCTS, raised)

@@ -11,7 +11,15 @@ from inciscope.operators.catalog import named_links
 from inciscope.plans import catalog as plans
 from inciscope.schema import EMISSIONS, INGREDIENTS, LINKS, MERGED_IDS, PRODUCTS, RAW_PRODUCTS
 from tests import by_hand
-from tests.support import Interrupted, assert_rows, interrupted_at, read_rows, stage_totals, store
+from tests.support import (
+    Interrupted,
+    assert_rows,
+    interrupted_at,
+    read_rows,
+    settings,
+    stage_totals,
+    store,
+)
 
 PARSED_TABLES = (RAW_PRODUCTS, PRODUCTS, INGREDIENTS, LINKS)
 
@@ -126,6 +134,41 @@ def test_parsing_scans_the_links_once_for_all_last_ids(spark, warehouse, any_tab
     assert stage_totals(spark, lambda: parse(warehouse)).read < 21_000
 
 
+def test_only_the_links_of_mentioned_stored_products_are_shuffled(spark, warehouse):
+    record = '{"product_name":"A","ingredients_text":"Aqua"}'
+    ends = [(0, None, "A", "a"), (9_999, None, "A", "b")]
+    products = [dict(zip(PRODUCTS.columns, row), source="s", has_ingredients=True) for row in ends]
+    raw = [(n, "s", code, record) for n, code in enumerate("abc")]
+    store(warehouse, {RAW_PRODUCTS: raw, PRODUCTS: products})
+    links = spark.range(10_000).selectExpr("id", "id AS product_id", "id AS ingredient_id")
+    warehouse.append(LINKS, links)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert stage_totals(spark, lambda: parse(warehouse)).shuffled < 1_000
+    assert warehouse.read(LINKS).count() == 10_003
+
+
+@pytest.mark.parametrize("broadcast_products", [0, 100])
+def test_links_and_flags_with_null_keys_and_repeated_ids(
+    warehouse, monkeypatch, broadcast_products
+):
+    monkeypatch.setattr("inciscope.jobs.parse._BROADCAST_PRODUCTS", broadcast_products)
+    record = '{"product_name":"A","ingredients_text":"Aqua, Musk"}'
+    keys = [(1, "a"), (1, "twin"), (2, None)]
+    store(
+        warehouse,
+        {
+            RAW_PRODUCTS: [(1, "s", "a", record), (2, "s", None, record), (3, "s", "b", None)],
+            PRODUCTS: [{"id": key, "source": "s", "code": code} for key, code in keys],
+            INGREDIENTS: [(1, "Aqua"), (2, "Musk")],
+            LINKS: [(1, 1, 1), (1, 1, 1), (2, None, 2), (3, 1, None)],
+        },
+    )
+    assert parse(warehouse) == ParseSummary(1, 0, 1, 2)
+    assert_rows(warehouse.read(LINKS).where("id > 3").select(*LINKS.key, "rank"), [(1, 2, 2)])
+    flags = warehouse.read(PRODUCTS).where("id <= 2").select("code", "has_ingredients")
+    assert_rows(flags, [("a", True), ("twin", True), (None, None)])
+
+
 def test_last_ids_with_orphans_nulls_repeats_and_no_rows(warehouse):
     tables = PRODUCTS, INGREDIENTS, LINKS
     assert warehouse.last_ids(*tables) == dict.fromkeys(tables, 0)
